@@ -33,9 +33,14 @@ def _norm(v):
     return v
 
 
+def _missing(v):
+    return v is None or (isinstance(v, float) and math.isnan(v))
+
+
 def _close(a, b, rel):
-    if a is None or b is None:
-        return a is None and b is None
+    # pandas stores NULL doubles and nullable integers as NaN, so NULL and NaN compare equal here.
+    if _missing(a) or _missing(b):
+        return _missing(a) and _missing(b)
     if isinstance(a, float) or isinstance(b, float):
         try:
             fa, fb = float(a), float(b)
