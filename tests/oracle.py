@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -26,8 +27,9 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is not None else v
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if not isinstance(v, (str, bytes, float)) and pd.isna(v):
         return None
     return v
