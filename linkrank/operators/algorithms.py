@@ -16,7 +16,7 @@ which bounds the plans and makes rounds restartable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.ranking import (
@@ -30,22 +30,31 @@ from linkrank.operators.ranking import (
 from linkrank.session import DEFAULT_BROADCAST_ROWS, materialize, work_dir
 
 
-def _rank_change_count(prev: DataFrame, cur: DataFrame, tol: float) -> int:
-    """Pages whose rank appeared, vanished or moved by more than ``tol`` relative."""
-    joined = prev.withColumnRenamed("rank", "before").join(cur.withColumnRenamed("rank", "after"), "url", "full_outer")
+def _round_with_change_count(prev: DataFrame, cur: DataFrame, tol: float, path: str) -> tuple[DataFrame, int]:
+    """Write ``cur`` to ``path`` and count, in the same job, pages that moved.
+
+    A page moved if its rank appeared, vanished or changed by more than ``tol``
+    relative to ``prev``. The count is an ``Observation`` metric of the write,
+    so checking convergence costs no extra pass over the data.
+    """
+    spark = cur.sparkSession
+    joined = prev.withColumnRenamed("rank", "before").join(cur, "url", "full_outer")
     moved = (
         F.col("before").isNull()
-        | F.col("after").isNull()
-        | (F.abs(F.col("after") - F.col("before")) > tol * F.col("before"))
+        | F.col("rank").isNull()
+        | (F.abs(F.col("rank") - F.col("before")) > tol * F.col("before"))
     )
-    return joined.where(moved).limit(1).count()
+    obs = Observation("moved")
+    observed = joined.observe(obs, F.count(F.when(moved, 1)).alias("n_moved"))
+    observed.where(F.col("rank").isNotNull()).select("url", "rank").write.parquet(path)
+    return spark.read.parquet(path), obs.get["n_moved"]
 
 
 def converged_ranks(links: DataFrame, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
     """``(url, rank, rounds)``: first round k >= 1 where r_k and r_{k-1} agree.
 
     Agreement means the same pages and every |r_k - r_{k-1}| <= tol * r_{k-1};
-    the loop stops at ``max_rounds`` otherwise.
+    the loop stops at ``max_rounds`` otherwise. Each round is one job.
     """
     spark = links.sparkSession
     g = build_rank_graph(links)
@@ -54,11 +63,10 @@ def converged_ranks(links: DataFrame, tol: float = 1e-10, max_rounds: int = 200)
         prev = materialize(initial_ranks(g), "ranks", f"{root}/round=0")
         k = 0
         for k in range(1, max_rounds + 1):
-            cur = materialize(rank_round(g, prev), "ranks", f"{root}/round={k}")
-            if _rank_change_count(prev, cur, tol) == 0:
+            prev, n_moved = _round_with_change_count(prev, rank_round(g, prev), tol, f"{root}/round={k}")
+            if n_moved == 0:
                 break
-            prev = cur
-        return cur.select("url", "rank", F.lit(k).cast("int").alias("rounds"))
+        return prev.select("url", "rank", F.lit(k).cast("int").alias("rounds"))
     finally:
         g.unpersist()
 
