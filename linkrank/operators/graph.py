@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.quoting import preview_line
 from linkrank.operators.topk import top_k
 
 
@@ -113,3 +114,9 @@ def top_in_degree(links: DataFrame, k: int | None = 20) -> DataFrame:
         in_degree(links).withColumnRenamed("dst", "url"), [F.desc("in_degree"), F.asc("url")], k
     )
     return ranked.select("position", "url", "in_degree")
+
+
+def preview_ranks(ranks: DataFrame, n: int = 100) -> DataFrame:
+    """``(url, rank, line)``: the first ``n`` ranks by url with a printable line."""
+    first = ranks.orderBy("url").limit(n)
+    return first.select("url", "rank", preview_line(F.col("url"), F.col("rank")).alias("line"))

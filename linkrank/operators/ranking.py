@@ -158,14 +158,14 @@ def damped_ranks(totals: DataFrame, damping: float = DAMPING, base: float = BASE
     return totals.select("url", (F.col("total") * damping + base).alias("rank"))
 
 
+def sum_contributions(contribs: DataFrame) -> DataFrame:
+    """``(url, total)``: incoming contributions summed per target (partial sums map-side)."""
+    return contribs.groupBy(F.col("dst").alias("url")).agg(F.sum("share").alias("total"))
+
+
 def rank_round(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """One round of the rule: r{k} -> r{k+1}."""
-    totals = (
-        contributions(graph, ranks)
-        .groupBy(F.col("dst").alias("url"))
-        .agg(F.sum("share").alias("total"))
-    )
-    return damped_ranks(totals)
+    return damped_ranks(sum_contributions(contributions(graph, ranks)))
 
 
 def rank_rounds(
@@ -193,6 +193,34 @@ def rank_rounds(
         yield k, current
 
 
+def pagerank_partitioned(links: DataFrame, iterations: int = 3, num_partitions: int = 16) -> DataFrame:
+    """The same ranks with the cached links split into ``num_partitions`` parts by source."""
+    return pagerank(links, iterations, num_partitions=num_partitions)
+
+
+def attach_ranks(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(src, neighbors, out_degree, rank)``: neighbour lists of ranked sources.
+
+    For callers holding the adjacency-list form; the ranking rounds themselves
+    work on link rows so that no source's links need to fit in one row.
+    """
+    return adjacency.join(ranks.withColumnRenamed("url", "src"), "src").select(
+        "src", "neighbors", F.size("neighbors").alias("out_degree"), "rank"
+    )
+
+
+def adjacency_contributions(state: DataFrame) -> DataFrame:
+    """``(url, contrib)``: ``rank / out_degree`` to every neighbour of an attached row."""
+    return state.select(
+        F.explode("neighbors").alias("url"), (F.col("rank") / F.col("out_degree")).alias("contrib")
+    )
+
+
+def active_sources(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Sources that hold a rank, i.e. that still pass rank on in the next round."""
+    return adjacency.join(ranks.select(F.col("url").alias("src")), "src", "left_semi")
+
+
 def pagerank(
     links: DataFrame,
     iterations: int = 3,

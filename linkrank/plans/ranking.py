@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.quoting import preview_line
 from linkrank.operators import graph
 from linkrank.operators.ranking import build_rank_graph, initial_ranks, pagerank, rank_rounds
 from linkrank.operators.topk import top_k
@@ -81,9 +80,7 @@ RANK_SURVIVORS_BY_ROUND_SQL = f"""WITH {TRIPLES_CTE},
 
 def first_round_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """One round over the whole dump; the first ``n`` ranked urls with a printable line."""
-    r1 = pagerank(links_of(spark, data_dir), 1)
-    first = r1.orderBy("url").limit(n)
-    return first.select("url", "rank", preview_line(F.col("url"), F.col("rank")).alias("line"))
+    return graph.preview_ranks(pagerank(links_of(spark, data_dir), 1), n)
 
 
 EXPLORE_ONE_ITERATION_SQL = f"""WITH {TRIPLES_CTE},

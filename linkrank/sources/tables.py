@@ -9,6 +9,7 @@ same files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Schema of a text dump: one string per line, never inferred.
@@ -45,3 +46,14 @@ def read_text_dump(spark: SparkSession, path: str) -> DataFrame:
     compressed dump is still read by many tasks.
     """
     return spark.read.schema(TEXT_LINE_SCHEMA).text(path)
+
+
+def scan_run_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """``(run, path, value)`` for every line of every file one level inside each run folder.
+
+    ``root`` is a batch folder holding run folders; loose files directly in
+    ``root`` are not read. The run is the folder part of each file's path.
+    """
+    lines = spark.read.schema(TEXT_LINE_SCHEMA).text(f"{root.rstrip('/')}/*/*")
+    path = F.col("_metadata.file_path")
+    return lines.select(F.regexp_extract(path, r"^(.*)/[^/]+$", 1).alias("run"), path.alias("path"), "value")

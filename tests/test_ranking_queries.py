@@ -135,3 +135,45 @@ def test_preview_lines(spark, small_dir):
 
 def test_sql_rounds_helper_names_last_round():
     assert ranked_sql(2).rstrip().endswith("FROM r2")
+
+
+def test_adjacency_form_round_equals_link_form(spark):
+    from linkrank.operators import graph
+    from linkrank.operators.ranking import (
+        active_sources,
+        adjacency_contributions,
+        attach_ranks,
+        damped_ranks,
+        pagerank_partitioned,
+    )
+
+    links = _links(spark, HAND_GRAPH)
+    adj = graph.adjacency(links)
+    r0 = spark.createDataFrame([(u, 1.0) for u in HAND_RANKS[0]], "url string, rank double")
+    contrib = adjacency_contributions(attach_ranks(adj, r0))
+    totals = contrib.groupBy("url").agg(F.sum("contrib").alias("total"))
+    got = {r.url: r.rank for r in damped_ranks(totals).collect()}
+    assert got == pytest.approx(HAND_RANKS[1])
+    assert active_sources(adj, r0).count() == 6
+    part = {r.url: r.rank for r in pagerank_partitioned(links, 3, 4).collect()}
+    assert part == pytest.approx(HAND_RANKS[3])
+
+
+def test_scan_run_outputs_from_folders(spark, scratch_dir):
+    from linkrank.operators.rankfiles import best_per_run
+    from linkrank.sources.tables import scan_run_outputs
+
+    root = os.path.join(scratch_dir, "out")
+    # Made-up run folders: two part files in one run, one loose notes file that must be skipped.
+    os.makedirs(os.path.join(root, "8-df-2"))
+    os.makedirs(os.path.join(root, "4-rdd-0"))
+    with open(os.path.join(root, "8-df-2", "part-00000"), "w") as fh:
+        fh.write("(<u/A>,1.5)\n(<u/B>,2.5)\n")
+    with open(os.path.join(root, "4-rdd-0", "part-00000"), "w") as fh:
+        fh.write("('<u/C>', 0.5)\n")
+    with open(os.path.join(root, "notes.txt"), "w") as fh:
+        fh.write("(<u/Z>,9.0)\n")
+    lines = scan_run_outputs(spark, root)
+    runs = sorted({r.run.rsplit("/", 1)[-1] for r in lines.collect()})
+    assert runs == ["4-rdd-0", "8-df-2"]
+    assert lines.count() == 3
