@@ -176,3 +176,40 @@ def test_rank_degree_fit_matches_numpy(spark, medium_dir):
     got = {r.term: r.estimate for r in plans.rank_degree_fit(spark, medium_dir).collect()}
     for name, b in zip(["intercept", "log_in_degree", "log_out_degree"], beta):
         assert got[name] == pytest.approx(b, rel=1e-6, abs=1e-9)
+
+
+@pytest.mark.parametrize("hot_degree", [None, 2])
+def test_link_index_numbers_each_source(spark, small_dir, small_links, hot_degree):
+    from linkrank.operators.ranking import build_rank_graph
+    from linkrank.operators.walks import link_index
+
+    g = build_rank_graph(links_of(spark, small_dir), hot_degree=hot_degree)
+    try:
+        rows = link_index(g, chunk=3).collect()
+    finally:
+        g.unpersist()
+    by_src = defaultdict(list)
+    for r in rows:
+        by_src[r.src].append((r.idx, r.dst))
+    deg = _degrees(small_links)
+    assert by_src.keys() == deg.keys()
+    for s, items in by_src.items():
+        assert sorted(i for i, _ in items) == list(range(deg[s]))
+    assert sorted((s, d) for s, items in by_src.items() for _, d in items) == sorted(small_links)
+
+
+def test_walk_estimates_track_exact_ranks(spark, medium_dir):
+    """Held-out check: the walk estimate of the best pages is close to the exact three-round rank."""
+    from linkrank.operators.ranking import pagerank
+    from linkrank.operators.walks import walk_ranks
+
+    links = links_of(spark, medium_dir)
+    exact = {r.url: r.rank for r in pagerank(links, 3).collect()}
+    est = {r.url: r.rank for r in walk_ranks(links, 3, 64).collect()}
+    assert set(est) <= set(exact)
+    top = sorted(exact, key=exact.get, reverse=True)[:20]
+    errors = [abs(est.get(u, 0.0) - exact[u]) / exact[u] for u in top]
+    assert max(errors) < 0.25, errors
+    assert sum(errors) / len(errors) < 0.1, errors
+    # Most ranked pages are reached by some walker.
+    assert len(est) >= 0.8 * len(exact)
