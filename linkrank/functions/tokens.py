@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # Java regex for one or more ASCII whitespace characters: space, tab, LF, CR, VT, FF.
 ASCII_WHITESPACE_RUN = r"[ \t\n\r\x0B\f]+"
-# Java regex for ASCII whitespace at either end of a string.
-ASCII_WHITESPACE_EDGES = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+# The ASCII whitespace characters: space, tab, LF, CR, VT, FF.
+ASCII_WHITESPACE = " \t\n\r\x0b\f"
 
 
 def tokens(value: Column | str) -> Column:
@@ -26,7 +26,7 @@ def tokens(value: Column | str) -> Column:
 def strip_ascii(value: Column | str) -> Column:
     """``value`` without leading and trailing ASCII whitespace."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.regexp_replace(col, ASCII_WHITESPACE_EDGES, "")
+    return F.btrim(col, F.lit(ASCII_WHITESPACE))
 
 
 def piece(tokens_col: Column, index: int) -> Column:

@@ -14,7 +14,7 @@ from linkrank.functions.ranktext import (
     file_name,
     is_finite,
     parse_number,
-    rank_line,
+    with_rank_fields,
     run_folder,
     strip_brackets,
     unquote,
@@ -31,9 +31,8 @@ def run_lines(rank_lines: DataFrame) -> DataFrame:
 
 def parsed_run_lines(rank_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(run, *keep, blank, kind, url, rank)`` for every line inside a run folder."""
-    return rank_lines.select(
-        run_folder("path").alias("run"), *keep, rank_line("value").alias("p")
-    ).where(F.col("run").isNotNull()).select("run", *keep, "p.*")
+    in_runs = rank_lines.select(run_folder("path").alias("run"), *keep, "value").where(F.col("run").isNotNull())
+    return with_rank_fields(in_runs).drop("value")
 
 
 def parse_rank_tsv(rank_lines: DataFrame) -> DataFrame:
@@ -48,12 +47,15 @@ def parse_rank_tsv(rank_lines: DataFrame) -> DataFrame:
 
 def parse_rank_pairs(rank_lines: DataFrame) -> DataFrame:
     """``(line_id, url, rank)`` for compact and tuple lines ``(X,R)``."""
-    v = strip_ascii("value")
-    not_tsv = F.size(F.split(v, "\t", -1)) != 2
-    x = strip_ascii(F.regexp_extract(v, PAIR_STRICT, 1))
-    r = F.regexp_extract(v, PAIR_STRICT, 2)
-    return rank_lines.where(not_tsv & v.rlike(PAIR_STRICT)).select(
-        "line_id", strip_brackets(unquote(x)).alias("url"), parse_number(r).alias("rank")
+    trimmed = rank_lines.select("line_id", strip_ascii("value").alias("v"))
+    v = F.col("v")
+    candidates = trimmed.where((F.size(F.split(v, "\t", -1)) != 2) & v.rlike(PAIR_STRICT)).select(
+        "line_id",
+        strip_ascii(F.regexp_extract(v, PAIR_STRICT, 1)).alias("x"),
+        F.regexp_extract(v, PAIR_STRICT, 2).alias("r"),
+    )
+    return candidates.select(
+        "line_id", strip_brackets(unquote(F.col("x"))).alias("url"), parse_number(F.col("r")).alias("rank")
     )
 
 

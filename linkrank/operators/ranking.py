@@ -76,31 +76,33 @@ def build_rank_graph(
     num_partitions: int | None = None,
     hot_degree: int | None = None,
     max_hot_sources: int = DEFAULT_MAX_HOT_SOURCES,
+    stored: bool = False,
 ) -> RankGraph:
     """Cache a distinct ``(src, dst)`` link set in the layout the rounds use.
 
     ``num_partitions`` fixes how many parts the ordinary links are split into
     by source (default: ``spark.sql.shuffle.partitions``). ``hot_degree`` is the
     out-degree above which a source counts as hot; by default it is half of
-    the average links per partition.
+    the average links per partition. Unless ``stored`` says the links already
+    come from a written table, they are first written once as a Parquet table,
+    which the split reads (a lost executor then never recomputes the dedup).
     """
     spark = links.sparkSession
     n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    links = links.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    links = links.select("src", "dst")
+    if not stored:
+        links = materialize(links, "links")
     degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    cached = [links]
     if hot_degree is None:
-        total = degrees.agg(F.sum("out_degree")).first()[0] or 0
-        hot_degree = max(1, int(0.5 * total / n))
+        hot_degree = max(1, int(0.5 * links.count() / n))
     hot = (
         degrees.where(F.col("out_degree") > hot_degree)
         .orderBy(F.desc("out_degree"), F.asc("src"))
         .limit(max_hot_sources)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    cached.append(hot)
-    n_hot = hot.count()
-    if n_hot == 0:
+    cached = [hot]
+    if hot.count() == 0:
         light_edges = links.repartition(n, "src")
         hot_edges = hot_degrees = None
     else:
@@ -118,11 +120,6 @@ def build_rank_graph(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     cached += [light_edges, light_degrees]
-    light_degrees.count()
-    if hot_edges is not None:
-        hot_edges.count()
-    links.unpersist()
-    cached.remove(links)
     return RankGraph(light_edges, light_degrees, hot_edges, hot_degrees, n, hot_degree, cached)
 
 
