@@ -18,9 +18,18 @@ ASCII_WHITESPACE_RUN = r"[ \t\n\r\x0B\f]+"
 ASCII_WHITESPACE = " \t\n\r\x0b\f"
 
 
-def tokens(value: Column | str) -> Column:
-    """Array of the pieces of ``value`` between ASCII whitespace runs."""
-    return F.split(F.col(value) if isinstance(value, str) else value, ASCII_WHITESPACE_RUN, -1)
+def tokens(value: Column | str, limit: int = -1) -> Column:
+    """Array of the pieces of ``value`` between ASCII whitespace runs.
+
+    With a positive ``limit`` the split stops after ``limit - 1`` runs and the
+    last element holds the rest of the line; the earlier pieces are the same.
+    """
+    return F.split(F.col(value) if isinstance(value, str) else value, ASCII_WHITESPACE_RUN, limit)
+
+
+def triple_tokens(value: Column | str) -> Column:
+    """Pieces enough to read subject, predicate and object (the rest stays joined)."""
+    return tokens(value, 4)
 
 
 def strip_ascii(value: Column | str) -> Column:

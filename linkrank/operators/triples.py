@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.tokens import ASCII_WHITESPACE_RUN, piece, strip_ascii, tokens
+from linkrank.functions.tokens import ASCII_WHITESPACE_RUN, piece, strip_ascii, triple_tokens
 
 # Java regex: a Unicode white-space character (the White_Space property).
 UNICODE_WHITESPACE = r"\p{IsWhite_Space}"
@@ -18,7 +18,7 @@ def parse_triples(lines: DataFrame, value_col: str = "value", keep: tuple[str, .
     empty) piece as subject. Pieces keep brackets, quotes and case.
     """
     keep = tuple(c for c in keep if c in lines.columns)
-    t = tokens(value_col)
+    t = triple_tokens(value_col)
     return lines.select(
         *keep,
         piece(t, 0).alias("subject"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.tokens import strip_ascii, tokens
+from linkrank.functions.tokens import strip_ascii, triple_tokens
 from linkrank.operators import graph
 from linkrank.operators.ranking import pagerank
 from linkrank.operators.triples import dump_edges, extract_edges, parse_triples, triples, validate_triple_lines
@@ -103,7 +103,7 @@ def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file: lines, blank lines, comment lines, triple lines and distinct links."""
     lines = dump_lines(spark, data_dir)
     stripped = strip_ascii("value")
-    t = tokens("value")
+    t = triple_tokens("value")
     counts = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(stripped == "", 1)).alias("n_blank"),
@@ -270,7 +270,7 @@ def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = dump_lines(spark, data_dir)
     line_stats = lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.size(tokens("value")) >= 3, 1)).alias("n_triples"),
+        F.count(F.when(F.size(triple_tokens("value")) >= 3, 1)).alias("n_triples"),
     ).first()
     links = graph.distinct_edges(dump_edges(lines)).persist()
     link_stats = links.agg(
