@@ -1,6 +1,6 @@
-"""DuckDB SQL building blocks for the reference queries that test the jobs.
+"""DuckDB SQL building blocks for the check queries that test the jobs.
 
-The reference queries restate each job's result in plain SQL over the same
+The check queries restate each job's result in plain SQL over the same
 input tables (registered as views under their table names); tests run them
 in DuckDB and compare. They are not used by the jobs themselves.
 """

@@ -1,4 +1,4 @@
-"""Change-feed jobs (batch and streaming) against DuckDB reference queries."""
+"""Change-feed jobs (batch and streaming) against DuckDB check queries."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_change_job_matches_reference(spark, medium_dir, job, sql, key):
+def test_change_job_matches_check_query(spark, medium_dir, job, sql, key):
     assert_same(job(spark, medium_dir), medium_dir, sql, key)
 
 

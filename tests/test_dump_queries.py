@@ -1,4 +1,4 @@
-"""Dump and link-graph jobs against their DuckDB reference queries."""
+"""Dump and link-graph jobs against their DuckDB check queries."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_dump_job_matches_reference(spark, medium_dir, job, sql, key):
+def test_dump_job_matches_check_query(spark, medium_dir, job, sql, key):
     assert_same(job(spark, medium_dir), medium_dir, sql, key)
 
 

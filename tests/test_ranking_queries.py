@@ -1,4 +1,4 @@
-"""Ranking jobs against DuckDB reference queries and hand-checked graphs."""
+"""Ranking jobs against DuckDB check queries and hand-checked graphs."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_ranking_job_matches_reference(spark, medium_dir, job, sql, key):
+def test_ranking_job_matches_check_query(spark, medium_dir, job, sql, key):
     assert_same(job(spark, medium_dir), medium_dir, sql, key)
 
 
