@@ -69,6 +69,30 @@ RANK_AFTER_CHANGES_SQL = (
 )
 
 
+def rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its three-round rank over the dump and after the change feed is applied.
+
+    ``(url, rank_before, rank_after, delta)``; a page ranked on one side only
+    has NULL on the other and a NULL delta.
+    """
+    links = links_of(spark, data_dir)
+    before = pagerank(links, 3).withColumnRenamed("rank", "rank_before")
+    merged = ch.merge_link_rows(ch.base_link_table(links), ch.change_rows(_changes(spark, data_dir)))
+    after = pagerank(ch.present_links(merged).select("src", "dst"), 3).withColumnRenamed("rank", "rank_after")
+    return before.join(after, "url", "full_outer").select(
+        "url", "rank_before", "rank_after", (F.col("rank_after") - F.col("rank_before")).alias("delta")
+    )
+
+
+RANK_SHIFT_AFTER_CHANGES_SQL = (
+    f"WITH {MERGED_CTE},\nce AS (SELECT src, dst FROM cur),\n"
+    "cd AS (SELECT src, count(*) AS deg FROM ce GROUP BY src),\n"
+    f"{rank_ctes(3)},\n{rank_ctes(3, 'ce', 'cd', 'a')}\n"
+    "SELECT coalesce(r3.url, a3.url) AS url, r3.rank AS rank_before, a3.rank AS rank_after, "
+    "a3.rank - r3.rank AS delta FROM r3 FULL OUTER JOIN a3 ON r3.url = a3.url"
+)
+
+
 def deduplicated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "dedup-changes")
     sc.run_dedup(stream_table(spark, data_dir, "link_changes"), root)

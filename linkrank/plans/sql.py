@@ -23,13 +23,13 @@ e AS (SELECT DISTINCT subject AS src, object AS dst FROM trip),
 d AS (SELECT src, count(*) AS deg FROM e GROUP BY src)"""
 
 
-def rank_ctes(rounds: int, edges: str = "e", degrees: str = "d") -> str:
-    """CTEs r0 .. r{rounds} of the fixed-round ranking rule over ``edges``."""
-    parts = [f"r0 AS (SELECT src AS url, 1.0::DOUBLE AS rank FROM {degrees})"]
+def rank_ctes(rounds: int, edges: str = "e", degrees: str = "d", prefix: str = "r") -> str:
+    """CTEs {prefix}0 .. {prefix}{rounds} of the fixed-round ranking rule over ``edges``."""
+    parts = [f"{prefix}0 AS (SELECT src AS url, 1.0::DOUBLE AS rank FROM {degrees})"]
     for k in range(1, rounds + 1):
         parts.append(
-            f"r{k} AS (SELECT x.dst AS url, 0.15 + 0.85 * sum(r.rank / y.deg) AS rank "
-            f"FROM {edges} x JOIN {degrees} y ON y.src = x.src JOIN r{k - 1} r ON r.url = x.src "
+            f"{prefix}{k} AS (SELECT x.dst AS url, 0.15 + 0.85 * sum(r.rank / y.deg) AS rank "
+            f"FROM {edges} x JOIN {degrees} y ON y.src = x.src JOIN {prefix}{k - 1} r ON r.url = x.src "
             f"GROUP BY x.dst)"
         )
     return ",\n".join(parts)
