@@ -201,6 +201,7 @@ def weak_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     spark = links.sparkSession
     root = work_dir(spark, "components")
+    links = materialize(links.select("src", "dst"), "links", f"{root}/links")
     pairs = materialize(_undirected(links), "pairs", f"{root}/round=0")
     for k in range(1, max_rounds + 1):
         nbr = _both_ways(pairs)
@@ -238,7 +239,8 @@ def hops_to(links: DataFrame, target: str, max_broadcast_rows: int = DEFAULT_BRO
     """
     spark = links.sparkSession
     root = work_dir(spark, "hops")
-    links = links.select("src", "dst")
+    # Every level scans the links, so they are written once rather than recomputed.
+    links = materialize(links.select("src", "dst"), "links", f"{root}-links")
     has_target = links.where((F.col("src") == target) | (F.col("dst") == target)).limit(1).count()
     if not has_target:
         return spark.createDataFrame([], "url string, hops int")

@@ -224,13 +224,15 @@ def pagerank(
     num_partitions: int | None = None,
     hot_degree: int | None = None,
     checkpoint_every: int = 1,
+    stored: bool = False,
 ) -> DataFrame:
     """``(url, rank)`` after ``iterations`` rounds over a distinct link set.
 
     Zero or fewer rounds return r0. The result is a written table, so the
-    cached link layout is released before returning.
+    cached link layout is released before returning. ``stored`` tells that
+    ``links`` already reads a written table (it is then not written again).
     """
-    graph = build_rank_graph(links, num_partitions, hot_degree)
+    graph = build_rank_graph(links, num_partitions, hot_degree, stored=stored)
     try:
         if iterations <= 0:
             return materialize(initial_ranks(graph), "ranks")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import changes as ch
 from linkrank.operators.ranking import pagerank
-from linkrank.plans.dump import links_of
+from linkrank.plans.dump import links_of, stored_links
 from linkrank.plans.rankfiles import PARSED_LINES_CTE
 from linkrank.plans.sql import TRIPLES_CTE, rank_ctes, ranked_sql
 from linkrank.session import work_dir
@@ -75,8 +75,8 @@ def rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(url, rank_before, rank_after, delta)``; a page ranked on one side only
     has NULL on the other and a NULL delta.
     """
-    links = links_of(spark, data_dir)
-    before = pagerank(links, 3).withColumnRenamed("rank", "rank_before")
+    links = stored_links(spark, data_dir)
+    before = pagerank(links, 3, stored=True).withColumnRenamed("rank", "rank_before")
     merged = ch.merge_link_rows(ch.base_link_table(links), ch.change_rows(_changes(spark, data_dir)))
     after = pagerank(ch.present_links(merged).select("src", "dst"), 3).withColumnRenamed("rank", "rank_after")
     return before.join(after, "url", "full_outer").select(

@@ -29,6 +29,11 @@ def links_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.distinct_edges(dump_edges(dump_lines(spark, data_dir)))
 
 
+def stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct link set written once as a table, for jobs that read it several times."""
+    return materialize(links_of(spark, data_dir), "links")
+
+
 def parsed_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line split into subject, predicate and object (NULL where missing)."""
     return parse_triples(dump_lines(spark, data_dir))
@@ -272,7 +277,7 @@ def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.size(triple_tokens("value")) >= 3, 1)).alias("n_triples"),
     ).first()
-    links = graph.distinct_edges(dump_edges(lines)).persist()
+    links = materialize(graph.distinct_edges(dump_edges(lines)), "links")
     link_stats = links.agg(
         F.count(F.lit(1)).alias("n_edges"),
         F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("n_self_loops"),
@@ -280,8 +285,7 @@ def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     n_sources = links.select("src").distinct().count()
     n_unreferenced = graph.unreferenced_sources(links).count()
     n_dangling = graph.dangling_vertices(links).count()
-    n_ranked = pagerank(links, 3).count()
-    links.unpersist()
+    n_ranked = pagerank(links, 3, stored=True).count()
     row = (
         line_stats["n_lines"], line_stats["n_triples"], link_stats["n_edges"], n_sources,
         n_unreferenced, n_dangling, link_stats["n_self_loops"], n_ranked,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import graph
 from linkrank.operators.ranking import build_rank_graph, initial_ranks, pagerank, rank_rounds
 from linkrank.operators.topk import top_k
-from linkrank.plans.dump import dump_lines, links_of
+from linkrank.plans.dump import dump_lines, links_of, stored_links
 from linkrank.plans.jobs import rank_lines
 from linkrank.plans.sql import TRIPLES_CTE, rank_ctes, ranked_sql
 from linkrank.session import materialize, work_dir
@@ -103,8 +103,8 @@ FROM r3 ORDER BY rank DESC, url LIMIT 100"""
 
 def rank_beside_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-round rank of each ranked page with its in- and out-degree."""
-    links = links_of(spark, data_dir)
-    r3 = pagerank(links, 3)
+    links = stored_links(spark, data_dir)
+    r3 = pagerank(links, 3, stored=True)
     ind = graph.in_degree(links).withColumnRenamed("dst", "url")
     outd = graph.out_degree(links).withColumnRenamed("src", "url")
     return (
