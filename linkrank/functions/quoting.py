@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +36,19 @@ def tuple_line(url: Column, rank: Column) -> Column:
     return F.concat(F.lit("("), python_quoted(url), F.lit(", "), number_text(rank), F.lit(")"))
 
 
+def _python_text(values: pd.Series) -> pd.Series:
+    return values.map(str)
+
+
+def python_number_text(rank: Column) -> Column:
+    """Doubles printed the way Python prints a float (``12000000.0``, not ``1.2E7``)."""
+    return F.pandas_udf(_python_text, "string")(rank)
+
+
 def preview_line(url: Column, rank: Column) -> Column:
-    """``<url> has rank: 1.5.``: the exploration notebooks' printout."""
-    return F.concat(url, F.lit(" has rank: "), number_text(rank), F.lit("."))
+    """``<url> has rank: 1.5.``: the exploration printout, numbers as Python prints them.
+
+    Meant for short previews: the number text is made in a vectorised Python
+    function, so it matches Python's float printing exactly.
+    """
+    return F.concat(url, F.lit(" has rank: "), python_number_text(rank), F.lit("."))

@@ -177,3 +177,13 @@ def test_scan_run_outputs_from_folders(spark, scratch_dir):
     runs = sorted({r.run.rsplit("/", 1)[-1] for r in lines.collect()})
     assert runs == ["4-rdd-0", "8-df-2"]
     assert lines.count() == 3
+
+
+def test_preview_numbers_print_like_python(spark):
+    from linkrank.operators.graph import preview_ranks
+
+    values = [0.15, 1.0, 12345678.9, 2.5e16, 0.575]
+    df = spark.createDataFrame([(f"<u{i}>", v) for i, v in enumerate(values)], "url string, rank double")
+    got = {r.url: r.line for r in preview_ranks(df, 10).collect()}
+    for i, v in enumerate(values):
+        assert got[f"<u{i}>"] == f"<u{i}> has rank: {v}."
