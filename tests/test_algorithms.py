@@ -14,10 +14,11 @@ from linkrank.plans.ranking import RANK_LINKS_SQL
 from tests.oracle import assert_same
 
 
-@pytest.fixture(scope="module")
-def small_links(spark, small_dir):
-    rows = [(r.src, r.dst) for r in links_of(spark, small_dir).collect()]
-    return rows
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def graph_case(request, spark):
+    """A data folder and its distinct links, for the smallest tables and the odd rows."""
+    data_dir = request.getfixturevalue(request.param)
+    return data_dir, [(r.src, r.dst) for r in links_of(spark, data_dir).collect()]
 
 
 def _degrees(edges):
@@ -37,7 +38,8 @@ def _round(edges, deg, ranks):
     return {v: 0.15 + 0.85 * total[v] for v in fed}
 
 
-def test_converged_matches_python(spark, small_dir, small_links):
+def test_converged_matches_python(spark, graph_case):
+    small_dir, small_links = graph_case
     deg = _degrees(small_links)
     prev = {s: 1.0 for s in deg}
     k = 0
@@ -54,7 +56,8 @@ def test_converged_matches_python(spark, small_dir, small_links):
         assert got[u][1] == k
 
 
-def test_normalized_matches_python(spark, small_dir, small_links):
+def test_normalized_matches_python(spark, graph_case):
+    small_dir, small_links = graph_case
     deg = _degrees(small_links)
     verts = sorted({u for e in small_links for u in e})
     n = len(verts)
@@ -72,13 +75,13 @@ def test_normalized_matches_python(spark, small_dir, small_links):
         assert got[v] == pytest.approx(p[v], rel=1e-9)
 
 
-def test_personalized_matches_python(spark, small_dir, small_links):
+def test_personalized_matches_python(spark, graph_case):
+    small_dir, small_links = graph_case
     deg = _degrees(small_links)
     seed = plans.HUB
     verts = {u for e in small_links for u in e}
-    assert seed in verts
-    p = {seed: 1.0}
-    for _ in range(20):
+    p = {seed: 1.0} if seed in verts else {}
+    for _ in range(20 if p else 0):
         dangling = sum(w for v, w in p.items() if deg.get(v, 0) == 0)
         nxt = defaultdict(float)
         for s, d in small_links:
@@ -88,7 +91,8 @@ def test_personalized_matches_python(spark, small_dir, small_links):
         p = {v: w for v, w in nxt.items() if w > 0}
     got = {r.url: r.rank for r in plans.ranks_around_hub(spark, small_dir).collect()}
     assert got.keys() == p.keys()
-    assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+    if p:
+        assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v, w in p.items():
         assert got[v] == pytest.approx(w, rel=1e-9, abs=1e-15)
 
@@ -98,7 +102,8 @@ def test_personalized_without_seed_is_empty(spark):
     assert alg.personalized_ranks(links, "zzz", 3).count() == 0
 
 
-def test_components_match_union_find(spark, small_dir, small_links):
+def test_components_match_union_find(spark, graph_case):
+    small_dir, small_links = graph_case
     parent = {}
 
     def find(x):
@@ -131,12 +136,14 @@ def test_components_on_chain_and_isolated_loop(spark):
     }
 
 
-def test_hops_match_python_bfs(spark, small_dir, small_links):
+def test_hops_match_python_bfs(spark, graph_case):
+    small_dir, small_links = graph_case
     back = defaultdict(set)
     for s, d in small_links:
         back[d].add(s)
-    dist = {plans.HUB: 0}
-    q = deque([plans.HUB])
+    present = any(plans.HUB in e for e in small_links)
+    dist = {plans.HUB: 0} if present else {}
+    q = deque([plans.HUB] if present else [])
     while q:
         v = q.popleft()
         for u in back[v]:
@@ -179,7 +186,8 @@ def test_rank_degree_fit_matches_numpy(spark, medium_dir):
 
 
 @pytest.mark.parametrize("hot_degree", [None, 2])
-def test_link_index_numbers_each_source(spark, small_dir, small_links, hot_degree):
+def test_link_index_numbers_each_source(spark, graph_case, hot_degree):
+    small_dir, small_links = graph_case
     from linkrank.operators.ranking import build_rank_graph
     from linkrank.operators.walks import link_index
 
