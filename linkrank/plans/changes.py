@@ -38,19 +38,27 @@ cur AS (SELECT e.src, e.dst, 'dump' AS origin FROM e ANTI JOIN last USING (src,
         UNION ALL SELECT src, dst, 'change' FROM last WHERE action = 'add')"""
 
 
+def merge_into_link_table(spark: SparkSession, table_path: str, changes: DataFrame, target: str) -> DataFrame:
+    """Merge raw changes into the link table at ``table_path``; write the result to ``target``.
+
+    Added links are inserted, removed ones become tombstones, and re-merging
+    the same changes leaves the table unchanged.
+    """
+    merged = ch.merge_link_rows(spark.read.parquet(table_path), ch.change_rows(changes))
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def merged_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's link table with the change feed merged in, applied twice.
+    """The dump's link table with the change feed merged in.
 
-    The base table is written first; each merge writes a new snapshot, and
-    the second merge of the same changes leaves the rows unchanged.
+    The base table is written from the dump first; the merge writes a new
+    snapshot of it. Returns the present links with their origin.
     """
     root = work_dir(spark, "merged-links")
     ch.base_link_table(links_of(spark, data_dir)).write.parquet(f"{root}/v0")
-    rows = ch.change_rows(_changes(spark, data_dir))
-    for version in (1, 2):
-        previous = spark.read.parquet(f"{root}/v{version - 1}")
-        ch.merge_link_rows(previous, rows).write.parquet(f"{root}/v{version}")
-    return ch.present_links(spark.read.parquet(f"{root}/v2")).select("src", "dst", "origin")
+    merged = merge_into_link_table(spark, f"{root}/v0", _changes(spark, data_dir), f"{root}/v1")
+    return ch.present_links(merged).select("src", "dst", "origin")
 
 
 MERGE_CHANGES_INTO_EDGES_SQL = f"WITH {MERGED_CTE}\nSELECT src, dst, origin FROM cur"

@@ -6,7 +6,7 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import strip_ascii, triple_tokens
@@ -271,24 +271,40 @@ FROM d ORDER BY deg DESC, src LIMIT 10"""
 
 
 def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: lines, triples, links, sources, unreferenced, dangling, self-loops, ranked."""
+    """One row: lines, triples, links, sources, unreferenced, dangling, self-loops, ranked.
+
+    Line counts are observed while the link table is written; link counts
+    take one aggregate; source and target roles take one grouping by page.
+    """
     lines = dump_lines(spark, data_dir)
-    line_stats = lines.agg(
+    seen = Observation("lines")
+    observed = lines.observe(
+        seen,
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.size(triple_tokens("value")) >= 3, 1)).alias("n_triples"),
-    ).first()
-    links = materialize(graph.distinct_edges(dump_edges(lines)), "links")
+    )
+    links = materialize(graph.distinct_edges(dump_edges(observed)), "links")
+    line_stats = seen.get
     link_stats = links.agg(
         F.count(F.lit(1)).alias("n_edges"),
         F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("n_self_loops"),
     ).first()
-    n_sources = links.select("src").distinct().count()
-    n_unreferenced = graph.unreferenced_sources(links).count()
-    n_dangling = graph.dangling_vertices(links).count()
+    roles = (
+        links.select(F.col("src").alias("url"), F.lit(True).alias("out"), F.lit(False).alias("in"))
+        .unionByName(links.select(F.col("dst").alias("url"), F.lit(False).alias("out"), F.lit(True).alias("in")))
+        .groupBy("url")
+        .agg(F.max("out").alias("out"), F.max("in").alias("in"))
+        .agg(
+            F.count(F.when(F.col("out"), 1)).alias("n_sources"),
+            F.count(F.when(F.col("out") & ~F.col("in"), 1)).alias("n_unreferenced"),
+            F.count(F.when(F.col("in") & ~F.col("out"), 1)).alias("n_dangling"),
+        )
+        .first()
+    )
     n_ranked = pagerank(links, 3, stored=True).count()
     row = (
-        line_stats["n_lines"], line_stats["n_triples"], link_stats["n_edges"], n_sources,
-        n_unreferenced, n_dangling, link_stats["n_self_loops"], n_ranked,
+        line_stats["n_lines"], line_stats["n_triples"], link_stats["n_edges"], roles["n_sources"],
+        roles["n_unreferenced"], roles["n_dangling"], link_stats["n_self_loops"], n_ranked,
     )
     schema = (
         "n_lines bigint, n_triples bigint, n_edges bigint, n_sources bigint, "

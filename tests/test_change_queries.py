@@ -97,3 +97,17 @@ def test_streamed_dump_over_several_batches(spark, small_dir, scratch_dir):
     root = os.path.join(scratch_dir, "ranks")
     sd.run_streamed_ranking(stream_table(spark, scratch_dir, "triple_lines", max_files_per_trigger=1), root)
     assert_same(sd.ranks_view(spark, root), small_dir, RANK_LINKS_SQL, ["url"])
+
+
+def test_merging_the_same_changes_twice_changes_nothing(spark, small_dir, scratch_dir):
+    from linkrank.operators import changes as ch
+    from linkrank.plans.dump import links_of
+    from linkrank.sources.tables import read_table
+
+    base = os.path.join(scratch_dir, "v0")
+    ch.base_link_table(links_of(spark, small_dir)).write.parquet(base)
+    feed = read_table(spark, small_dir, "link_changes")
+    once = changes.merge_into_link_table(spark, base, feed, os.path.join(scratch_dir, "v1"))
+    twice = changes.merge_into_link_table(spark, os.path.join(scratch_dir, "v1"), feed, os.path.join(scratch_dir, "v2"))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert once.groupBy("src", "dst").count().where("count > 1").count() == 0
