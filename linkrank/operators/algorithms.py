@@ -27,7 +27,7 @@ from linkrank.operators.ranking import (
     initial_ranks,
     rank_round,
 )
-from linkrank.session import DEFAULT_BROADCAST_ROWS, materialize, work_dir
+from linkrank.session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, fits_broadcast, materialize, work_dir
 
 
 def _round_with_change_count(prev: DataFrame, cur: DataFrame, tol: float, path: str) -> tuple[DataFrame, int]:
@@ -229,7 +229,12 @@ def weak_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labelled.join(sizes, "component").select("url", "component", "size")
 
 
-def hops_to(links: DataFrame, target: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def hops_to(
+    links: DataFrame,
+    target: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
     """``(url, hops)``: fewest links from each page to ``target`` along link direction.
 
     Breadth-first search backwards from ``target``. A frontier proven small is
@@ -247,14 +252,15 @@ def hops_to(links: DataFrame, target: str, max_broadcast_rows: int = DEFAULT_BRO
     # Each BFS level is written to root/hops=<k> holding only urls; k comes back as a partition column.
     frontier = spark.createDataFrame([(target,)], "url string")
     frontier.write.parquet(f"{root}/hops=0")
-    size, k = 1, 0
+    size, small, k = 1, True, 0
     while size > 0:
         k += 1
         prev = frontier.select(F.col("url").alias("dst"))
-        prev = F.broadcast(prev) if size <= max_broadcast_rows else prev
+        prev = F.broadcast(prev) if small else prev
         visited = spark.read.parquet(root).select("url")
         step = links.join(prev, "dst").select(F.col("src").alias("url")).distinct().join(visited, "url", "left_anti")
         step.write.parquet(f"{root}/hops={k}")
         frontier = spark.read.parquet(f"{root}/hops={k}")
         size = frontier.count()
+        small = size > 0 and fits_broadcast(frontier, max_broadcast_rows, max_broadcast_bytes)
     return spark.read.parquet(root).select("url", F.col("hops").cast("int").alias("hops"))

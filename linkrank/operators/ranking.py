@@ -34,7 +34,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import materialize, work_dir
+from linkrank.session import DEFAULT_BROADCAST_BYTES, fits_broadcast, materialize, work_dir
 
 DAMPING = 0.85
 BASE = 0.15
@@ -102,7 +102,9 @@ def build_rank_graph(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     cached = [hot]
-    if hot.count() == 0:
+    # The hot set is broadcast each round: beyond the byte bound (very long urls)
+    # every source takes the ordinary, source-partitioned path instead.
+    if hot.count() == 0 or not fits_broadcast(hot, max_hot_sources, DEFAULT_BROADCAST_BYTES):
         light_edges = links.repartition(n, "src")
         hot_edges = hot_degrees = None
     else:

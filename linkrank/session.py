@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived side may have to be broadcast to every task.
+# Largest number of rows and bytes a derived side may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,18 +58,36 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def fits_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> bool:
+    """Whether ``df`` is proven to hold at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    Strings count their length, other columns 8 bytes; the scan stops after
+    ``max_rows + 1`` rows, so measuring a large frame stays cheap.
+    """
+    sizes = [
+        F.coalesce(F.length(F.col(f.name)), F.lit(0)) if f.dataType.simpleString() == "string" else F.lit(8)
+        for f in df.schema.fields
+    ]
+    row_bytes = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
+
+
 def join_maybe_broadcast(
     big: DataFrame,
     small: DataFrame,
     on,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
 
-    The row count of ``small`` is measured first; above ``max_rows`` the join is
-    left to Spark's shuffle join (with adaptive skew handling) instead.
+    The rows and bytes of ``small`` are measured first; beyond the bounds the
+    join is left to Spark's shuffle join (with adaptive skew handling).
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if fits_broadcast(small, max_rows, max_bytes):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

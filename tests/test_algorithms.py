@@ -221,3 +221,19 @@ def test_walk_estimates_track_exact_ranks(spark, medium_dir):
     assert sum(errors) / len(errors) < 0.1, errors
     # Most ranked pages are reached by some walker.
     assert len(est) >= 0.8 * len(exact)
+
+
+def test_broadcast_check_counts_rows_and_bytes(spark):
+    from linkrank.session import fits_broadcast
+
+    df = spark.createDataFrame([("x" * 100, 1), ("y" * 50, 2)], "url string, n bigint")
+    assert fits_broadcast(df, max_rows=2, max_bytes=200)
+    assert not fits_broadcast(df, max_rows=1, max_bytes=10_000)
+    assert not fits_broadcast(df, max_rows=10, max_bytes=100)
+
+
+def test_hops_take_the_shuffle_path_beyond_the_bound(spark, small_dir):
+    links = links_of(spark, small_dir)
+    wide = {r.url: r.hops for r in alg.hops_to(links, plans.HUB).collect()}
+    narrow = {r.url: r.hops for r in alg.hops_to(links, plans.HUB, max_broadcast_rows=0).collect()}
+    assert wide == narrow
