@@ -81,8 +81,18 @@ def present_link_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_out_degree_live(base_links: DataFrame, changes: DataFrame, root: str) -> None:
-    """Keep the dump's link table under ``root/base`` and stream changes into ``root/links``."""
-    ch.base_link_table(base_links).write.mode("overwrite").parquet(f"{root}/base")
+    """Keep the dump's link table under ``root/base`` and stream changes into ``root/links``.
+
+    The base table is written on the first run only; a restart keeps it and
+    resumes the change stream from its checkpoint.
+    """
+    spark = changes.sparkSession
+    try:
+        spark.read.parquet(f"{root}/base")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        ch.base_link_table(base_links).write.parquet(f"{root}/base")
     run_link_state(changes, root)
 
 

@@ -111,3 +111,16 @@ def test_merging_the_same_changes_twice_changes_nothing(spark, small_dir, scratc
     twice = changes.merge_into_link_table(spark, os.path.join(scratch_dir, "v1"), feed, os.path.join(scratch_dir, "v2"))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.groupBy("src", "dst").count().where("count > 1").count() == 0
+
+
+def test_out_degree_live_resumes_with_kept_base(spark, medium_dir, scratch_dir):
+    from linkrank.plans.dump import links_of
+
+    folder, parts = _split_table(medium_dir, "link_changes", scratch_dir, order="ingest_ts, change_id")
+    root = os.path.join(scratch_dir, "degrees")
+    os.rename(parts[0], os.path.join(folder, "part-0.parquet"))
+    sc.run_out_degree_live(links_of(spark, medium_dir), stream_table(spark, scratch_dir, "link_changes", 1), root)
+    for p in parts[1:]:
+        os.rename(p, os.path.join(folder, os.path.basename(p)))
+    sc.run_out_degree_live(links_of(spark, medium_dir), stream_table(spark, scratch_dir, "link_changes", 1), root)
+    assert_same(sc.out_degree_view(spark, root), medium_dir, changes.STREAM_OUT_DEGREE_LIVE_SQL, ["src"])
