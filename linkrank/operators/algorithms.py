@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.ranking import (
-    BASE,
     DAMPING,
     build_rank_graph,
     contributions,
