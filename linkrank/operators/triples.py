@@ -27,9 +27,28 @@ def parse_triples(lines: DataFrame, value_col: str = "value", keep: tuple[str, .
     )
 
 
+def tokenized_lines(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The kept columns plus ``_t``, the line split as far as its third piece (split once)."""
+    keep = tuple(c for c in keep if c in lines.columns)
+    return lines.select(*keep, triple_tokens(value_col).alias("_t"))
+
+
+def _emit(tokenized: DataFrame, keep: tuple[str, ...], fields: dict[str, int]) -> DataFrame:
+    """One output row per tokenized line with three or more pieces.
+
+    A generator (``inline`` of a one-element array, NULL for short lines) emits
+    the rows, so the split computed below it is not re-evaluated by a filter
+    pushed down into the scan.
+    """
+    t = F.col("_t")
+    row = F.struct(*[piece(t, i).alias(name) for name, i in fields.items()])
+    keep = tuple(c for c in keep if c in tokenized.columns)
+    return tokenized.select(*keep, F.inline(F.when(F.size(t) >= 3, F.array(row))))
+
+
 def triples(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Only the lines that give a triple (three or more pieces)."""
-    return parse_triples(lines, value_col, keep).where(F.col("object").isNotNull())
+    """Only the lines that give a triple (three or more pieces): kept columns, subject, predicate, object."""
+    return _emit(tokenized_lines(lines, value_col, keep), keep, {"subject": 0, "predicate": 1, "object": 2})
 
 
 def extract_edges(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -40,9 +59,14 @@ def extract_edges(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Da
     )
 
 
+def edges_of_tokens(tokenized: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keep, src, dst)`` link rows from ``tokenized_lines`` output, repeats kept."""
+    return _emit(tokenized, keep, {"src": 0, "dst": 2})
+
+
 def dump_edges(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """``(src, dst)`` link rows of every line that gives a triple, repeats kept."""
-    return extract_edges(triples(lines, value_col, keep=()), keep=())
+    return edges_of_tokens(tokenized_lines(lines, value_col))
 
 
 def validate_triple_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from linkrank.functions.tokens import strip_ascii, triple_tokens
 from linkrank.operators import graph
 from linkrank.operators.ranking import pagerank
-from linkrank.operators.triples import dump_edges, extract_edges, parse_triples, triples, validate_triple_lines
+from linkrank.operators.triples import (
+    dump_edges,
+    edges_of_tokens,
+    extract_edges,
+    parse_triples,
+    tokenized_lines,
+    triples,
+    validate_triple_lines,
+)
 from linkrank.plans.sql import TOKENS_CTE, TRIPLES_CTE, rank_ctes
 from linkrank.session import materialize, work_dir
 from linkrank.sources.tables import read_table
@@ -116,7 +124,7 @@ def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.size(t) >= 3, 1)).alias("n_triples"),
     )
     per_file_links = (
-        extract_edges(triples(lines, keep=("file_name",)), keep=("file_name",))
+        edges_of_tokens(tokenized_lines(lines, keep=("file_name",)), keep=("file_name",))
         .distinct()
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("n_edges"))
@@ -276,14 +284,14 @@ def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Line counts are observed while the link table is written; link counts
     take one aggregate; source and target roles take one grouping by page.
     """
-    lines = dump_lines(spark, data_dir)
+    tokenized = tokenized_lines(dump_lines(spark, data_dir))
     seen = Observation("lines")
-    observed = lines.observe(
+    observed = tokenized.observe(
         seen,
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.size(triple_tokens("value")) >= 3, 1)).alias("n_triples"),
+        F.count(F.when(F.size("_t") >= 3, 1)).alias("n_triples"),
     )
-    links = materialize(graph.distinct_edges(dump_edges(observed)), "links")
+    links = materialize(graph.distinct_edges(edges_of_tokens(observed)), "links")
     line_stats = seen.get
     link_stats = links.agg(
         F.count(F.lit(1)).alias("n_edges"),
