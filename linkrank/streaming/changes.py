@@ -13,6 +13,7 @@ restart never applies a change twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes as ch
@@ -39,9 +40,16 @@ def deduplicated(changes: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 # --- deduplicated change table -------------------------------------------------
 
 
-def run_dedup(changes: DataFrame, root: str) -> None:
+def run_dedup(
+    changes: DataFrame,
+    root: str,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Append each change once to ``root/changes``."""
-    run_available(deduplicated(changes), root, lambda b, i: write_batch(b, f"{root}/changes", i))
+    return run_available(
+        deduplicated(changes), root, lambda b, i: write_batch(b, f"{root}/changes", i),
+        processing_time=processing_time,
+    )
 
 
 def dedup_view(spark: SparkSession, root: str) -> DataFrame:
@@ -58,12 +66,16 @@ def _link_rows_batch(root: str):
     return handle
 
 
-def run_link_state(changes: DataFrame, root: str) -> None:
+def run_link_state(
+    changes: DataFrame,
+    root: str,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Fold each batch of changes into per-link newest-change rows under ``root/links``.
 
     The newest-change maximum is idempotent, so no dedup state is needed.
     """
-    run_available(changes, root, _link_rows_batch(root))
+    return run_available(changes, root, _link_rows_batch(root), processing_time=processing_time)
 
 
 def link_state_view(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
@@ -80,7 +92,12 @@ def present_link_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_out_degree_live(base_links: DataFrame, changes: DataFrame, root: str) -> None:
+def run_out_degree_live(
+    base_links: DataFrame,
+    changes: DataFrame,
+    root: str,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Keep the dump's link table under ``root/base`` and stream changes into ``root/links``.
 
     The base table is written on the first run only; a restart keeps it and
@@ -93,7 +110,7 @@ def run_out_degree_live(base_links: DataFrame, changes: DataFrame, root: str) ->
         if "PATH_NOT_FOUND" not in str(err):
             raise
         ch.base_link_table(base_links).write.parquet(f"{root}/base")
-    run_link_state(changes, root)
+    return run_link_state(changes, root, processing_time=processing_time)
 
 
 def out_degree_view(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +127,11 @@ def hour_start(ts: str) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / HOUR_MICROS) * HOUR_MICROS)
 
 
-def run_hourly_counts(changes: DataFrame, root: str) -> None:
+def run_hourly_counts(
+    changes: DataFrame,
+    root: str,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Count each change once in the hour of its event time, batch by batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +140,7 @@ def run_hourly_counts(changes: DataFrame, root: str) -> None:
         )
         write_batch(counts, f"{root}/hourly", batch_id)
 
-    run_available(deduplicated(changes), root, handle)
+    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
 
 
 def hourly_view(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +155,12 @@ def delay_seconds() -> F.Column:
     return (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / 1e6
 
 
-def run_late_routing(changes: DataFrame, root: str, max_delay_seconds: float = 3600.0) -> None:
+def run_late_routing(
+    changes: DataFrame,
+    root: str,
+    max_delay_seconds: float = 3600.0,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Route changes delivered over an hour after they happened to ``root/late``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -144,7 +170,7 @@ def run_late_routing(changes: DataFrame, root: str, max_delay_seconds: float = 3
         write_batch(late.select("change_id", "src", "dst", "event_ts", "ingest_ts", "delay_seconds"), f"{root}/late", batch_id)
         write_batch(on_time.drop("delay_seconds"), f"{root}/on_time", batch_id)
 
-    run_available(deduplicated(changes), root, handle)
+    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
 
 
 def late_view(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +181,11 @@ def late_view(spark: SparkSession, root: str) -> DataFrame:
 # --- daily leaderboard ---------------------------------------------------------
 
 
-def run_daily_adds(changes: DataFrame, root: str) -> None:
+def run_daily_adds(
+    changes: DataFrame,
+    root: str,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Count distinct add changes per UTC day and target, batch by batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -164,7 +194,7 @@ def run_daily_adds(changes: DataFrame, root: str) -> None:
         )
         write_batch(adds, f"{root}/daily_adds", batch_id)
 
-    run_available(deduplicated(changes), root, handle)
+    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
 
 
 def daily_leaders_view(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -194,7 +224,11 @@ def change_status(changes: DataFrame) -> F.Column:
     )
 
 
-def run_validation(changes: DataFrame, root: str) -> None:
+def run_validation(
+    changes: DataFrame,
+    root: str,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Quarantine failing changes under ``root/quarantine``; pass ok ones to ``root/clean``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -203,7 +237,7 @@ def run_validation(changes: DataFrame, root: str) -> None:
         write_batch(tagged.where(F.col("status") == "ok").drop("status"), f"{root}/clean", batch_id)
         tagged.unpersist()
 
-    run_available(deduplicated(changes), root, handle)
+    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
 
 
 def validation_view(spark: SparkSession, root: str) -> DataFrame:
@@ -215,14 +249,19 @@ def validation_view(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate distinct pages per day ----------------------------------------
 
 
-def run_daily_page_sketches(changes: DataFrame, root: str, lg_k: int = HLL_LG_K) -> None:
+def run_daily_page_sketches(
+    changes: DataFrame,
+    root: str,
+    lg_k: int = HLL_LG_K,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """One mergeable HyperLogLog sketch of changed source pages per UTC day and batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sketches = batch.groupBy(utc_day("event_ts").alias("day")).agg(F.hll_sketch_agg("src", lg_k).alias("sketch"))
         write_batch(sketches, f"{root}/daily_pages", batch_id)
 
-    run_available(changes, root, handle)
+    return run_available(changes, root, handle, processing_time=processing_time)
 
 
 def daily_pages_view(spark: SparkSession, root: str) -> DataFrame:

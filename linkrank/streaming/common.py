@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 
@@ -36,16 +37,23 @@ def run_available(
     root: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-) -> None:
-    """Process everything available now through ``handle``, then stop."""
-    query = (
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
+    """Run ``handle`` on each micro-batch of ``stream``.
+
+    By default everything available now is processed and the call returns when
+    done. With ``processing_time`` (for example ``"1 minute"``) the query keeps
+    running on that trigger and is returned to the caller, which owns it.
+    """
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def utc_day(ts: str) -> F.Column:

@@ -10,6 +10,7 @@ duplicates across batches vanish in the distinct union.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.graph import distinct_edges
 from linkrank.operators.ranking import pagerank
@@ -17,7 +18,12 @@ from linkrank.operators.triples import dump_edges
 from linkrank.streaming.common import read_batches, run_available, write_batch
 
 
-def run_streamed_ranking(lines: DataFrame, root: str, iterations: int = 3) -> None:
+def run_streamed_ranking(
+    lines: DataFrame,
+    root: str,
+    iterations: int = 3,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -25,7 +31,7 @@ def run_streamed_ranking(lines: DataFrame, root: str, iterations: int = 3) -> No
         links = read_batches(spark, f"{root}/edges", "src string, dst string").select("src", "dst").distinct()
         pagerank(links, iterations).write.mode("overwrite").parquet(f"{root}/ranks")
 
-    run_available(lines.select("value"), root, handle)
+    return run_available(lines.select("value"), root, handle, processing_time=processing_time)
 
 
 def ranks_view(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranktext import can_win
@@ -12,7 +13,11 @@ from linkrank.streaming.common import read_batches, run_available, write_batch
 BEST_TYPE = "struct<neg:double,url:string>"
 
 
-def run_best_per_run(rank_lines: DataFrame, root: str) -> None:
+def run_best_per_run(
+    rank_lines: DataFrame,
+    root: str,
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
     """Per batch, each run's best candidate (or NULL) under ``root/best``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -22,7 +27,7 @@ def run_best_per_run(rank_lines: DataFrame, root: str) -> None:
         )
         write_batch(parsed.groupBy("run").agg(F.min(cand).alias("best")), f"{root}/best", batch_id)
 
-    run_available(rank_lines, root, handle)
+    return run_available(rank_lines, root, handle, processing_time=processing_time)
 
 
 def best_view(spark: SparkSession, root: str) -> DataFrame:

@@ -124,3 +124,14 @@ def test_out_degree_live_resumes_with_kept_base(spark, medium_dir, scratch_dir):
         os.rename(p, os.path.join(folder, os.path.basename(p)))
     sc.run_out_degree_live(links_of(spark, medium_dir), stream_table(spark, scratch_dir, "link_changes", 1), root)
     assert_same(sc.out_degree_view(spark, root), medium_dir, changes.STREAM_OUT_DEGREE_LIVE_SQL, ["src"])
+
+
+def test_continuous_trigger_returns_a_running_query(spark, small_dir, scratch_dir):
+    root = os.path.join(scratch_dir, "continuous")
+    query = sc.run_dedup(stream_table(spark, small_dir, "link_changes"), root, processing_time="1 second")
+    try:
+        assert query is not None and query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(sc.dedup_view(spark, root), small_dir, changes.STREAM_DEDUP_CHANGES_SQL, ["change_id"])

@@ -187,3 +187,17 @@ def test_preview_numbers_print_like_python(spark):
     got = {r.url: r.line for r in preview_ranks(df, 10).collect()}
     for i, v in enumerate(values):
         assert got[f"<u{i}>"] == f"<u{i}> has rank: {v}."
+
+
+def test_command_line_job(spark, scratch_dir):
+    from linkrank.plans.jobs import main
+
+    src = os.path.join(scratch_dir, "dump.nt")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(f"{s} <p> {d} ." for s, d in HAND_GRAPH) + "\n")
+    out = os.path.join(scratch_dir, "tuple-out")
+    assert main([src, "3", out, "--format", "tuple", "--partitions", "4"]) == 0
+    import ast
+
+    got = dict(ast.literal_eval(r.value) for r in spark.read.text(out).collect())
+    assert got == pytest.approx(HAND_RANKS[3])
