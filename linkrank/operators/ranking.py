@@ -21,8 +21,9 @@ Physical design (see ``RankGraph``):
   cached link partitions, multiplies through a shuffled hash join (no sort of
   the links), and sums contributions per target with map-side partial
   aggregation, which also absorbs the in-degree skew of hub targets.
-* Rounds are cut into written Parquet tables under the checkpoint folder, so a
-  lost executor never replays earlier rounds and the plan stays linear.
+* Every few rounds (five by default) and after the last, the ranks are written
+  as a Parquet table under the checkpoint folder: a lost executor never
+  replays more than those rounds, and the plan stays short.
 """
 
 from __future__ import annotations
@@ -172,7 +173,7 @@ def rank_rounds(
     ranks: DataFrame | None = None,
     rounds: int = 3,
     start_round: int = 0,
-    checkpoint_every: int = 1,
+    checkpoint_every: int = 5,
     state_dir: str | None = None,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(k, r_k)`` for k = start_round+1 .. rounds, each written to storage.
@@ -225,7 +226,7 @@ def pagerank(
     iterations: int = 3,
     num_partitions: int | None = None,
     hot_degree: int | None = None,
-    checkpoint_every: int = 1,
+    checkpoint_every: int = 5,
     stored: bool = False,
 ) -> DataFrame:
     """``(url, rank)`` after ``iterations`` rounds over a distinct link set.

@@ -63,7 +63,8 @@ def survivors_by_round(spark: SparkSession, data_dir: str, rounds: int = 10) ->
             return (k, row[0], float(row[1] or 0.0), row[2])
 
         rows = [stats(0, initial_ranks(g))]
-        rows += [stats(k, r) for k, r in rank_rounds(g, rounds=rounds)]
+        # Every round's statistics are read, so every round is written.
+        rows += [stats(k, r) for k, r in rank_rounds(g, rounds=rounds, checkpoint_every=1)]
     finally:
         g.unpersist()
     return spark.createDataFrame(rows, "round int, n_ranked bigint, total_rank double, max_rank double")

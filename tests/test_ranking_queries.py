@@ -201,3 +201,11 @@ def test_command_line_job(spark, scratch_dir):
 
     got = dict(ast.literal_eval(r.value) for r in spark.read.text(out).collect())
     assert got == pytest.approx(HAND_RANKS[3])
+
+
+def test_thirty_rounds_end_in_a_plain_table(spark):
+    cycle = _links(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("c", "b")])
+    ranks = pagerank(cycle, 30)
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert ranks.count() == 3
