@@ -179,16 +179,19 @@ def rank_rounds(
     """Yield ``(k, r_k)`` for k = start_round+1 .. rounds, each written to storage.
 
     ``ranks`` is r at ``start_round`` (r0 by default). Every ``checkpoint_every``
-    rounds, and always at the last, the ranks are written as a Parquet table
-    (under ``state_dir/round=k`` when given), which bounds the plan and makes
-    the round restartable.
+    rounds (every round when the graph has hot sources), and always at the
+    last, the ranks are written as a Parquet table (under ``state_dir/round=k``
+    when given), which bounds the plan and makes the round restartable.
     """
     spark = graph.light_edges.sparkSession
     current = initial_ranks(graph) if ranks is None else ranks
     root = state_dir or work_dir(spark, "ranks")
+    # With hot sources a round reads the ranks twice (ordinary and hot branch);
+    # chaining such rounds would double the plan each time, so each is written.
+    every = 1 if graph.hot_edges is not None else max(1, checkpoint_every)
     for k in range(start_round + 1, rounds + 1):
         current = rank_round(graph, current)
-        if k == rounds or (k - start_round) % checkpoint_every == 0:
+        if k == rounds or (k - start_round) % every == 0:
             current = materialize(current, "ranks", f"{root}/round={k}")
         yield k, current
 

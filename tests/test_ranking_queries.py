@@ -203,9 +203,16 @@ def test_command_line_job(spark, scratch_dir):
     assert got == pytest.approx(HAND_RANKS[3])
 
 
-def test_thirty_rounds_end_in_a_plain_table(spark):
+@pytest.mark.parametrize("hot_degree", [None, 1])
+def test_thirty_rounds_end_in_a_plain_table(spark, hot_degree):
+    import contextlib
+    import io
+
     cycle = _links(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("c", "b")])
-    ranks = pagerank(cycle, 30)
-    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    ranks = pagerank(cycle, 30, hot_degree=hot_degree)
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        ranks.explain()
+    plan = printed.getvalue()
     assert "Join" not in plan and "Exchange" not in plan
     assert ranks.count() == 3
