@@ -216,3 +216,39 @@ def test_thirty_rounds_end_in_a_plain_table(spark, hot_degree):
     plan = printed.getvalue()
     assert "Join" not in plan and "Exchange" not in plan
     assert ranks.count() == 3
+
+
+def test_rank_mass_moves_as_the_rule_says(spark, medium_dir):
+    """Each round's total is 0.85 x the rank held by ranked sources + 0.15 x the new row count."""
+    from linkrank.operators.ranking import build_rank_graph, initial_ranks, rank_rounds
+
+    g = build_rank_graph(ranking.links_of(spark, medium_dir))
+    try:
+        sources = g.degrees().select(F.col("src").alias("url"))
+        prev = initial_ranks(g)
+        for _, cur in rank_rounds(g, rounds=4, checkpoint_every=1):
+            held = prev.join(sources, "url").agg(F.sum("rank")).first()[0] or 0.0
+            total, n, low = cur.agg(F.sum("rank"), F.count(F.lit(1)), F.min("rank")).first()
+            assert total == pytest.approx(0.85 * held + 0.15 * n, rel=1e-9)
+            assert low >= 0.15
+            prev = cur
+    finally:
+        g.unpersist()
+
+
+def test_round_plan_stays_in_the_jvm(spark, small_dir):
+    import contextlib
+    import io
+
+    from linkrank.operators.ranking import build_rank_graph, initial_ranks, rank_round
+
+    g = build_rank_graph(ranking.links_of(spark, small_dir))
+    try:
+        printed = io.StringIO()
+        with contextlib.redirect_stdout(printed):
+            rank_round(g, initial_ranks(g)).explain()
+        plan = printed.getvalue()
+    finally:
+        g.unpersist()
+    assert "EvalPython" not in plan
+    assert "ShuffledHashJoin" in plan and "InMemoryTableScan" in plan
