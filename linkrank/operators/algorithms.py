@@ -131,15 +131,6 @@ def personalized_ranks(links: DataFrame, seed: str, rounds: int = 20, damping: f
         g.unpersist()
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
 def resumable_ranks(
     spark: SparkSession, links: DataFrame | None, iterations: int, state_dir: str, stop_after: int | None = None
 ) -> DataFrame | None:
@@ -152,12 +143,14 @@ def resumable_ranks(
     recomputes it. ``stop_after`` ends the run early after that round. Returns
     the ranks of the last finished round.
     """
-    saved_links = _read_or_none(spark, f"{state_dir}/links")
-    if saved_links is None:
-        links.select("src", "dst").write.parquet(f"{state_dir}/links")
-        saved_links = spark.read.parquet(f"{state_dir}/links")
-    progress = _read_or_none(spark, f"{state_dir}/_rounds")
-    done = -1 if progress is None else progress.agg(F.max("round")).first()[0]
+    # Save mode "ignore" writes only what is missing: the links on the first run,
+    # and an empty progress table that later rounds append to.
+    if links is not None:
+        links.select("src", "dst").write.mode("ignore").parquet(f"{state_dir}/links")
+    spark.createDataFrame([], "round int").write.mode("ignore").parquet(f"{state_dir}/_rounds")
+    saved_links = spark.read.parquet(f"{state_dir}/links")
+    done = spark.read.parquet(f"{state_dir}/_rounds").agg(F.max("round")).first()[0]
+    done = -1 if done is None else done
     g = build_rank_graph(saved_links)
     try:
         if done < 0:

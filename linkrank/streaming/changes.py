@@ -103,13 +103,8 @@ def run_out_degree_live(
     The base table is written on the first run only; a restart keeps it and
     resumes the change stream from its checkpoint.
     """
-    spark = changes.sparkSession
-    try:
-        spark.read.parquet(f"{root}/base")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        ch.base_link_table(base_links).write.parquet(f"{root}/base")
+    # Save mode "ignore" writes the base only when the folder does not exist yet.
+    ch.base_link_table(base_links).write.mode("ignore").parquet(f"{root}/base")
     return run_link_state(changes, root, processing_time=processing_time)
 
 

@@ -22,14 +22,19 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
 
+def ensure_table(spark, table_path: str, schema: str) -> None:
+    """Create an empty ``batch_id=-1`` folder holding ``schema`` unless one exists.
+
+    Save mode ``ignore`` writes only when the folder is missing, so readers
+    always find the table, even before the first batch, without probing.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table_path}/batch_id=-1")
+
+
 def read_batches(spark, table_path: str, schema: str) -> DataFrame:
-    """All batch folders of a table (empty with ``schema`` when none was written)."""
-    try:
-        return spark.read.parquet(table_path)
-    except Exception as err:  # no batch has written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema + ", batch_id int")
-        raise
+    """All batch folders of a table (just the empty one before the first batch)."""
+    ensure_table(spark, table_path, schema)
+    return spark.read.parquet(table_path)
 
 
 def run_available(

@@ -35,9 +35,6 @@ def run_streamed_ranking(
 
 
 def ranks_view(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{root}/ranks")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "url string, rank double")
-        raise
+    """The current rank table (empty before any link arrived)."""
+    spark.createDataFrame([], "url string, rank double").write.mode("ignore").parquet(f"{root}/ranks")
+    return spark.read.parquet(f"{root}/ranks")
