@@ -252,3 +252,28 @@ def test_round_plan_stays_in_the_jvm(spark, small_dir):
         g.unpersist()
     assert "EvalPython" not in plan
     assert "ShuffledHashJoin" in plan and "InMemoryTableScan" in plan
+
+
+# Made-up dirty dump lines: (line, subject, predicate, object, gives a link).
+DIRTY_LINES = [
+    ("<a>\t<p>   <c>", "<a>", "<p>", "<c>", True),
+    ("  <a> <p> <b> .", "", "<a>", "<p>", True),
+    ("<a> <p>", "<a>", "<p>", None, False),
+    ("<a> <p> ", "<a>", "<p>", "", True),
+    ("", "", None, None, False),
+    ("# started 2012-06-04", "#", "started", "2012-06-04", True),
+    ('<a> <p> "two words"@en .', "<a>", "<p>", '"two', True),
+    ("<a> <p> <c> .", "<a> <p>", "<c>", ".", True),
+]
+
+
+def test_dirty_lines_split_like_the_ranking_jobs(spark):
+    from linkrank.operators.triples import dump_edges, parse_triples
+
+    df = spark.createDataFrame([(i, row[0]) for i, row in enumerate(DIRTY_LINES)], "line_id bigint, value string")
+    got = {r.line_id: (r.subject, r.predicate, r.object) for r in parse_triples(df).collect()}
+    for i, (_, s, p, o, _) in enumerate(DIRTY_LINES):
+        assert got[i] == (s, p, o)
+    edges = sorted((r.src, r.dst) for r in dump_edges(df).collect())
+    want = sorted((s, o) for _, s, _, o, keep in DIRTY_LINES if keep)
+    assert edges == want
