@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph
-from linkrank.operators.ranking import build_rank_graph, initial_ranks, pagerank, rank_rounds
+from linkrank.operators.ranking import build_rank_graph, initial_ranks, pagerank, rank_round, rank_rounds
 from linkrank.operators.topk import top_k
 from linkrank.plans.dump import dump_lines, links_of, stored_links
 from linkrank.plans.jobs import rank_lines
 from linkrank.plans.sql import TRIPLES_CTE, rank_ctes, ranked_sql
-from linkrank.session import materialize, work_dir
+from linkrank.session import materialize, materialize_observed, work_dir
 from linkrank.sources.sinks import with_rank_lines, write_lines
 
 
@@ -55,16 +55,23 @@ PAGERANK_ROUNDS_SQL = ranked_sql(10)
 
 
 def survivors_by_round(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
-    """Per round 0..rounds: ranked pages, total rank and largest rank."""
+    """Per round 0..rounds: ranked pages, total rank and largest rank.
+
+    Every round is written; its statistics are observed during that write.
+    """
     g = build_rank_graph(links_of(spark, data_dir))
+    root = work_dir(spark, "survivors")
+    metrics = (
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
+        F.max("rank").alias("top"),
+    )
     try:
-        def stats(k: int, ranks: DataFrame) -> tuple:
-            row = ranks.agg(F.count(F.lit(1)), F.sum("rank"), F.max("rank")).first()
-            return (k, row[0], float(row[1] or 0.0), row[2])
-
-        rows = [stats(0, initial_ranks(g))]
-        # Every round's statistics are read, so every round is written.
-        rows += [stats(k, r) for k, r in rank_rounds(g, rounds=rounds, checkpoint_every=1)]
+        ranks, seen = materialize_observed(initial_ranks(g), f"{root}/round=0", *metrics)
+        rows = [(0, seen["n"], float(seen["total"]), seen["top"])]
+        for k in range(1, rounds + 1):
+            ranks, seen = materialize_observed(rank_round(g, ranks), f"{root}/round={k}", *metrics)
+            rows.append((k, seen["n"], float(seen["total"]), seen["top"]))
     finally:
         g.unpersist()
     return spark.createDataFrame(rows, "round int, n_ranked bigint, total_rank double, max_rank double")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows and bytes a derived side may have to be broadcast to every task.
@@ -58,6 +58,18 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def materialize_observed(df: DataFrame, path: str, *metrics) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, also returning aggregate ``metrics`` of the written rows.
+
+    The metrics are an ``Observation`` of the write itself, so they cost no
+    extra pass over the data.
+    """
+    spark = df.sparkSession
+    seen = Observation("written")
+    df.observe(seen, *metrics).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), seen.get
+
+
 def fits_broadcast(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> bool:

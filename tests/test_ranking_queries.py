@@ -115,6 +115,7 @@ def test_file_job_reads_bzip2_and_refuses_existing_output(spark, scratch_dir):
 def test_tuple_lines_quote_like_python(spark):
     import ast
 
+    # Made-up urls for the test, with quotes, a backslash and a comma.
     urls = ["<a>", "<O'Neil>", "<say \"hi\" it's>", "<back\\slash>", "<plain,comma>"]
     df = spark.createDataFrame([(u, 0.5 + i) for i, u in enumerate(urls)], "url string, rank double")
     from linkrank.sources.sinks import with_rank_lines
