@@ -26,7 +26,14 @@ from linkrank.operators.ranking import (
     initial_ranks,
     rank_round,
 )
-from linkrank.session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, fits_broadcast, materialize, work_dir
+from linkrank.session import (
+    DEFAULT_BROADCAST_BYTES,
+    DEFAULT_BROADCAST_ROWS,
+    fits_broadcast,
+    materialize,
+    materialize_observed,
+    work_dir,
+)
 
 
 def _round_with_change_count(prev: DataFrame, cur: DataFrame, tol: float, path: str) -> tuple[DataFrame, int]:
@@ -79,8 +86,17 @@ def _vertices(links: DataFrame) -> DataFrame:
     )
 
 
+def _dangling_mass(flag: str, present: bool):
+    """Observed metric: total rank of rows whose ``flag`` says they have no out-links."""
+    dangling = F.col(flag) if present else F.col(flag).isNull()
+    return F.coalesce(F.sum(F.when(dangling, F.col("rank"))), F.lit(0.0)).alias("dangling_mass")
+
+
 def normalized_ranks(links: DataFrame, rounds: int = 20, damping: float = DAMPING) -> DataFrame:
-    """Textbook ranking: p0 = 1/N; p' = (1-d)/N + d * (inflow + dangling mass / N)."""
+    """Textbook ranking: p0 = 1/N; p' = (1-d)/N + d * (inflow + dangling mass / N).
+
+    The dangling mass of each round is observed while that round is written.
+    """
     spark = links.sparkSession
     g = build_rank_graph(links)
     root = work_dir(spark, "normalized")
@@ -89,15 +105,16 @@ def normalized_ranks(links: DataFrame, rounds: int = 20, damping: float = DAMPIN
         n = vertices.count()
         if n == 0:
             return spark.createDataFrame([], "url string, rank double")
-        ranks = vertices.withColumn("rank", F.lit(1.0 / n))
+        mass = _dangling_mass("dangling", present=True)
+        ranks, seen = materialize_observed(vertices.withColumn("rank", F.lit(1.0 / n)), f"{root}/round=0", mass)
         for k in range(1, rounds + 1):
-            dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+            dangling_mass = seen["dangling_mass"]
             totals = contributions(g, ranks).groupBy(F.col("dst").alias("url")).agg(F.sum("share").alias("total"))
+            spread = (1 - damping) / n + damping * dangling_mass / n
             new = vertices.join(totals, "url", "left").select(
-                "url", "dangling",
-                ((1 - damping) / n + damping * (F.coalesce("total", F.lit(0.0)) + dangling_mass / n)).alias("rank"),
+                "url", "dangling", (damping * F.coalesce("total", F.lit(0.0)) + spread).alias("rank")
             )
-            ranks = materialize(new, "ranks", f"{root}/round={k}")
+            ranks, seen = materialize_observed(new, f"{root}/round={k}", mass)
         return ranks.select("url", "rank")
     finally:
         g.unpersist()
@@ -108,24 +125,29 @@ def personalized_ranks(links: DataFrame, seed: str, rounds: int = 20, damping: f
 
     p'(v) = d * inflow(v) + [v = seed] * ((1 - d) + d * dangling mass). Only
     pages with positive rank are kept, so the state stays as small as the
-    neighbourhood the walk has reached.
+    neighbourhood the walk has reached. The dangling mass of each round is
+    observed while that round is written.
     """
     spark = links.sparkSession
     g = build_rank_graph(links)
     root = work_dir(spark, "personalized")
     try:
         present = g.edges().where((F.col("src") == seed) | (F.col("dst") == seed)).limit(1).count()
-        empty = spark.createDataFrame([], "url string, rank double")
         if not present:
-            return empty
-        ranks = spark.createDataFrame([(seed, 1.0)], "url string, rank double")
-        sources = g.degrees().select(F.col("src").alias("url"))
+            return spark.createDataFrame([], "url string, rank double")
+        has_out = g.degrees().select(F.col("src").alias("url"), F.lit(True).alias("has_out"))
+        mass = _dangling_mass("has_out", present=False)
+        start = spark.createDataFrame([(seed, 1.0)], "url string, rank double").join(has_out, "url", "left")
+        ranks, seen = materialize_observed(start, f"{root}/round=0", mass, columns=["url", "rank"])
         for k in range(1, rounds + 1):
-            dangling_mass = ranks.join(sources, "url", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
             inflow = contributions(g, ranks).select(F.col("dst").alias("url"), (F.col("share") * damping).alias("rank"))
-            restart = spark.createDataFrame([(seed, (1 - damping) + damping * dangling_mass)], "url string, rank double")
+            restart = spark.createDataFrame(
+                [(seed, (1 - damping) + damping * seen["dangling_mass"])], "url string, rank double"
+            )
             new = inflow.unionByName(restart).groupBy("url").agg(F.sum("rank").alias("rank")).where(F.col("rank") > 0)
-            ranks = materialize(new, "ranks", f"{root}/round={k}")
+            ranks, seen = materialize_observed(
+                new.join(has_out, "url", "left"), f"{root}/round={k}", mass, columns=["url", "rank"]
+            )
         return ranks
     finally:
         g.unpersist()

@@ -58,15 +58,21 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def materialize_observed(df: DataFrame, path: str, *metrics) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, also returning aggregate ``metrics`` of the written rows.
+def materialize_observed(
+    df: DataFrame, path: str, *metrics, columns: list[str] | None = None
+) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, also returning aggregate ``metrics`` of the rows.
 
     The metrics are an ``Observation`` of the write itself, so they cost no
-    extra pass over the data.
+    extra pass over the data. ``columns`` narrows what is written after the
+    metrics are taken.
     """
     spark = df.sparkSession
     seen = Observation("written")
-    df.observe(seen, *metrics).write.mode("errorifexists").parquet(path)
+    observed = df.observe(seen, *metrics)
+    if columns is not None:
+        observed = observed.select(*columns)
+    observed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), seen.get
 
 
