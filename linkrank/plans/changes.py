@@ -101,6 +101,57 @@ RANK_SHIFT_AFTER_CHANGES_SQL = (
 )
 
 
+def link_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linking page: add and remove changes, and links the feed added or took away.
+
+    ``(src, n_adds, n_removes, n_links_added, n_links_removed)``: distinct
+    change ids by action, links present after the feed that the dump lacked,
+    and dump links absent after the feed. One row per page the feed touches.
+    Every count comes from one grouping by page over rows keyed by link, so a
+    page with a huge share of the changes costs one partial row per task.
+    """
+    changes = _changes(spark, data_dir)
+    links = stored_links(spark, data_dir)
+    merged = ch.merge_link_rows(ch.base_link_table(links), ch.change_rows(changes))
+    base_flag = links.select("src", "dst", F.lit(True).alias("in_dump"))
+    state = merged.join(base_flag, ["src", "dst"], "left").where(F.col("last").isNotNull())
+    present = F.col("last.action") == "add"
+    in_dump = F.coalesce(F.col("in_dump"), F.lit(False))
+    flips = state.select(
+        "src",
+        F.lit(0).cast("bigint").alias("adds"),
+        F.lit(0).cast("bigint").alias("removes"),
+        (present & ~in_dump).cast("bigint").alias("added"),
+        (~present & in_dump).cast("bigint").alias("removed"),
+    )
+    actions = changes.select("src", "change_id", "action").distinct().select(
+        "src",
+        (F.col("action") == "add").cast("bigint").alias("adds"),
+        (F.col("action") == "remove").cast("bigint").alias("removes"),
+        F.lit(0).cast("bigint").alias("added"),
+        F.lit(0).cast("bigint").alias("removed"),
+    )
+    return actions.unionByName(flips).groupBy("src").agg(
+        F.sum("adds").alias("n_adds"),
+        F.sum("removes").alias("n_removes"),
+        F.sum("added").alias("n_links_added"),
+        F.sum("removed").alias("n_links_removed"),
+    )
+
+
+LINK_CHURN_SQL = f"""WITH {MERGED_CTE},
+acts AS (SELECT src, count(DISTINCT change_id) FILTER (WHERE action = 'add') AS n_adds,
+                count(DISTINCT change_id) FILTER (WHERE action = 'remove') AS n_removes
+         FROM c GROUP BY src),
+flip AS (SELECT l.src,
+                count(*) FILTER (WHERE l.action = 'add' AND e.src IS NULL) AS n_links_added,
+                count(*) FILTER (WHERE l.action <> 'add' AND e.src IS NOT NULL) AS n_links_removed
+         FROM last l LEFT JOIN e ON e.src = l.src AND e.dst = l.dst GROUP BY l.src)
+SELECT acts.src, acts.n_adds, acts.n_removes, coalesce(flip.n_links_added, 0) AS n_links_added,
+       coalesce(flip.n_links_removed, 0) AS n_links_removed
+FROM acts LEFT JOIN flip USING (src)"""
+
+
 def deduplicated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "dedup-changes")
     sc.run_dedup(stream_table(spark, data_dir, "link_changes"), root)

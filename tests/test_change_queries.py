@@ -18,6 +18,7 @@ CASES = [
     (changes.merged_link_table, changes.MERGE_CHANGES_INTO_EDGES_SQL, ["src", "dst"]),
     (changes.ranks_after_changes, changes.RANK_AFTER_CHANGES_SQL, ["url"]),
     (changes.rank_shift, changes.RANK_SHIFT_AFTER_CHANGES_SQL, ["url"]),
+    (changes.link_churn, changes.LINK_CHURN_SQL, ["src"]),
     (changes.deduplicated_changes, changes.STREAM_DEDUP_CHANGES_SQL, ["change_id"]),
     (changes.live_link_state, changes.STREAM_EDGE_STATE_SQL, ["src", "dst"]),
     (changes.live_out_degrees, changes.STREAM_OUT_DEGREE_LIVE_SQL, ["src"]),
