@@ -136,3 +136,23 @@ def test_continuous_trigger_returns_a_running_query(spark, small_dir, scratch_di
     finally:
         query.stop()
     assert_same(sc.dedup_view(spark, root), small_dir, changes.STREAM_DEDUP_CHANGES_SQL, ["change_id"])
+
+
+@pytest.mark.parametrize(
+    "run,view,sql,key",
+    [
+        (sc.run_hourly_counts, sc.hourly_view, changes.STREAM_HOURLY_CHANGE_COUNTS_SQL, ["window_start", "action"]),
+        (sc.run_late_routing, sc.late_view, changes.STREAM_LATE_CHANGES_SQL, ["change_id"]),
+        (sc.run_daily_adds, sc.daily_leaders_view, changes.STREAM_TOP_TARGETS_DAILY_SQL, ["day", "position"]),
+        (sc.run_validation, sc.validation_view, changes.STREAM_CHANGE_VALIDATION_SQL, ["change_id"]),
+    ],
+    ids=["hourly", "late", "daily", "validation"],
+)
+def test_stream_jobs_over_several_batches(spark, medium_dir, scratch_dir, run, view, sql, key):
+    """The feed arrives as four files in delivery order, one per micro-batch."""
+    folder, parts = _split_table(medium_dir, "link_changes", scratch_dir, parts=4, order="ingest_ts, change_id")
+    for p in parts:
+        os.rename(p, os.path.join(folder, os.path.basename(p)))
+    root = os.path.join(scratch_dir, "job")
+    run(stream_table(spark, scratch_dir, "link_changes", max_files_per_trigger=1), root)
+    assert_same(view(spark, root), medium_dir, sql, key)
