@@ -156,3 +156,31 @@ def test_stream_jobs_over_several_batches(spark, medium_dir, scratch_dir, run, v
     root = os.path.join(scratch_dir, "job")
     run(stream_table(spark, scratch_dir, "link_changes", max_files_per_trigger=1), root)
     assert_same(view(spark, root), medium_dir, sql, key)
+
+
+def test_daily_page_sketches_merge_across_batches(spark, medium_dir, scratch_dir):
+    folder, parts = _split_table(medium_dir, "link_changes", scratch_dir, parts=4, order="ingest_ts, change_id")
+    for p in parts:
+        os.rename(p, os.path.join(folder, os.path.basename(p)))
+    root = os.path.join(scratch_dir, "pages")
+    sc.run_daily_page_sketches(stream_table(spark, scratch_dir, "link_changes", max_files_per_trigger=1), root)
+    got = {r.day: r.n_pages for r in sc.daily_pages_view(spark, root).collect()}
+    want = duck_result(
+        medium_dir,
+        "SELECT CAST(event_ts::TIMESTAMP AS DATE) AS day, count(DISTINCT src) AS n FROM link_changes GROUP BY 1",
+    )
+    want = {r.day.date() if hasattr(r.day, "date") else r.day: r.n for r in want.itertuples()}
+    assert got.keys() == want.keys()
+    for day, n in want.items():
+        assert abs(got[day] - n) <= 0.02 * n
+
+
+def test_best_rank_per_run_over_several_batches(spark, medium_dir, scratch_dir):
+    from linkrank.streaming import rankfiles as sr
+
+    folder, parts = _split_table(medium_dir, "rank_lines", scratch_dir, parts=3)
+    for p in parts:
+        os.rename(p, os.path.join(folder, os.path.basename(p)))
+    root = os.path.join(scratch_dir, "best")
+    sr.run_best_per_run(stream_table(spark, scratch_dir, "rank_lines", max_files_per_trigger=1), root)
+    assert_same(sr.best_view(spark, root), medium_dir, changes.STREAM_BEST_RANK_PER_RUN_SQL, ["run"])
