@@ -16,6 +16,8 @@ which bounds the plans and makes rounds restartable.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,7 +209,7 @@ def _canonical(x: str, y: str, df: DataFrame) -> DataFrame:
     return df.where(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
 
-def weak_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def weak_components(links: DataFrame) -> DataFrame:
     """``(url, component, size)``: component = smallest url of the weakly connected part.
 
     Alternates large-star and small-star rounds until the pair set stops
@@ -217,7 +219,7 @@ def weak_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     root = work_dir(spark, "components")
     links = materialize(links.select("src", "dst"), "links", f"{root}/links")
     pairs = materialize(_undirected(links), "pairs", f"{root}/round=0")
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         nbr = _both_ways(pairs)
         low = nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = nbr.where(F.col("v") > F.col("u")).join(low, "u").select("v", "m")
