@@ -224,6 +224,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return keyed.join(repeats, "doc_id", "left").mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
+def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` (doc_id, text, n_chars) with repeated words cut from the texts.
+
+    Texts without repeats stay as they are, and so do all other columns but n_chars. Rows
+    without a doc_id stay. Documents of which nothing is left are dropped.
+    """
+    cut = remove_repeats(docs, window).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept")
+    columns = {"text": F.coalesce("kept", "text"), "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))}
+    joined = docs.join(materialize(cut, "cut-texts"), F.col("doc_id") == F.col("cut_id"), "left")
+    return joined.where("kept is null or kept <> ''").select(
+        *[columns.get(c, F.col(c)).cast(t).alias(c) for c, t in docs.dtypes]
+    )
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat earlier ones, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
