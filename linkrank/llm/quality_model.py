@@ -1,8 +1,8 @@
 """Document quality by votes of the most similar labelled documents.
 
 A text is described by its pairs of neighbouring characters, reduced to a few kinds
-(letters by case, digits, white space, each punctuation mark), weighted by how rare a
-pair is among all documents, and projected onto the main directions of a labelled sample
+(letters by case, digits, white space, each punctuation mark), and by how many words
+repeat the one before. These terms are weighted by how rare they are among all documents, and projected onto the main directions of a labelled sample
 (latent semantic analysis). The sample's vectors go to every task; each document is
 compared with all of them, and the nearest ones vote with their similarity as weight.
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.hashes import blocks
+from linkrank.llm.hashes import blocks, hash_words
 from linkrank.sources.tables import read_table
 
 SAMPLE, DIMENSIONS, NEIGHBOURS = 2000, 48, 25
@@ -39,29 +39,36 @@ def _kinds() -> np.ndarray:
 KINDS = _kinds()
 N_KINDS = int(KINDS.max()) + 1
 PAIRS = N_KINDS * N_KINDS
+# One more term counts words that repeat the word before; it weighs as much as several pairs.
+TERMS, REPEAT_WEIGHT = PAIRS + 1, 6.0
 
 
-def count_pairs(texts: pa.Array) -> np.ndarray:
-    """How often each pair of character kinds stands in each text."""
+def count_terms(texts: pa.Array) -> np.ndarray:
+    """How often each pair of character kinds, and a repeated word, stands in each text."""
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].tolist()
     data = texts.buffers()[2]
-    counts = np.zeros((len(texts), PAIRS), np.float32)
+    counts = np.zeros((len(texts), TERMS), np.float32)
     if data is None:
         return counts
     kinds = KINDS[np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]]
     pairs = kinds[:-1] * N_KINDS + kinds[1:]
+    words, n_words = hash_words(texts)
+    again = np.append(0, np.cumsum(np.append(False, words[1:] == words[:-1])))
+    stop = np.cumsum(n_words)
     for i in range(len(texts)):
         a, b = ends[i] - ends[0], ends[i + 1] - ends[0]
         if b - a > 1:
-            counts[i] = np.bincount(pairs[a : b - 1], minlength=PAIRS)
+            counts[i, :PAIRS] = np.bincount(pairs[a : b - 1], minlength=PAIRS)
+        if n_words[i] > 1:
+            counts[i, PAIRS] = again[stop[i]] - again[stop[i] - n_words[i] + 1]
     return counts
 
 
-def pair_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+def term_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
     for a, b in blocks(texts):
         for i in range(a, b, BLOCK_ROWS):
             j = min(b, i + BLOCK_ROWS)
-            yield i, j, count_pairs(texts.slice(i, j - i))
+            yield i, j, count_terms(texts.slice(i, j - i))
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -75,6 +82,7 @@ class QualityModel:
     def __init__(self, counts: np.ndarray, labels: np.ndarray, rarity: np.ndarray, shares: np.ndarray):
         """``shares``: of label 0 and 1 among all labelled documents; the sample may hold others."""
         self.rarity = rarity.astype(np.float32)
+        self.rarity[PAIRS] *= REPEAT_WEIGHT
         weighted = self._weigh(counts)
         _, axes = np.linalg.eigh(weighted.T @ weighted)
         self.axes = axes[:, -DIMENSIONS:].astype(np.float32)
@@ -100,20 +108,20 @@ class QualityModel:
         return np.where(total > 0, (votes * self.labels[near]).sum(1) / np.maximum(total, 1e-30), self.share)
 
 
-def pair_rarity(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each pair over all of ``docs``."""
+def term_rarity(docs: DataFrame) -> np.ndarray:
+    """The inverse document frequency of each term over all of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, found = 0, np.zeros(PAIRS, np.int64)
+        n, found = 0, np.zeros(TERMS, np.int64)
         for batch in batches:
             n += len(batch)
-            for _, _, counts in pair_blocks(batch.column(0)):
+            for _, _, counts in term_blocks(batch.column(0)):
                 found += (counts > 0).sum(0)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, PAIRS)), pa.array(np.append(n, found))], ["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, TERMS)), pa.array(np.append(n, found))], ["term", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     count = dict(map(tuple, rows))
-    return np.array([np.log((1 + count.get(-1, 0)) / (1 + count.get(i, 0))) + 1 for i in range(PAIRS)])
+    return np.array([np.log((1 + count.get(-1, 0)) / (1 + count.get(i, 0))) + 1 for i in range(TERMS)])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -131,15 +139,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, counts in pair_blocks(batch.column(1)):
+            for a, b, counts in term_blocks(batch.column(1)):
                 kept = pa.array([row.tobytes() for row in counts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), kept], ["quality", "counts"])
 
     # The sample has a fixed number of rows at most.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("quality").cast("long"), "text")
     rows = texts.mapInArrow(run, "quality long, counts binary").collect()
-    counts = np.array([np.frombuffer(r.counts, np.float32) for r in rows]).reshape(-1, PAIRS)
-    return QualityModel(counts, np.array([r.quality for r in rows], np.int64), pair_rarity(docs), shares)
+    counts = np.array([np.frombuffer(r.counts, np.float32) for r in rows]).reshape(-1, TERMS)
+    return QualityModel(counts, np.array([r.quality for r in rows], np.int64), term_rarity(docs), shares)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -152,7 +160,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, counts in pair_blocks(batch.column(1)):
+            for a, b, counts in term_blocks(batch.column(1)):
                 score = np.clip(shared.value.score(counts), 0, 1).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(score)], ["doc_id", "score"])
 
