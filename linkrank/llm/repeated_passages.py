@@ -28,7 +28,7 @@ from linkrank.sources.tables import read_table
 
 WINDOW, ANCHOR = 20, 5
 # Words in one shard's index.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 100_000
 
 SPAN = "anchor long, content long, doc_id long, start int, size int"
 
