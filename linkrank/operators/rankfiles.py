@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranktext import (
@@ -24,22 +24,32 @@ from linkrank.operators.topk import top_k_per_group
 from linkrank.session import join_maybe_broadcast
 
 
+def run_of(files: DataFrame) -> Column:
+    """The run of each row: its ``run`` column if there is one, else the run folder of ``path``."""
+    return F.col("run") if "run" in files.columns else run_folder("path")
+
+
+def line_keys(lines: DataFrame) -> list[str]:
+    """``line_id`` where the lines have one; lines read from text files don't."""
+    return [c for c in ("line_id",) if c in lines.columns]
+
+
 def run_lines(rank_lines: DataFrame) -> DataFrame:
     """``(run, line_id, value)`` for lines of files inside run folders (loose files skipped)."""
-    return rank_lines.select(run_folder("path").alias("run"), "line_id", "value").where(F.col("run").isNotNull())
+    return rank_lines.select(run_of(rank_lines).alias("run"), *line_keys(rank_lines), "value").where(F.col("run").isNotNull())
 
 
 def parsed_run_lines(rank_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(run, *keep, blank, kind, url, rank)`` for every line inside a run folder."""
-    in_runs = rank_lines.select(run_folder("path").alias("run"), *keep, "value").where(F.col("run").isNotNull())
+    in_runs = rank_lines.select(run_of(rank_lines).alias("run"), *keep, "value").where(F.col("run").isNotNull())
     return with_rank_fields(in_runs).drop("value")
 
 
 def parse_rank_tsv(rank_lines: DataFrame) -> DataFrame:
     """``(line_id, url, rank)`` for lines with exactly two tab-separated fields."""
     fields = F.split(strip_ascii("value"), "\t", -1)
-    return rank_lines.select("line_id", fields.alias("f")).where(F.size("f") == 2).select(
-        "line_id",
+    return rank_lines.select(*line_keys(rank_lines), fields.alias("f")).where(F.size("f") == 2).select(
+        *line_keys(rank_lines),
         strip_brackets(F.get(F.col("f"), 0)).alias("url"),
         parse_number(F.get(F.col("f"), 1)).alias("rank"),
     )
@@ -47,15 +57,15 @@ def parse_rank_tsv(rank_lines: DataFrame) -> DataFrame:
 
 def parse_rank_pairs(rank_lines: DataFrame) -> DataFrame:
     """``(line_id, url, rank)`` for compact and tuple lines ``(X,R)``."""
-    trimmed = rank_lines.select("line_id", strip_ascii("value").alias("v"))
+    trimmed = rank_lines.select(*line_keys(rank_lines), strip_ascii("value").alias("v"))
     v = F.col("v")
     candidates = trimmed.where((F.size(F.split(v, "\t", -1)) != 2) & v.rlike(PAIR_STRICT)).select(
-        "line_id",
+        *line_keys(rank_lines),
         strip_ascii(F.regexp_extract(v, PAIR_STRICT, 1)).alias("x"),
         F.regexp_extract(v, PAIR_STRICT, 2).alias("r"),
     )
     return candidates.select(
-        "line_id", strip_brackets(unquote(F.col("x"))).alias("url"), parse_number(F.col("r")).alias("rank")
+        *line_keys(rank_lines), strip_brackets(unquote(F.col("x"))).alias("url"), parse_number(F.col("r")).alias("rank")
     )
 
 
@@ -69,7 +79,7 @@ def resource_ranks(rank_lines: DataFrame, prefix: str) -> DataFrame:
     pattern = _resource_pattern(prefix)
     v = strip_ascii("value")
     return rank_lines.where(v.rlike(pattern)).select(
-        "line_id",
+        *line_keys(rank_lines),
         F.regexp_extract(v, pattern, 1).alias("link"),
         parse_number(F.regexp_extract(v, pattern, 2)).alias("rank"),
     )
@@ -77,16 +87,17 @@ def resource_ranks(rank_lines: DataFrame, prefix: str) -> DataFrame:
 
 def all_runs(rank_lines: DataFrame, rank_files: DataFrame | None) -> DataFrame:
     """Distinct run folders named by line paths and, when given, by the file listing."""
-    runs = rank_lines.select(run_folder("path").alias("run"))
+    runs = rank_lines.select(run_of(rank_lines).alias("run"))
     if rank_files is not None:
-        runs = runs.unionByName(rank_files.select(run_folder("path").alias("run")))
+        runs = runs.unionByName(rank_files.select(run_of(rank_files).alias("run")))
     return runs.where(F.col("run").isNotNull()).distinct()
 
 
 def best_per_run(rank_lines: DataFrame, rank_files: DataFrame | None = None) -> DataFrame:
     """``(run, url, rank)``: each run's best rank, ties to the smallest url.
 
-    Runs without a rank that can win give NULL url and rank. One shuffle with
+    Runs without a rank that can win give NULL url and rank. ``rank_files`` names
+    runs by ``path`` or ``run``, so that runs without any line are reported too. One shuffle with
     map-side partial minima: a run holding a third of all lines costs one
     partial row per map task.
     """
@@ -96,7 +107,7 @@ def best_per_run(rank_lines: DataFrame, rank_files: DataFrame | None = None) ->
         F.when(~F.col("blank") & can_win(F.col("rank")), F.struct((-F.col("rank")).alias("neg"), "url")).alias("best"),
     )
     if rank_files is not None:
-        listed = rank_files.select(run_folder("path").alias("run")).where(F.col("run").isNotNull())
+        listed = rank_files.select(run_of(rank_files).alias("run")).where(F.col("run").isNotNull())
         candidates = candidates.unionByName(listed.select("run", F.lit(None).cast(candidates.schema["best"].dataType).alias("best")))
     best = candidates.groupBy("run").agg(F.min("best").alias("b"))
     return best.select("run", F.col("b.url").alias("url"), (-F.col("b.neg")).alias("rank"))
@@ -115,7 +126,7 @@ def run_health(rank_lines: DataFrame, rank_files: DataFrame) -> DataFrame:
         (~F.col("blank") & ~is_finite(F.col("rank"))).cast("bigint").alias("bad"),
         F.when(~F.col("blank"), F.col("kind")).alias("kind"),
     )
-    listed = rank_files.select(run_folder("path").alias("run"), file_name("path").alias("name"), "n_bytes").where(
+    listed = rank_files.select(run_of(rank_files).alias("run"), file_name("path").alias("name"), "n_bytes").where(
         F.col("run").isNotNull()
     )
     counted = ~F.col("name").startswith("_")

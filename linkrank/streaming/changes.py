@@ -1,17 +1,18 @@
 """Structured Streaming jobs over the live link-change feed.
 
 The feed delivers some changes twice (exact copies with the same
-``ingest_ts``), and about 3% of changes arrive hours after they happened.
-Repeats are dropped with ``dropDuplicatesWithinWatermark`` keyed by
-``change_id`` and a watermark on the delivery time, so the dedup state only
-spans the watermark delay. Every job then writes per-batch partial results
-(see ``linkrank.streaming.common``) and reads them back with an associative
-aggregate, so late changes count in their own event-time window and a
-restart never applies a change twice.
+``ingest_ts``), and files may arrive in any order. Each micro-batch therefore
+keeps only changes that no other batch has stored, looking just at stored
+changes from the same stretch of delivery times, and appends them to
+``<root>/changes``. Jobs build their per-batch results (see
+``linkrank.streaming.common``) from what was appended, so a change counts once
+however late it comes, and a restart never applies it twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from linkrank.operators import changes as ch
 from linkrank.operators.topk import top_k_per_group
 from linkrank.streaming.common import read_batches, run_available, utc_day, write_batch
 
-DEDUP_DELAY = "1 hour"
 HOUR_MICROS = 3_600_000_000
 # log2 of the HyperLogLog register count: 2^16 registers, about 0.4% standard error.
 HLL_LG_K = 16
@@ -32,9 +32,29 @@ CHANGE_SCHEMA = (
 LINK_ROW_SCHEMA = "src string, dst string, last " + ch.LAST_CHANGE_TYPE
 
 
-def deduplicated(changes: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """The change stream with repeated deliveries of a change_id dropped."""
-    return changes.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(["change_id"])
+def first_deliveries(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The changes of ``batch`` that no other batch has stored, each once."""
+    span = batch.agg(F.min("ingest_ts").alias("first"), F.max("ingest_ts").alias("last")).first()
+    stored = read_batches(batch.sparkSession, f"{root}/changes", CHANGE_SCHEMA).where(
+        (F.col("batch_id") != batch_id) & F.col("ingest_ts").between(span["first"], span["last"])
+    )
+    return batch.dropDuplicates(["change_id"]).join(stored.select("change_id"), "change_id", "left_anti")
+
+
+def run_once_each(
+    changes: DataFrame,
+    root: str,
+    handle: Callable[[DataFrame, int], None],
+    processing_time: str | None = None,
+) -> StreamingQuery | None:
+    """Store each change once under ``root/changes`` and ``handle`` what every batch added."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_deliveries(batch, root, batch_id), f"{root}/changes", batch_id)
+        added = batch.sparkSession.read.schema(CHANGE_SCHEMA).parquet(f"{root}/changes/batch_id={batch_id}")
+        handle(added, batch_id)
+
+    return run_available(changes, root, each, processing_time=processing_time)
 
 
 # --- deduplicated change table -------------------------------------------------
@@ -46,10 +66,7 @@ def run_dedup(
     processing_time: str | None = None,
 ) -> StreamingQuery | None:
     """Append each change once to ``root/changes``."""
-    return run_available(
-        deduplicated(changes), root, lambda b, i: write_batch(b, f"{root}/changes", i),
-        processing_time=processing_time,
-    )
+    return run_once_each(changes, root, lambda added, batch_id: None, processing_time)
 
 
 def dedup_view(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +152,7 @@ def run_hourly_counts(
         )
         write_batch(counts, f"{root}/hourly", batch_id)
 
-    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
+    return run_once_each(changes, root, handle, processing_time)
 
 
 def hourly_view(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +182,7 @@ def run_late_routing(
         write_batch(late.select("change_id", "src", "dst", "event_ts", "ingest_ts", "delay_seconds"), f"{root}/late", batch_id)
         write_batch(on_time.drop("delay_seconds"), f"{root}/on_time", batch_id)
 
-    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
+    return run_once_each(changes, root, handle, processing_time)
 
 
 def late_view(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +206,7 @@ def run_daily_adds(
         )
         write_batch(adds, f"{root}/daily_adds", batch_id)
 
-    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
+    return run_once_each(changes, root, handle, processing_time)
 
 
 def daily_leaders_view(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -224,15 +241,16 @@ def run_validation(
     root: str,
     processing_time: str | None = None,
 ) -> StreamingQuery | None:
-    """Quarantine failing changes under ``root/quarantine``; pass ok ones to ``root/clean``."""
+    """Quarantine failing changes under ``root/quarantine``; pass ok ones to ``root/clean`` and the link state."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("status", change_status(batch)).persist()
+        tagged = batch.withColumn("status", change_status(batch))
+        ok = tagged.where(F.col("status") == "ok").drop("status")
         write_batch(tagged.where(F.col("status") != "ok"), f"{root}/quarantine", batch_id)
-        write_batch(tagged.where(F.col("status") == "ok").drop("status"), f"{root}/clean", batch_id)
-        tagged.unpersist()
+        write_batch(ok, f"{root}/clean", batch_id)
+        write_batch(ch.merge_link_rows(ch.change_rows(ok)), f"{root}/links", batch_id)
 
-    return run_available(deduplicated(changes), root, handle, processing_time=processing_time)
+    return run_once_each(changes, root, handle, processing_time)
 
 
 def validation_view(spark: SparkSession, root: str) -> DataFrame:
