@@ -28,14 +28,8 @@ from linkrank.operators.ranking import (
     initial_ranks,
     rank_round,
 )
-from linkrank.session import (
-    DEFAULT_BROADCAST_BYTES,
-    DEFAULT_BROADCAST_ROWS,
-    fits_broadcast,
-    materialize,
-    materialize_observed,
-    work_dir,
-)
+from linkrank.session import materialize, materialize_observed, work_dir
+from linkrank.sources.versions import add_version, newest_version
 
 
 def _round_with_change_count(prev: DataFrame, cur: DataFrame, tol: float, path: str) -> tuple[DataFrame, int]:
@@ -160,34 +154,24 @@ def resumable_ranks(
 ) -> DataFrame | None:
     """The fixed-round rule with its state kept under ``state_dir``.
 
-    The link set is written once to ``state_dir/links``; each finished round k
-    is written to ``state_dir/round=k`` and then recorded in
-    ``state_dir/_rounds``. A later call with the same ``state_dir`` (``links``
-    may then be None) resumes after the last recorded round and never
-    recomputes it. ``stop_after`` ends the run early after that round. Returns
-    the ranks of the last finished round.
+    The link set and every round are tables in versions (``linkrank.sources.versions``):
+    round k is version k of ``ranks``. A later call with the same ``state_dir`` resumes
+    after the last complete round and never recomputes it; ``links`` may then be None.
+    What a stopped call left half written is written anew. ``stop_after`` ends the run
+    early after that round. Returns the ranks of the last complete round.
     """
-    # Save mode "ignore" writes only what is missing: the links on the first run,
-    # and an empty progress table that later rounds append to.
-    if links is not None:
-        links.select("src", "dst").write.mode("ignore").parquet(f"{state_dir}/links")
-    spark.createDataFrame([], "round int").write.mode("ignore").parquet(f"{state_dir}/_rounds")
-    saved_links = spark.read.parquet(f"{state_dir}/links")
-    done = spark.read.parquet(f"{state_dir}/_rounds").agg(F.max("round")).first()[0]
-    done = -1 if done is None else done
-    g = build_rank_graph(saved_links)
+    saved = newest_version(spark, state_dir, "links")
+    if saved is None:
+        if links is None:
+            raise ValueError(f"{state_dir} holds no complete link set; pass the links again")
+        saved = add_version(links.select("src", "dst"), state_dir, "links")
+    g = build_rank_graph(saved[1], stored=True)
     try:
-        if done < 0:
-            initial_ranks(g).write.parquet(f"{state_dir}/round=0")
-            spark.createDataFrame([(0,)], "round int").write.mode("append").parquet(f"{state_dir}/_rounds")
-            done = 0
+        done = newest_version(spark, state_dir, "ranks") or add_version(initial_ranks(g), state_dir, "ranks")
         last = min(iterations, stop_after) if stop_after is not None else iterations
-        for k in range(done + 1, last + 1):
-            prev = spark.read.parquet(f"{state_dir}/round={k - 1}")
-            rank_round(g, prev).write.mode("overwrite").parquet(f"{state_dir}/round={k}")
-            spark.createDataFrame([(k,)], "round int").write.mode("append").parquet(f"{state_dir}/_rounds")
-            done = k
-        return spark.read.parquet(f"{state_dir}/round={done}")
+        while done[0] < last:
+            done = add_version(rank_round(g, done[1]), state_dir, "ranks")
+        return done[1]
     finally:
         g.unpersist()
 
@@ -245,18 +229,13 @@ def weak_components(links: DataFrame) -> DataFrame:
     return labelled.join(sizes, "component").select("url", "component", "size")
 
 
-def hops_to(
-    links: DataFrame,
-    target: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
+def hops_to(links: DataFrame, target: str) -> DataFrame:
     """``(url, hops)``: fewest links from each page to ``target`` along link direction.
 
-    Breadth-first search backwards from ``target``. A frontier proven small is
-    broadcast to the link scan (so a hub with millions of in-links never lands
-    in one task); a larger frontier goes through a shuffle join with adaptive
-    skew splitting. Visited pages are kept as written round tables.
+    Breadth-first search backwards from ``target``. Spark broadcasts a small
+    frontier to the link scan, so a hub with millions of in-links never lands in
+    one task, and joins a larger one by shuffling. Visited pages are kept as
+    written round tables.
     """
     spark = links.sparkSession
     root = work_dir(spark, "hops")
@@ -265,18 +244,11 @@ def hops_to(
     has_target = links.where((F.col("src") == target) | (F.col("dst") == target)).limit(1).count()
     if not has_target:
         return spark.createDataFrame([], "url string, hops int")
-    # Each BFS level is written to root/hops=<k> holding only urls; k comes back as a partition column.
-    frontier = spark.createDataFrame([(target,)], "url string")
-    frontier.write.parquet(f"{root}/hops=0")
-    size, small, k = 1, True, 0
-    while size > 0:
-        k += 1
-        prev = frontier.select(F.col("url").alias("dst"))
-        prev = F.broadcast(prev) if small else prev
+    # Each level is written to root/hops=<k> holding only urls; k comes back as a partition column.
+    frontier = materialize(spark.createDataFrame([(target,)], "url string"), "hops", f"{root}/hops=0")
+    for k in count(1):
         visited = spark.read.parquet(root).select("url")
-        step = links.join(prev, "dst").select(F.col("src").alias("url")).distinct().join(visited, "url", "left_anti")
-        step.write.parquet(f"{root}/hops={k}")
-        frontier = spark.read.parquet(f"{root}/hops={k}")
-        size = frontier.count()
-        small = size > 0 and fits_broadcast(frontier, max_broadcast_rows, max_broadcast_bytes)
-    return spark.read.parquet(root).select("url", F.col("hops").cast("int").alias("hops"))
+        step = links.join(frontier.select(F.col("url").alias("dst")), "dst").select(F.col("src").alias("url"))
+        frontier = materialize(step.distinct().join(visited, "url", "left_anti"), "hops", f"{root}/hops={k}")
+        if frontier.isEmpty():
+            return spark.read.parquet(root).select("url", F.col("hops").cast("int").alias("hops"))

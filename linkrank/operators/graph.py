@@ -7,7 +7,7 @@ links costs one partial row per map task, not a third of the data in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.quoting import preview_line
@@ -49,45 +49,48 @@ def degree_distribution(links: DataFrame) -> DataFrame:
     )
 
 
+def page_degrees(links: DataFrame) -> DataFrame:
+    """``(url, out_degree, in_degree)`` of every page a distinct link set names, in one grouping."""
+
+    def end(url: str, out: int, into: int) -> Column:
+        return F.struct(F.col(url).alias("url"), F.lit(out).alias("out"), F.lit(into).alias("into"))
+
+    ends = links.select(F.inline(F.array(end("src", 1, 0), end("dst", 0, 1))))
+    return ends.groupBy("url").agg(F.sum("out").alias("out_degree"), F.sum("into").alias("in_degree"))
+
+
 def dangling_vertices(links: DataFrame) -> DataFrame:
     """Targets that are never a source: ``(url, in_degree)``."""
-    sources = links.select(F.col("src").alias("url")).distinct()
-    return (
-        in_degree(links)
-        .withColumnRenamed("dst", "url")
-        .join(sources, "url", "left_anti")
-    )
+    return page_degrees(links).where("out_degree = 0").select("url", "in_degree")
 
 
 def unreferenced_sources(links: DataFrame) -> DataFrame:
     """Sources that are never a target: ``(url, out_degree)``."""
-    targets = links.select(F.col("dst").alias("url")).distinct()
-    return (
-        out_degree(links)
-        .withColumnRenamed("src", "url")
-        .join(targets, "url", "left_anti")
-    )
+    return page_degrees(links).where("in_degree = 0").select("url", "out_degree")
 
 
 def self_loops(links: DataFrame) -> DataFrame:
     """Pages linking to themselves, with their out-degree (loop included)."""
-    looped = links.where(F.col("src") == F.col("dst")).select(F.col("src").alias("url"))
-    return looped.join(out_degree(links).withColumnRenamed("src", "url"), "url")
+    looped = F.max(F.col("src") == F.col("dst")).alias("looped")
+    pages = links.groupBy(F.col("src").alias("url")).agg(F.count(F.lit(1)).alias("out_degree"), looped)
+    return pages.where("looped").select("url", "out_degree")
 
 
 def reciprocal_links(links: DataFrame) -> DataFrame:
     """Unordered pairs of different pages linking both ways, ``url_a < url_b``.
 
-    Each link pair is keyed by its two endpoints, which are unique per row, so
-    the join cannot be skewed by a hub.
+    A distinct link set holds at most two links per pair, so no group is large.
     """
-    forward = links.where(F.col("src") < F.col("dst")).select(
-        F.col("src").alias("url_a"), F.col("dst").alias("url_b")
-    )
-    backward = links.where(F.col("src") > F.col("dst")).select(
-        F.col("dst").alias("url_a"), F.col("src").alias("url_b")
-    )
-    return forward.join(backward, ["url_a", "url_b"], "left_semi")
+    pair = [F.least("src", "dst").alias("url_a"), F.greatest("src", "dst").alias("url_b")]
+    return links.where("src <> dst").groupBy(*pair).agg(F.count(F.lit(1)).alias("n")).where("n = 2").drop("n")
+
+
+def pages_ranked_after(links: DataFrame, rounds: int) -> DataFrame:
+    """``url`` of the pages that hold a rank after ``rounds`` rounds, found without ranks."""
+    ranked = links.select(F.col("src").alias("url")).distinct()
+    for _ in range(rounds):
+        ranked = links.join(ranked.withColumnRenamed("url", "src"), "src", "left_semi").select(F.col("dst").alias("url")).distinct()
+    return ranked
 
 
 def repeated_edges(parsed_triples: DataFrame) -> DataFrame:

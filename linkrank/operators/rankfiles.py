@@ -21,7 +21,6 @@ from linkrank.functions.ranktext import (
 )
 from linkrank.functions.tokens import strip_ascii
 from linkrank.operators.topk import top_k_per_group
-from linkrank.session import join_maybe_broadcast
 
 
 def run_of(files: DataFrame) -> Column:
@@ -193,7 +192,7 @@ def latest_run_ranks(rank_lines: DataFrame, rank_files: DataFrame) -> DataFrame:
         ~F.col("blank") & F.col("rank").isNotNull()
     )
     files = rank_files.select("path", "written_at")
-    with_time = join_maybe_broadcast(parsed, files, "path", "left")
+    with_time = parsed.join(files, "path", "left")
     return with_time.select(
         "run", "url", F.struct("written_at", "path", "line_no", "rank").alias("v")
     )

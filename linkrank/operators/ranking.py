@@ -14,9 +14,8 @@ Physical design (see ``RankGraph``):
 * The link set is cached once, split by source into *ordinary* sources,
   hash-partitioned by ``src``, and *hot* sources (those whose links alone
   exceed half of a fair partition share), spread over all partitions by
-  ``(src, dst)``. The hot set is bounded by construction (at most
-  ``2 * partitions`` sources, capped at ``max_hot_sources``), so it is the only
-  thing ever broadcast.
+  ``(src, dst)``. The hot set is bounded by construction (fewer than
+  ``2 * partitions`` sources), so it is the only thing ever broadcast.
 * Each round shuffles only the rank vector (one row per ranked page) to the
   cached link partitions, multiplies through a shuffled hash join (no sort of
   the links), and sums contributions per target with map-side partial
@@ -35,11 +34,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.session import DEFAULT_BROADCAST_BYTES, fits_broadcast, materialize, work_dir
+from linkrank.session import materialize, work_dir
 
 DAMPING = 0.85
 BASE = 0.15
-DEFAULT_MAX_HOT_SOURCES = 10_000
 
 
 @dataclass
@@ -76,7 +74,6 @@ def build_rank_graph(
     links: DataFrame,
     num_partitions: int | None = None,
     hot_degree: int | None = None,
-    max_hot_sources: int = DEFAULT_MAX_HOT_SOURCES,
     stored: bool = False,
 ) -> RankGraph:
     """Cache a distinct ``(src, dst)`` link set in the layout the rounds use.
@@ -96,16 +93,10 @@ def build_rank_graph(
     degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     if hot_degree is None:
         hot_degree = max(1, int(0.5 * links.count() / n))
-    hot = (
-        degrees.where(F.col("out_degree") > hot_degree)
-        .orderBy(F.desc("out_degree"), F.asc("src"))
-        .limit(max_hot_sources)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    hot = degrees.where(F.col("out_degree") > hot_degree).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [hot]
-    # The hot set is broadcast each round: beyond the byte bound (very long urls)
-    # every source takes the ordinary, source-partitioned path instead.
-    if hot.count() == 0 or not fits_broadcast(hot, max_hot_sources, DEFAULT_BROADCAST_BYTES):
+    # The hot set is broadcast each round; it has fewer than links / hot_degree rows.
+    if hot.count() == 0:
         light_edges = links.repartition(n, "src")
         hot_edges = hot_degrees = None
     else:

@@ -6,12 +6,11 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import strip_ascii, triple_tokens
 from linkrank.operators import graph
-from linkrank.operators.ranking import pagerank
 from linkrank.operators.triples import (
     dump_edges,
     edges_of_tokens,
@@ -281,44 +280,28 @@ FROM d ORDER BY deg DESC, src LIMIT 10"""
 def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: lines, triples, links, sources, unreferenced, dangling, self-loops, ranked.
 
-    Line counts are observed while the link table is written; link counts
-    take one aggregate; source and target roles take one grouping by page.
+    Line counts are plain counts over the dump; the rest reads the written link
+    table: one aggregate over links, one over pages, and the pages still ranked.
     """
     tokenized = tokenized_lines(dump_lines(spark, data_dir))
-    seen = Observation("lines")
-    observed = tokenized.observe(
-        seen,
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.size("_t") >= 3, 1)).alias("n_triples"),
-    )
-    links = materialize(graph.distinct_edges(edges_of_tokens(observed)), "links")
-    line_stats = seen.get
-    link_stats = links.agg(
-        F.count(F.lit(1)).alias("n_edges"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("n_self_loops"),
-    ).first()
-    roles = (
-        links.select(F.col("src").alias("url"), F.lit(True).alias("out"), F.lit(False).alias("in"))
-        .unionByName(links.select(F.col("dst").alias("url"), F.lit(False).alias("out"), F.lit(True).alias("in")))
-        .groupBy("url")
-        .agg(F.max("out").alias("out"), F.max("in").alias("in"))
-        .agg(
-            F.count(F.when(F.col("out"), 1)).alias("n_sources"),
-            F.count(F.when(F.col("out") & ~F.col("in"), 1)).alias("n_unreferenced"),
-            F.count(F.when(F.col("in") & ~F.col("out"), 1)).alias("n_dangling"),
-        )
-        .first()
-    )
-    n_ranked = pagerank(links, 3, stored=True).count()
-    row = (
-        line_stats["n_lines"], line_stats["n_triples"], link_stats["n_edges"], roles["n_sources"],
-        roles["n_unreferenced"], roles["n_dangling"], link_stats["n_self_loops"], n_ranked,
-    )
+    links = materialize(graph.distinct_edges(edges_of_tokens(tokenized)), "links")
+    n = F.count(F.lit(1))
+    parts = [
+        tokenized.agg(n.alias("n_lines"), F.count_if(F.size("_t") >= 3).alias("n_triples")),
+        links.agg(n.alias("n_edges"), F.count_if(F.col("src") == F.col("dst")).alias("n_self_loops")),
+        graph.page_degrees(links).agg(
+            F.count_if(F.col("out_degree") > 0).alias("n_sources"),
+            F.count_if(F.col("in_degree") == 0).alias("n_unreferenced"),
+            F.count_if(F.col("out_degree") == 0).alias("n_dangling"),
+        ),
+        graph.pages_ranked_after(links, 3).agg(n.alias("n_ranked")),
+    ]
+    counts = {name: value for part in parts for name, value in part.first().asDict().items()}
     schema = (
         "n_lines bigint, n_triples bigint, n_edges bigint, n_sources bigint, "
         "n_unreferenced bigint, n_dangling bigint, n_self_loops bigint, n_ranked bigint"
     )
-    return spark.createDataFrame([row], schema)
+    return spark.createDataFrame([counts], schema)
 
 
 GRAPH_SUMMARY_SQL = f"""WITH {TRIPLES_CTE},

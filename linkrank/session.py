@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts.
+"""Session-level helpers: the shared work folder and tables written to it.
 
 Jobs that must write intermediate tables (checkpoints, quarantine tables,
 stream checkpoints, output folders) put them under the folder the cluster names
@@ -13,11 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows and bytes a derived side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,9 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def work_folder_name(name: str) -> str:
+    """``name`` with a suffix that no other folder has."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/{work_folder_name(name)}"
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -74,38 +74,3 @@ def materialize_observed(
         observed = observed.select(*columns)
     observed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path), seen.get
-
-
-def fits_broadcast(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> bool:
-    """Whether ``df`` is proven to hold at most ``max_rows`` rows and about ``max_bytes`` bytes.
-
-    Strings count their length, other columns 8 bytes; the scan stops after
-    ``max_rows + 1`` rows, so measuring a large frame stays cheap.
-    """
-    sizes = [
-        F.coalesce(F.length(F.col(f.name)), F.lit(0)) if f.dataType.simpleString() == "string" else F.lit(8)
-        for f in df.schema.fields
-    ]
-    row_bytes = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
-    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
-    return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
-
-
-def join_maybe_broadcast(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
-
-    The rows and bytes of ``small`` are measured first; beyond the bounds the
-    join is left to Spark's shuffle join (with adaptive skew handling).
-    """
-    if fits_broadcast(small, max_rows, max_bytes):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import changes as ch
 from linkrank.operators.topk import top_k_per_group
+from linkrank.sources.versions import add_version, newest_version
 from linkrank.streaming.common import read_batches, run_available, utc_day, write_batch
 
 HOUR_MICROS = 3_600_000_000
@@ -117,16 +118,16 @@ def run_out_degree_live(
 ) -> StreamingQuery | None:
     """Keep the dump's link table under ``root/base`` and stream changes into ``root/links``.
 
-    The base table is written on the first run only; a restart keeps it and
-    resumes the change stream from its checkpoint.
+    The base table is written on the first run only; a restart keeps it if it is
+    complete and resumes the change stream from its checkpoint.
     """
-    # Save mode "ignore" writes the base only when the folder does not exist yet.
-    ch.base_link_table(base_links).write.mode("ignore").parquet(f"{root}/base")
+    if newest_version(changes.sparkSession, root, "base") is None:
+        add_version(ch.base_link_table(base_links), root, "base")
     return run_link_state(changes, root, processing_time=processing_time)
 
 
 def out_degree_view(spark: SparkSession, root: str) -> DataFrame:
-    base = spark.read.parquet(f"{root}/base")
+    _, base = newest_version(spark, root, "base")
     present = ch.present_links(link_state_view(spark, root, base))
     return present.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
 

@@ -7,6 +7,8 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from linkrank.sources import versions
+from linkrank.sources.versions import finished_versions
 from linkrank.operators import algorithms as alg
 from linkrank.plans import algorithms as plans
 from linkrank.plans.dump import links_of
@@ -167,11 +169,29 @@ def test_resume_does_not_recompute_saved_rounds(spark, small_dir, scratch_dir):
     state = scratch_dir + "/state"
     links = links_of(spark, small_dir)
     alg.resumable_ranks(spark, links, 3, state, stop_after=2)
-    rounds_before = sorted(r["round"] for r in spark.read.parquet(state + "/_rounds").collect())
-    assert rounds_before == [0, 1, 2]
+    rounds = lambda: sorted(r.version for r in finished_versions(spark, state).where("name = 'ranks'").collect())
+    assert rounds() == [0, 1, 2]
     alg.resumable_ranks(spark, None, 3, state)
-    rounds_after = sorted(r["round"] for r in spark.read.parquet(state + "/_rounds").collect())
-    assert rounds_after == [0, 1, 2, 3]
+    assert rounds() == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("stopped_at", ["links-0", "ranks-0"])
+def test_resume_after_a_stop_while_a_table_was_written(spark, small_dir, scratch_dir, monkeypatch, stopped_at):
+    state = scratch_dir + "/stopped"
+    links = links_of(spark, small_dir)
+    plain_folder = versions.work_folder_name
+
+    def stop(name):
+        if name == stopped_at:  # leave some rows behind, as a stopped write does
+            spark.createDataFrame([("<half>", "<written>")], "src string, dst string").write.parquet(f"{state}/{name}-left")
+            raise KeyboardInterrupt
+        return plain_folder(name)
+
+    monkeypatch.setattr(versions, "work_folder_name", stop)
+    with pytest.raises(KeyboardInterrupt):
+        alg.resumable_ranks(spark, links, 3, state)
+    monkeypatch.undo()
+    assert_same(alg.resumable_ranks(spark, links, 3, state), small_dir, RANK_LINKS_SQL, ["url"])
 
 
 def test_rank_degree_fit_matches_numpy(spark, medium_dir):
@@ -223,17 +243,12 @@ def test_walk_estimates_track_exact_ranks(spark, medium_dir):
     assert len(est) >= 0.8 * len(exact)
 
 
-def test_broadcast_check_counts_rows_and_bytes(spark):
-    from linkrank.session import fits_broadcast
-
-    df = spark.createDataFrame([("x" * 100, 1), ("y" * 50, 2)], "url string, n bigint")
-    assert fits_broadcast(df, max_rows=2, max_bytes=200)
-    assert not fits_broadcast(df, max_rows=1, max_bytes=10_000)
-    assert not fits_broadcast(df, max_rows=10, max_bytes=100)
-
-
-def test_hops_take_the_shuffle_path_beyond_the_bound(spark, small_dir):
+def test_hops_are_the_same_without_broadcasts(spark, small_dir):
     links = links_of(spark, small_dir)
     wide = {r.url: r.hops for r in alg.hops_to(links, plans.HUB).collect()}
-    narrow = {r.url: r.hops for r in alg.hops_to(links, plans.HUB, max_broadcast_rows=0).collect()}
-    assert wide == narrow
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {r.url: r.hops for r in alg.hops_to(links, plans.HUB).collect()} == wide
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

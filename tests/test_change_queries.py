@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -90,7 +91,7 @@ def test_link_state_resumes_after_stop(spark, medium_dir, scratch_dir):
     assert_same(sc.dedup_view(spark, dedup_root), medium_dir, changes.STREAM_DEDUP_CHANGES_SQL, ["change_id"])
 
 
-def test_streamed_dump_over_several_batches(spark, small_dir, scratch_dir):
+def test_streamed_dump_over_several_batches(spark, small_dir, scratch_dir, monkeypatch):
     _, parts = _split_table(small_dir, "triple_lines", scratch_dir)
     folder = os.path.join(scratch_dir, "triple_lines.parquet")
     for p in parts:
@@ -98,6 +99,11 @@ def test_streamed_dump_over_several_batches(spark, small_dir, scratch_dir):
     root = os.path.join(scratch_dir, "ranks")
     sd.run_streamed_ranking(stream_table(spark, scratch_dir, "triple_lines", max_files_per_trigger=1), root)
     assert_same(sd.ranks_view(spark, root), small_dir, RANK_LINKS_SQL, ["url"])
+    # A run that stops while it ranks leaves the last complete table in use.
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(sd, "pagerank", Mock(side_effect=KeyboardInterrupt))
+        sd.run_streamed_ranking(stream_table(spark, scratch_dir, "triple_lines", max_files_per_trigger=1), root)
+    assert_same(sd.ranks_view(spark, root), small_dir, RANK_LINKS_SQL, ["url"])
 
 
 def test_merging_the_same_changes_twice_changes_nothing(spark, small_dir, scratch_dir):
