@@ -30,7 +30,9 @@ WINDOW, ANCHOR = 20, 5
 # Words in one shard's index.
 SHARD_WORDS = 100_000
 
-SPAN = "anchor long, content long, doc_id long, start int, size int"
+# A row's place in the corpus: no two rows share one. ``nth`` is 0 where no other row has the doc_id.
+PLACE = ["doc_id", "nth"]
+SPAN = "anchor long, content long, doc_id long, nth long, start int, size int"
 
 
 def find_spans(words: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -65,17 +67,17 @@ def find_spans(words: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.n
 
 
 def list_spans(docs: DataFrame, window: int) -> DataFrame:
-    """SPAN rows of ``docs`` (doc_id, text)."""
+    """SPAN rows of ``docs`` (PLACE, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch.column(1)):
-                anchor, content, text, start, size = find_spans(*hash_words(batch.column(1).slice(a, b - a)), window)
-                ids = batch.column(0).slice(a, b - a).take(pa.array(text))
-                columns = [pa.array(anchor), pa.array(content), ids, pa.array(start, pa.int32()), pa.array(size, pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "doc_id", "start", "size"])
+            for a, b in blocks(batch.column(2)):
+                anchor, content, text, start, size = find_spans(*hash_words(batch.column(2).slice(a, b - a)), window)
+                place = [batch.column(i).slice(a, b - a).take(pa.array(text)) for i in range(2)]
+                columns = [pa.array(anchor), pa.array(content), *place, pa.array(start, pa.int32()), pa.array(size, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", *PLACE, "start", "size"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, SPAN)
+    return docs.select(*PLACE, "text").mapInArrow(run, SPAN)
 
 
 class WaveletMatrix:
@@ -132,8 +134,8 @@ class FmIndex:
 
 
 def repeated_windows(spans: pd.DataFrame, window: int) -> pd.DataFrame:
-    """The windows of ``spans`` (doc_id, start, words) that also stand earlier in one of them."""
-    spans = spans.sort_values(["doc_id", "start"])
+    """The windows of ``spans`` (PLACE, start, words) that also stand earlier in one of them."""
+    spans = spans.sort_values([*PLACE, "start"])
     words = [np.frombuffer(w, np.uint64) for w in spans["words"]]
     sizes = np.array([len(w) for w in words])
     _, numbers = np.unique(np.concatenate(words), return_inverse=True)
@@ -147,25 +149,25 @@ def repeated_windows(spans: pd.DataFrame, window: int) -> pd.DataFrame:
     again = FmIndex(text, window).first_match(at) < at
     span, offset = span[again], offset[again]
     return pd.DataFrame({
-        "doc_id": spans["doc_id"].to_numpy()[span],
+        "doc_id": spans["doc_id"].to_numpy()[span], "nth": spans["nth"].to_numpy()[span],
         "start": (spans["start"].to_numpy()[span] + offset).astype(np.int32), "size": np.ones(len(span), np.int32),
     })
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, start, size): runs of ``size`` windows of ``docs`` that also start earlier in the corpus."""
+    """(PLACE, start, size): runs of ``size`` windows of ``docs`` (PLACE, text) that also start earlier in the corpus."""
     spans = list_spans(docs, window)
     shared = materialize(spans.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     spans = materialize(spans.join(shared, "anchor", "left_semi"), "shared-spans")
-    place = F.struct("doc_id", "start")
+    place = F.struct(*PLACE, "start")
     kinds = spans.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     kinds = materialize(kinds, "span-kinds")
     copied = kinds.where("n > 1").select("anchor", "content", "first")
-    copies = spans.join(copied, ["anchor", "content"]).where(place > F.col("first")).select("doc_id", "start", "size")
+    copies = spans.join(copied, ["anchor", "content"]).where(place > F.col("first")).select(*PLACE, "start", "size")
 
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     firsts = kinds.join(mixed, "anchor").select("anchor", "content", "first.*")
-    firsts = firsts.join(spans, ["anchor", "content", "doc_id", "start"]).groupBy("doc_id").agg(
+    firsts = firsts.join(spans, ["anchor", "content", *PLACE, "start"]).groupBy(*PLACE).agg(
         F.collect_set(F.struct("anchor", "start", "size")).alias("spans")
     )
     firsts = materialize(firsts, "differing-spans")
@@ -175,39 +177,48 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for i, (doc_id, wanted) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True)):
-                words, _ = hash_words(batch.column(1).slice(i, 1))
+            for i, (*place, wanted) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 3)), strict=True)):
+                words, _ = hash_words(batch.column(2).slice(i, 1))
                 for s in wanted:
                     own = words[s["start"] : s["start"] + s["size"] + window - 1]
-                    found.append((s["anchor"] % shards, doc_id, s["start"], own.tobytes()))
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            columns = [pa.array(c, t) for c, t in zip(list(zip(*found, strict=True)) or [[]] * 4, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "start", "words"])
+                    found.append((s["anchor"] % shards, *place, s["start"], own.tobytes()))
+            kinds = [*[pa.int64()] * 3, pa.int32(), pa.binary()]
+            columns = [pa.array(c, t) for c, t in zip(list(zip(*found, strict=True)) or [[]] * 5, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", *PLACE, "start", "words"])
 
-    texts = docs.select("doc_id", "text").join(firsts, "doc_id").select("doc_id", "text", "spans")
-    sharded = texts.mapInArrow(cut, "shard long, doc_id long, start int, words binary")
+    texts = docs.join(firsts, PLACE).select(*PLACE, "text", "spans")
+    sharded = texts.mapInArrow(cut, "shard long, doc_id long, nth long, start int, words binary")
     search = lambda group: repeated_windows(group, window)
-    return copies.unionByName(sharded.groupBy("shard").applyInPandas(search, "doc_id long, start int, size int"))
+    return copies.unionByName(sharded.groupBy("shard").applyInPandas(search, "doc_id long, nth long, start int, size int"))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, ``n_words``, ``n_removed`` and ``kept`` (text) of each row of ``docs`` (doc_id, text).
+def place_rows(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as structs ``own``, each with its PLACE.
 
-    Words are cut at white space; ``kept`` joins those left by spaces. The first window
-    of a kind is the one in the document with the smallest doc_id, and there the one that
-    starts first. Null and empty texts have no words. doc_id must be unique: of rows that
-    repeat one, the first text in order stands for it. Rows without a doc_id are left out.
-    Other columns are ignored.
+    Only rows that share a doc_id are numbered, in order of a hash of their texts. They
+    are written, so that they keep their numbers whenever they are read.
     """
-    keyed = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    repeats = find_repeats(keyed, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("own"))
+    ids = rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    ids = materialize(ids, "repeated-ids")
+    # The last key deals equal rows to several tasks.
+    order = ["doc_id", F.xxhash64("own.text"), "nth"]
+    shared = rows.join(ids, "doc_id", "left_semi").withColumn("nth", F.monotonically_increasing_id()).orderBy(*order)
+    shared = materialize(shared.withColumn("nth", F.monotonically_increasing_id() + 1), "rows-of-repeated-ids")
+    return rows.join(ids, "doc_id", "left_anti").withColumn("nth", F.lit(0).cast("long")).unionByName(shared)
+
+
+def remove_from_rows(rows: DataFrame, window: int) -> DataFrame:
+    """PLACE, ``n_words``, ``n_removed`` and ``kept`` of each of the placed ``rows`` with a doc_id."""
+    keyed = rows.where("doc_id is not null").select(*PLACE, F.col("own.text").alias("text"))
+    repeats = find_repeats(keyed, window).groupBy(*PLACE).agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch.column(1)):
+            for a, b in blocks(batch.column(2)):
                 part = batch.slice(a, b - a)
                 found = []
-                for text, repeats in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
+                for text, repeats in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
                     words = (text or "").encode().split()  # bytes are split at ASCII white space only
                     n = len(words)
                     if repeats:
@@ -219,9 +230,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     found.append((n, n - len(words), b" ".join(words).decode()))
                 kinds = [pa.int64(), pa.int64(), pa.string()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "n_words", "n_removed", "kept"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], [*PLACE, "n_words", "n_removed", "kept"])
+
+    found = keyed.join(repeats, PLACE, "left").select(*PLACE, "text", "repeats")
+    return found.mapInArrow(remove, "doc_id long, nth long, n_words long, n_removed long, kept string")
 
-    return keyed.join(repeats, "doc_id", "left").mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """doc_id, ``n_words``, ``n_removed`` and ``kept`` (text) of each row of ``docs`` (doc_id, text).
+
+    Words are cut at white space; ``kept`` joins those left by spaces. The first window
+    of a kind is the one in the document with the smallest doc_id, and there the one that
+    starts first. Null and empty texts have no words. Rows that repeat a doc_id are
+    separate documents, in order of a hash of their texts; of equal rows, any one comes
+    first. Rows without a doc_id are left out. Other columns are ignored.
+    """
+    return remove_from_rows(place_rows(docs.select("doc_id", "text")), window).drop("nth")
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -230,11 +254,14 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Texts without repeats stay as they are, and so do all other columns but n_chars. Rows
     without a doc_id stay. Documents of which nothing is left are dropped.
     """
-    cut = remove_repeats(docs, window).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept")
-    columns = {"text": F.coalesce("kept", "text"), "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))}
-    joined = docs.join(materialize(cut, "cut-texts"), F.col("doc_id") == F.col("cut_id"), "left")
-    return joined.where("kept is null or kept <> ''").select(
-        *[columns.get(c, F.col(c)).cast(t).alias(c) for c, t in docs.dtypes]
+    rows = place_rows(docs)
+    cut = materialize(remove_from_rows(rows, window).where("n_removed > 0").select(*PLACE, "kept"), "cut-texts")
+    own = {c: F.col("own")[c] for c in docs.columns}
+    columns = own | {"text": F.coalesce("kept", own["text"])}
+    if "n_chars" in own:
+        columns["n_chars"] = F.when(F.col("kept").isNull(), own["n_chars"]).otherwise(F.length("kept"))
+    return rows.join(cut, PLACE, "left").where("kept is null or kept <> ''").select(
+        *[columns[c].cast(t).alias(c) for c, t in docs.dtypes]
     )
 
 

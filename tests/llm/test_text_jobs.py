@@ -114,6 +114,22 @@ def test_repeated_passages(docs, texts):
     assert {r.doc_id: tuple(r)[1:] for r in repeated_passages.remove_repeats(docs).collect()} == want
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short = text("a", 40), text("b", 22)
+    rows = [(7, long), (7, long), (9, f"{text('a', 25)} {text('c', 30)}"), (8, short), (8, f"{text('d', 60)} {short}")]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, n_chars int")
+    found = sorted((r.doc_id, r.n_removed) for r in repeated_passages.remove_repeats(docs).collect())
+    assert [f for f in found if f[0] != 8] == [(7, 0), (7, 40), (9, 25)]
+    assert [f for f in found if f[0] == 8] == [(8, 0), (8, 22)]
+    left = repeated_passages.cut_repeats(docs)
+    assert left.dtypes == docs.dtypes
+    kept = left.collect()
+    assert all(r.n_chars == len(r.text) for r in kept)
+    # Every word is left exactly once.
+    assert sorted(w for r in kept for w in words(r.text)) == sorted({w for _, t in rows for w in words(t)})
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
