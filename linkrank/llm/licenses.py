@@ -4,8 +4,8 @@ Every pair of neighbouring words in a document is joined to the places where the
 same pair stands in a licence template. A copy of the template puts all its pairs
 on one diagonal (document position minus template position); a copy with words
 added or left out puts them on diagonals next to each other. Votes are counted per
-diagonal, neighbouring diagonals are merged, and only spans with enough of the
-template's pairs stand.
+diagonal and neighbouring diagonals are merged into spans. A span stands only if enough
+different pairs of the template follow each other in it in the template's order.
 """
 
 from __future__ import annotations
@@ -55,6 +55,27 @@ def _labels(picked: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(picked)), ",")
 
 
+def _pairs_in_order(hits: Column, max_shift: int, longest: int) -> Column:
+    """The length of the longest chain of ``hits`` (pos, at), sorted by pos.
+
+    In a chain both places rise, and neighbours' diagonals are at most ``max_shift`` apart,
+    so neighbours of a template of up to ``longest`` words are never further apart than both.
+    """
+    def add(found: Column, hit: Column) -> Column:
+        shift = lambda h: h["pos"] - h["at"]
+        before = F.filter(
+            found["recent"],
+            lambda h: (h["pos"] < hit["pos"]) & (h["at"] < hit["at"]) & (F.abs(shift(hit) - shift(h)) <= max_shift),
+        )
+        n = F.coalesce(F.array_max(F.transform(before, lambda h: h["n"])), F.lit(0)) + 1
+        near = F.filter(found["recent"], lambda h: h["pos"] >= hit["pos"] - longest - max_shift)
+        recent = F.array_append(near, F.struct(hit["pos"].alias("pos"), hit["at"].alias("at"), n.alias("n")))
+        return F.struct(recent.alias("recent"), F.greatest(found["most"], n).alias("most"))
+
+    none = F.array().cast("array<struct<pos:int,at:int,n:int>>")
+    return F.aggregate(hits, F.struct(none.alias("recent"), F.lit(0).alias("most")), add, lambda found: found["most"])
+
+
 def scan_licenses(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
@@ -66,8 +87,9 @@ def scan_licenses(
 
     ``n_base``, ``first_word`` and ``last_word`` count the places of ``phrases`` and
     give their smallest and largest first word; ``labels`` also holds those of
-    ``notices`` of which ``min_share`` of the voting pairs stand on diagonals at most
-    ``max_shift`` apart. ``score`` is the largest such share, 1 for a phrase.
+    ``notices`` of which ``min_share`` of the voting pairs stand in order, with at most
+    ``max_shift`` words added or left out between two of them. ``score`` is the largest
+    such share, 1 for a phrase.
 
     Null and empty texts have no words and no labels. Rows that repeat a doc_id, or
     have none, are separate documents; other columns are ignored. The templates are a
@@ -94,10 +116,13 @@ def scan_licenses(
         voted.where(F.col("template").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
         .select(
             "row", "doc_id", F.size("words").cast("long").alias("n_words"),
-            "template", "label", "exact", "n_pairs", (F.col("pos") - F.col("at")).alias("diagonal"),
+            "template", "label", "exact", "n_pairs", "pos", "at", (F.col("pos") - F.col("at")).alias("diagonal"),
         )
         .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "n_pairs", "diagonal")
-        .agg(F.count(F.lit(1)).alias("votes"))
+        .agg(
+            F.count(F.lit(1)).alias("votes"),
+            F.collect_list(F.when(~F.col("exact"), F.struct("pos", "at"))).alias("hits"),
+        )
     )
     # A new span of a notice begins where the next diagonal is too far away.
     order = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -106,8 +131,17 @@ def scan_licenses(
         diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("new").over(order))
         .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "n_pairs", "span")
-        .agg(F.least(F.sum("votes") / F.col("n_pairs"), F.lit(1.0)).alias("share"), F.min("diagonal").alias("start"))
+        .agg(
+            F.sum("votes").alias("votes"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
+            F.min("diagonal").alias("start"),
+        )
     )
+    # Only spans with enough different pairs are worth a look at their order.
+    different = F.size(F.array_distinct(F.col("hits.at"))) / F.col("n_pairs")
+    longest = max((len(text.split()) for text in notices), default=0)
+    in_order = _pairs_in_order(F.col("hits"), max_shift, longest) / F.col("n_pairs")
+    share = F.when(F.col("exact"), F.col("votes") / F.col("n_pairs")).when(different >= min_share, in_order)
+    spans = spans.withColumn("share", F.coalesce(share, F.lit(0.0)))
     whole = F.col("exact") & (F.col("share") == 1)
     found = whole | (~F.col("exact") & (F.col("share") >= min_share))
     return (

@@ -68,6 +68,16 @@ def test_changed_notice_is_still_found(spark):
     assert {r.doc_id: r.labels for r in rows.collect()} == {1: "bsd", 2: ""}
 
 
+def test_repeated_or_scrambled_pairs_are_no_notice(spark):
+    # Made up: a table of numbers, and a notice's pairs of words in reverse order.
+    notice = "licensed under the apache license version 2 0".split()
+    scrambled = " ".join(f"{a} {b}" for a, b in reversed(list(zip(notice, notice[1:], strict=False))))
+    texts = ["2.0 " * 5, "4.0 " * 7, "2.0 " * 3000, scrambled, "2.0 2.0 " + " ".join(notice) + " 2.0"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: (r.labels, round(r.score, 2)) for r in rows}
+    assert found == {0: ("", 0), 1: ("", 0), 2: ("", 0), 3: ("", 0), 4: ("apache", 1)}
+
+
 def measures(text):
     text, words = text or "", spaced(text)
     triples = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
