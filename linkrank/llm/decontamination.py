@@ -102,12 +102,13 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark window, with their columns as they were.
 
-    A doc_id is dropped if any row with it is contaminated. Rows without a doc_id are
-    dropped together, too.
+    Each row is judged by its own text, whether or not others share its doc_id or have none.
     """
-    found = find_contamination(docs, benchmark, size).where("contaminated")
-    bad = materialize(found.select(F.col("doc_id").alias("bad_id")).distinct(), "contaminated")
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+    key = F.struct(F.col("doc_id"), F.sha2("text", 256).alias("text_sha256"))
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark, size).where("contaminated")
+    bad = materialize(found.select(F.col("doc_id").alias("bad_key")).distinct(), "contaminated")
+    same_id = F.col("doc_id").eqNullSafe(F.col("bad_key.doc_id"))
+    return docs.join(bad, same_id & (F.sha2("text", 256) == F.col("bad_key.text_sha256")), "left_anti")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,10 +137,19 @@ def test_contamination(spark, docs, odd_dir, per_pass):
     rows = decontamination.find_contamination(docs, benchmark, per_pass=per_pass).collect()
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in rows) == Counter((*w[:3], tuple(w[3])) for w in want)
     assert all(r.contaminated == (r.n_hit > 0) for r in rows)
-    bad = {w[0] for w in want if w[2]}
     left = decontamination.drop_contaminated(docs, benchmark)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == {w[0] for w in want} - bad
+    clean = Counter(tuple(r) for r in docs.collect() if not contamination(r.text, items)[1])
+    assert Counter(tuple(r) for r in left.collect()) == clean
+
+
+def test_clean_rows_stay_beside_contaminated_ones(spark):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, passage), (None, "clean"), (None, None), (1, f"so {passage}"), (1, "clean"), (2, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    left = decontamination.drop_contaminated(docs, benchmark)
+    assert Counter(tuple(r) for r in left.collect()) == Counter(r for r in rows if passage not in (r[1] or ""))
 
 
 def test_empty_benchmark(docs, spark):
