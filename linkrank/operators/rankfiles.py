@@ -204,3 +204,33 @@ def merge_versions(*versions: DataFrame) -> DataFrame:
     for other in versions[1:]:
         union = union.unionByName(other)
     return union.groupBy("run", "url").agg(F.max("v").alias("v"))
+
+
+def reread_versions(rereads: DataFrame) -> DataFrame:
+    """Version rows like those of ``latest_run_ranks`` from lines that know when their file was written."""
+    parsed = parsed_run_lines(rereads, keep=("path", "line_no", "written_at"))
+    known = parsed.where(~F.col("blank") & F.col("rank").isNotNull())
+    return known.select("run", "url", F.struct("written_at", "path", "line_no", "rank").alias("v"))
+
+
+def merge_reread(history: DataFrame, reread: DataFrame) -> DataFrame:
+    """``(run, url, v, before)``: the history after the ``reread`` versions are merged, beside the one before.
+
+    Per run and url the newest version read anew takes the stored one's place, unless the
+    stored one's file was written later. What was not read again stays.
+    """
+    nothing = F.lit(None).cast(history.schema["v"].dataType)
+    sides = history.select("run", "url", F.col("v").alias("old"), nothing.alias("new")).unionByName(
+        reread.select("run", "url", nothing.alias("old"), F.col("v").alias("new"))
+    )
+    merged = sides.groupBy("run", "url").agg(F.max("old").alias("before"), F.max("new").alias("new"))
+    later = F.coalesce(F.col("before.written_at") > F.col("new.written_at"), F.lit(False))
+    stays = F.col("new").isNull() | later
+    return merged.select("run", "url", F.when(stays, F.col("before")).otherwise(F.col("new")).alias("v"), "before")
+
+
+def changed_ranks(merged: DataFrame) -> DataFrame:
+    """``(run, url, rank_before, rank_after)`` of the rows that ``merge_reread`` inserted or gave another rank."""
+    before, after = F.col("before.rank"), F.col("v.rank")
+    changed = merged.where(F.col("before").isNull() | ~before.eqNullSafe(after))
+    return changed.select("run", "url", before.alias("rank_before"), after.alias("rank_after"))

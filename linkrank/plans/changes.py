@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import changes as ch
+from linkrank.operators.history import link_spans, read_history, write_history
 from linkrank.operators.ranking import pagerank
 from linkrank.plans.dump import links_of, stored_links
 from linkrank.plans.rankfiles import PARSED_LINES_CTE
@@ -64,6 +65,28 @@ def merged_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CHANGES_INTO_EDGES_SQL = f"WITH {MERGED_CTE}\nSELECT src, dst, origin FROM cur"
 
 
+def link_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every span of time in which a link was present, from the dump and the change feed.
+
+    The spans are written as a table first; ``linkrank.operators.history.links_as_of`` reads
+    the links of one moment from it.
+    """
+    out = path or work_dir(spark, "link-history")
+    write_history(link_spans(links_of(spark, data_dir), _changes(spark, data_dir)), out)
+    return read_history(spark, out)
+
+
+LINK_HISTORY_SQL = f"""WITH {TRIPLES_CTE},
+c AS (SELECT src, dst, event_ts::TIMESTAMP AS ts, arg_max(action, change_id) AS action
+      FROM link_changes WHERE action IN ('add', 'remove') GROUP BY 1, 2, 3
+      UNION ALL SELECT src, dst, NULL, 'add' FROM e),
+t AS (SELECT *, lag(action, 1, 'remove') OVER (PARTITION BY src, dst ORDER BY ts NULLS FIRST) AS before FROM c),
+s AS (SELECT src, dst, action, ts AS valid_from,
+             lead(ts) OVER (PARTITION BY src, dst ORDER BY ts NULLS FIRST) AS valid_to
+      FROM t WHERE action <> before)
+SELECT src, dst, valid_from, valid_to FROM s WHERE action = 'add'"""
+
+
 def ranks_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-round ranks over the dump's links with the change feed applied."""
     merged = ch.merge_link_rows(ch.base_link_table(links_of(spark, data_dir)), ch.change_rows(_changes(spark, data_dir)))

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph
 from linkrank.operators.ranking import build_rank_graph, initial_ranks, pagerank, rank_round, rank_rounds
+from linkrank.operators.redirects import links_between_final_pages
+from linkrank.operators.titles import title_words, write_index
 from linkrank.operators.topk import top_k
+from linkrank.operators.triples import triples
 from linkrank.plans.dump import dump_lines, links_of, stored_links
+from linkrank.plans.rankfiles import RESOURCE_PREFIX
 from linkrank.plans.jobs import rank_lines
 from linkrank.plans.sql import TRIPLES_CTE, rank_ctes, ranked_sql
 from linkrank.session import materialize, materialize_observed, work_dir
@@ -165,3 +169,25 @@ def compact_rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuple_rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-round ranks rendered and written as ``('<url>', rank)`` lines."""
     return _written_rank_lines(spark, data_dir, "tuple")
+
+
+REDIRECT = "<http://data.example.org/ontology/redirectsTo>"
+
+
+def ranks_with_redirects(spark: SparkSession, data_dir: str, redirect: str = REDIRECT) -> DataFrame:
+    """Three-round ranks in which links to a page's old or other names count for the page itself."""
+    read = triples(dump_lines(spark, data_dir), keep=())
+    return pagerank(links_between_final_pages(read, redirect), 3)
+
+
+def title_search_index(spark: SparkSession, data_dir: str, path: str | None = None, prefix: str = RESOURCE_PREFIX) -> DataFrame:
+    """Write the keyword index over all resource titles, and read it back: ``(word, url, rank)``.
+
+    ``linkrank.operators.titles.look_up`` finds the pages of one word in it.
+    """
+    links = stored_links(spark, data_dir)
+    ranks = pagerank(links, 3, stored=True)
+    pages = links.select(F.explode(F.array("src", "dst")).alias("url")).distinct()
+    out = path or work_dir(spark, "title-index")
+    write_index(title_words(pages.join(ranks, "url", "left"), prefix), out)
+    return spark.read.parquet(out).select("word", "url", "rank")
