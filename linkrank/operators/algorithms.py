@@ -131,7 +131,7 @@ def personalized_ranks(links: DataFrame, seed: str, rounds: int = 20, damping: f
         present = g.edges().where((F.col("src") == seed) | (F.col("dst") == seed)).limit(1).count()
         if not present:
             return spark.createDataFrame([], "url string, rank double")
-        has_out = g.degrees().select(F.col("src").alias("url"), F.lit(True).alias("has_out"))
+        has_out = g.degrees.select(F.col("src").alias("url"), F.lit(True).alias("has_out"))
         mass = _dangling_mass("has_out", present=False)
         start = spark.createDataFrame([(seed, 1.0)], "url string, rank double").join(has_out, "url", "left")
         ranks, seen = materialize_observed(start, f"{root}/round=0", mass, columns=["url", "rank"])

@@ -11,23 +11,22 @@ are not normalised.
 
 Physical design (see ``RankGraph``):
 
-* The link set is cached once, split by source into *ordinary* sources,
-  hash-partitioned by ``src``, and *hot* sources (those whose links alone
-  exceed half of a fair partition share), spread over all partitions by
-  ``(src, dst)``. The hot set is bounded by construction (fewer than
-  ``2 * partitions`` sources), so it is the only thing ever broadcast.
-* Each round shuffles only the rank vector (one row per ranked page) to the
-  cached link partitions, multiplies through a shuffled hash join (no sort of
-  the links), and sums contributions per target with map-side partial
-  aggregation, which also absorbs the in-degree skew of hub targets.
-* Every few rounds (five by default) and after the last, the ranks are written
-  as a Parquet table under the checkpoint folder: a lost executor never
-  replays more than those rounds, and the plan stays short.
+* The link set is turned into neighbour lists once. A source with very many links has
+  several lists, each a row of its own, so no row or task holds more than its share. The
+  lists are cached, dealt to partitions by source and list number, and sorted.
+* Each round sends only the ranks (one row per ranked page and list) to these partitions and
+  merges them with the sorted lists. The lists are neither moved nor sorted again, and a
+  merge needs no hash table in memory.
+* Contributions are summed per target with partial sums before the shuffle, which absorbs
+  hub targets that a large share of all links point to.
+* Every few rounds (five by default) and after the last, the ranks are written as a Parquet
+  table under the checkpoint folder: a lost executor never replays more than those rounds,
+  and the plan stays short.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from collections.abc import Iterator
 
 from pyspark import StorageLevel
@@ -40,108 +39,82 @@ DAMPING = 0.85
 BASE = 0.15
 
 
+# Links in one neighbour list at most (on average, as links are dealt by a hash).
+LIST_LINKS = 10_000
+
+
 @dataclass
 class RankGraph:
-    """The loop-invariant, cached layout of a distinct link set."""
-
-    light_edges: DataFrame
-    light_degrees: DataFrame
-    hot_edges: DataFrame | None
-    hot_degrees: DataFrame | None
-    num_partitions: int
-    hot_degree: int
-    _cached: list[DataFrame] = field(default_factory=list)
-
-    def degrees(self) -> DataFrame:
-        """``(src, out_degree)`` of every source."""
-        if self.hot_degrees is None:
-            return self.light_degrees
-        return self.light_degrees.unionByName(self.hot_degrees)
+    """The cached neighbour lists of a distinct link set.
+
+    ``adjacency`` has ``(src, part, out_degree, neighbors)``, ``degrees`` every source with its
+    out-degree, and ``split`` the number of parts of the sources with several lists. If there
+    are none, ``split`` is None and ``adjacency`` has no column ``part``.
+    """
+
+    adjacency: DataFrame
+    degrees: DataFrame
+    split: DataFrame | None
 
     def edges(self) -> DataFrame:
         """``(src, dst)`` of every link."""
-        if self.hot_edges is None:
-            return self.light_edges
-        return self.light_edges.unionByName(self.hot_edges)
+        return self.adjacency.select("src", F.explode("neighbors").alias("dst"))
 
     def unpersist(self) -> None:
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
+        self.adjacency.unpersist()
 
 
 def build_rank_graph(
     links: DataFrame,
     num_partitions: int | None = None,
-    hot_degree: int | None = None,
+    list_links: int = LIST_LINKS,
     stored: bool = False,
 ) -> RankGraph:
-    """Cache a distinct ``(src, dst)`` link set in the layout the rounds use.
-
-    ``num_partitions`` fixes how many parts the ordinary links are split into
-    by source (default: ``spark.sql.shuffle.partitions``). ``hot_degree`` is the
-    out-degree above which a source counts as hot; by default it is half of
-    the average links per partition. Unless ``stored`` says the links already
-    come from a written table, they are first written once as a Parquet table,
-    which the split reads (a lost executor then never recomputes the dedup).
+    """Cache a distinct ``(src, dst)`` link set as neighbour lists, in the layout the rounds use.
+
+    ``num_partitions`` fixes how many parts the lists are dealt to (default:
+    ``spark.sql.shuffle.partitions``), ``list_links`` how many links a list holds. Unless
+    ``stored`` says the links already come from a written table, they are first written
+    once as a Parquet table (a lost executor then never recomputes the dedup).
     """
     spark = links.sparkSession
     n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     links = links.select("src", "dst")
     if not stored:
         links = materialize(links, "links")
-    degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    if hot_degree is None:
-        hot_degree = max(1, int(0.5 * links.count() / n))
-    hot = degrees.where(F.col("out_degree") > hot_degree).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [hot]
-    # The hot set is broadcast each round; it has fewer than links / hot_degree rows.
-    if hot.count() == 0:
-        light_edges = links.repartition(n, "src")
-        hot_edges = hot_degrees = None
+    degrees = materialize(links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), "out-degrees")
+    parts = F.ceil(F.col("out_degree") / list_links).cast("int")
+    split = degrees.where(F.col("out_degree") > list_links).select("src", "out_degree", parts.alias("parts"))
+    keys, degree = ["src"], F.count(F.lit(1))
+    if split.isEmpty():
+        split = None
     else:
-        hot_keys = F.broadcast(hot.select("src"))
-        light_edges = links.join(hot_keys, "src", "left_anti").repartition(n, "src")
-        hot_edges = links.join(hot_keys, "src", "left_semi").repartition(n, "src", "dst")
-        hot_edges = hot_edges.persist(StorageLevel.MEMORY_AND_DISK)
-        hot_degrees = hot
-        cached.append(hot_edges)
-    light_edges = light_edges.persist(StorageLevel.MEMORY_AND_DISK)
-    # Grouping the source-partitioned links needs no further shuffle.
-    light_degrees = (
-        light_edges.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("out_degree"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    cached += [light_edges, light_degrees]
-    return RankGraph(light_edges, light_degrees, hot_edges, hot_degrees, n, hot_degree, cached)
+        keys, degree = ["src", "part"], F.coalesce(F.max("out_degree"), degree)
+        dealt = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int"), F.lit(0))
+        links = links.join(split, "src", "left").withColumn("part", dealt)
+    # Grouping, sorting and joining by the keys need no further shuffle.
+    lists = links.repartition(n, *keys).groupBy(*keys).agg(degree.alias("out_degree"), F.collect_list("dst").alias("neighbors"))
+    adjacency = lists.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    adjacency.count()  # only of a filled cache does Spark know how it is dealt and sorted
+    return RankGraph(adjacency, degrees, split)
 
 
 def initial_ranks(graph: RankGraph) -> DataFrame:
     """r0: rank 1.0 for every source."""
-    return graph.degrees().select(F.col("src").alias("url"), F.lit(1.0).alias("rank"))
-
-
-def source_shares(graph: RankGraph, ranks: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Per ranked source, ``rank / out_degree``; ordinary and hot sources apart."""
-    r = ranks.select(F.col("url").alias("src"), "rank")
-    share = (F.col("rank") / F.col("out_degree")).alias("share")
-    light = graph.light_degrees.join(r, "src").select("src", share)
-    hot = None
-    if graph.hot_degrees is not None:
-        hot = r.join(F.broadcast(graph.hot_degrees), "src").select("src", share)
-    return light, hot
+    return graph.degrees.select(F.col("src").alias("url"), F.lit(1.0).alias("rank"))
 
 
 def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``(dst, share)``: one row per link whose source holds a rank."""
-    light_share, hot_share = source_shares(graph, ranks)
-    out = graph.light_edges.join(light_share.hint("shuffle_hash"), "src").select("dst", "share")
-    if hot_share is not None:
-        # hot_share has at most one row per hot source: a bounded broadcast.
-        hot = graph.hot_edges.join(F.broadcast(hot_share), "src").select("dst", "share")
-        out = out.unionByName(hot)
-    return out
+    held, keys = ranks.select(F.col("url").alias("src"), "rank"), ["src"]
+    if graph.split is not None:
+        keys = ["src", "part"]
+        last = F.coalesce(F.col("parts"), F.lit(1)) - 1
+        held = held.join(graph.split.select("src", "parts"), "src", "left").select(
+            "src", "rank", F.explode(F.sequence(F.lit(0), last)).alias("part")
+        )
+    fed = graph.adjacency.hint("merge").join(held, keys)
+    return fed.select(F.explode("neighbors").alias("dst"), (F.col("rank") / F.col("out_degree")).alias("share"))
 
 
 def damped_ranks(totals: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
@@ -170,19 +143,15 @@ def rank_rounds(
     """Yield ``(k, r_k)`` for k = start_round+1 .. rounds, each written to storage.
 
     ``ranks`` is r at ``start_round`` (r0 by default). Every ``checkpoint_every``
-    rounds (every round when the graph has hot sources), and always at the
-    last, the ranks are written as a Parquet table (under ``state_dir/round=k``
-    when given), which bounds the plan and makes the round restartable.
+    rounds, and always at the last, the ranks are written as a Parquet table (under
+    ``state_dir/round=k`` when given), which bounds the plan and makes the round restartable.
     """
-    spark = graph.light_edges.sparkSession
+    spark = graph.adjacency.sparkSession
     current = initial_ranks(graph) if ranks is None else ranks
     root = state_dir or work_dir(spark, "ranks")
-    # With hot sources a round reads the ranks twice (ordinary and hot branch);
-    # chaining such rounds would double the plan each time, so each is written.
-    every = 1 if graph.hot_edges is not None else max(1, checkpoint_every)
     for k in range(start_round + 1, rounds + 1):
         current = rank_round(graph, current)
-        if k == rounds or (k - start_round) % every == 0:
+        if k == rounds or (k - start_round) % max(1, checkpoint_every) == 0:
             current = materialize(current, "ranks", f"{root}/round={k}")
         yield k, current
 
@@ -195,8 +164,7 @@ def pagerank_partitioned(links: DataFrame, iterations: int = 3, num_partitions:
 def attach_ranks(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(src, neighbors, out_degree, rank)``: neighbour lists of ranked sources.
 
-    For callers holding the adjacency-list form; the ranking rounds themselves
-    work on link rows so that no source's links need to fit in one row.
+    For callers holding whole neighbour lists; the ranking rounds split long ones.
     """
     return adjacency.join(ranks.withColumnRenamed("url", "src"), "src").select(
         "src", "neighbors", F.size("neighbors").alias("out_degree"), "rank"
@@ -219,7 +187,7 @@ def pagerank(
     links: DataFrame,
     iterations: int = 3,
     num_partitions: int | None = None,
-    hot_degree: int | None = None,
+    list_links: int = LIST_LINKS,
     checkpoint_every: int = 5,
     stored: bool = False,
 ) -> DataFrame:
@@ -229,7 +197,7 @@ def pagerank(
     cached link layout is released before returning. ``stored`` tells that
     ``links`` already reads a written table (it is then not written again).
     """
-    graph = build_rank_graph(links, num_partitions, hot_degree, stored=stored)
+    graph = build_rank_graph(links, num_partitions, list_links, stored=stored)
     try:
         if iterations <= 0:
             return materialize(initial_ranks(graph), "ranks")

@@ -337,6 +337,6 @@ def in_degree_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_0
 
 
 def top_targets_estimate(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most-linked pages with their in-degree (counted exactly here)."""
-    ranked = graph.top_in_degree(links_of(spark, data_dir), k)
-    return ranked.select("position", "url", F.col("in_degree").alias("in_degree_estimate"))
+    """About the ``k`` most-linked pages, from a sample of the distinct links."""
+    lines = dump_lines(spark, data_dir)  # counted from the file footers
+    return graph.sampled_top_targets(dump_edges(lines), lines.count(), k)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators.graph import distinct_edges
 from linkrank.operators.ranking import pagerank
 from linkrank.operators.triples import dump_edges
-from linkrank.sources.sinks import write_ranks
+from linkrank.sources.sinks import refuse_existing, write_ranks
 from linkrank.sources.tables import read_text_dump
 
 
@@ -37,6 +37,8 @@ def rank_lines(
 
     Returns the ``(url, rank)`` table of the last round.
     """
+    if output_path is not None:
+        refuse_existing(lines.sparkSession, output_path)
     links = distinct_edges(dump_edges(lines, value_col))
     ranks = pagerank(links, iterations, num_partitions=num_partitions)
     if output_path is not None:

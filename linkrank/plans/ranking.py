@@ -142,7 +142,7 @@ def second_round_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     g = build_rank_graph(links_of(spark, data_dir))
     try:
         _, r1 = next(rank_rounds(g, rounds=1))
-        active = r1.withColumnRenamed("url", "src").join(g.degrees(), "src")
+        active = r1.withColumnRenamed("url", "src").join(g.degrees, "src")
         return materialize(active.select("src", "rank", "out_degree"), "active-sources")
     finally:
         g.unpersist()
@@ -153,22 +153,22 @@ ACTIVE_SOURCES_SQL = f"""WITH {TRIPLES_CTE},
 SELECT r1.url AS src, r1.rank, d.deg AS out_degree FROM r1 JOIN d ON d.src = r1.url"""
 
 
-def _written_rank_lines(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
+def _written_rank_lines(spark: SparkSession, data_dir: str, fmt: str, output_path: str | None) -> DataFrame:
     r3 = pagerank(links_of(spark, data_dir), 3)
     rendered = with_rank_lines(r3, fmt)
-    out = work_dir(spark, f"rank-lines-{fmt}")
+    out = output_path or work_dir(spark, f"rank-lines-{fmt}")
     write_lines(rendered, out)
     return rendered.select("url", "rank", "line")
 
 
-def compact_rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_rank_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Three-round ranks rendered and written as ``(url,rank)`` lines."""
-    return _written_rank_lines(spark, data_dir, "compact")
+    return _written_rank_lines(spark, data_dir, "compact", output_path)
 
 
-def tuple_rank_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuple_rank_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Three-round ranks rendered and written as ``('<url>', rank)`` lines."""
-    return _written_rank_lines(spark, data_dir, "tuple")
+    return _written_rank_lines(spark, data_dir, "tuple", output_path)
 
 
 REDIRECT = "<http://data.example.org/ontology/redirectsTo>"

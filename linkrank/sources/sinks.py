@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.quoting import compact_line, tuple_line
@@ -24,3 +24,10 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 def write_ranks(ranks: DataFrame, path: str, fmt: str = "compact") -> None:
     """Write ``(url, rank)`` rows as text lines in ``fmt``; fail if ``path`` exists."""
     write_lines(with_rank_lines(ranks, fmt), path)
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise an error if ``path`` exists, so that a long job doesn't fail only when it writes."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(f"{path} exists already")

@@ -205,15 +205,15 @@ def test_rank_degree_fit_matches_numpy(spark, medium_dir):
         assert got[name] == pytest.approx(b, rel=1e-6, abs=1e-9)
 
 
-@pytest.mark.parametrize("hot_degree", [None, 2])
-def test_link_index_numbers_each_source(spark, graph_case, hot_degree):
+@pytest.mark.parametrize("list_links", [10_000, 2])
+def test_link_index_numbers_each_source(spark, graph_case, list_links):
     small_dir, small_links = graph_case
     from linkrank.operators.ranking import build_rank_graph
     from linkrank.operators.walks import link_index
 
-    g = build_rank_graph(links_of(spark, small_dir), hot_degree=hot_degree)
+    g = build_rank_graph(links_of(spark, small_dir), list_links=list_links)
     try:
-        rows = link_index(g, chunk=3).collect()
+        rows = link_index(g).collect()
     finally:
         g.unpersist()
     by_src = defaultdict(list)

@@ -50,3 +50,18 @@ def test_top_targets_estimates(spark, request, folder):
     t = sorted(in_deg.values(), reverse=True)[min(20, len(in_deg)) - 1]
     must = {u for u, d in in_deg.items() if d > t + 0.002 * n_edges}
     assert must <= {r.url for r in rows}
+
+
+def test_sampled_top_targets(spark):
+    """Repeated links don't count twice, and a tenth of the links is enough to find the hubs."""
+    from linkrank.operators.graph import sampled_top_targets
+
+    sizes = {f"h{i}": 20_000 - 4_000 * i for i in range(5)}
+    rows = spark.range(20_000)
+    hubs = rows.selectExpr("concat('s', id) AS src", "explode(array(0, 1, 2, 3, 4)) AS i", "id").where("id < 20000 - 4000 * i")
+    edges = hubs.selectExpr("src", "concat('h', i) AS dst").union(rows.selectExpr("concat('s', id)", "concat('p', id)"))
+    edges = edges.union(edges.where("dst = 'h4'")).union(edges.where("dst = 'h4'"))
+    found = sampled_top_targets(edges, edges.count(), 5, sample=edges.count() // 10).orderBy("position").collect()
+    assert [r.url for r in found] == list(sizes)
+    for r in found:
+        assert r.in_degree_estimate == pytest.approx(sizes[r.url], abs=1_500)

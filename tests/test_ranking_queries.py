@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bz2
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from linkrank.operators.ranking import pagerank
 from linkrank.plans import ranking
 from linkrank.plans.jobs import rank_file
 from linkrank.plans.sql import ranked_sql
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_result
 
 CASES = [
     (ranking.three_round_ranks, ranking.RANK_LINKS_SQL, ["url"]),
@@ -55,9 +56,9 @@ def _links(spark, pairs):
 
 
 @pytest.mark.parametrize("rounds", [0, 1, 2, 3])
-@pytest.mark.parametrize("hot_degree", [None, 1])
-def test_hand_graph(spark, rounds, hot_degree):
-    got = {r.url: r.rank for r in pagerank(_links(spark, HAND_GRAPH), rounds, hot_degree=hot_degree).collect()}
+@pytest.mark.parametrize("list_links", [10_000, 1])
+def test_hand_graph(spark, rounds, list_links):
+    got = {r.url: r.rank for r in pagerank(_links(spark, HAND_GRAPH), rounds, list_links=list_links).collect()}
     assert got.keys() == HAND_RANKS[rounds].keys()
     for url, rank in HAND_RANKS[rounds].items():
         assert got[url] == pytest.approx(rank, rel=1e-12)
@@ -81,11 +82,11 @@ def test_empty_input(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_partition_count_and_hot_split_never_change_rows(spark, medium_dir, partitions):
+def test_partition_count_and_list_length_never_change_rows(spark, medium_dir, partitions):
     links = ranking.links_of(spark, medium_dir)
     base = {r.url: r.rank for r in pagerank(links, 3).collect()}
-    for hot in (None, 3):
-        got = {r.url: r.rank for r in pagerank(links, 3, num_partitions=partitions, hot_degree=hot).collect()}
+    for most in (10_000, 3):
+        got = {r.url: r.rank for r in pagerank(links, 3, num_partitions=partitions, list_links=most).collect()}
         assert got.keys() == base.keys()
         for url in base:
             assert got[url] == pytest.approx(base[url], rel=1e-12)
@@ -204,13 +205,13 @@ def test_command_line_job(spark, scratch_dir):
     assert got == pytest.approx(HAND_RANKS[3])
 
 
-@pytest.mark.parametrize("hot_degree", [None, 1])
-def test_thirty_rounds_end_in_a_plain_table(spark, hot_degree):
+@pytest.mark.parametrize("list_links", [10_000, 1])
+def test_thirty_rounds_end_in_a_plain_table(spark, list_links):
     import contextlib
     import io
 
     cycle = _links(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("c", "b")])
-    ranks = pagerank(cycle, 30, hot_degree=hot_degree)
+    ranks = pagerank(cycle, 30, list_links=list_links)
     printed = io.StringIO()
     with contextlib.redirect_stdout(printed):
         ranks.explain()
@@ -225,7 +226,7 @@ def test_rank_mass_moves_as_the_rule_says(spark, medium_dir):
 
     g = build_rank_graph(ranking.links_of(spark, medium_dir))
     try:
-        sources = g.degrees().select(F.col("src").alias("url"))
+        sources = g.degrees.select(F.col("src").alias("url"))
         prev = initial_ranks(g)
         for _, cur in rank_rounds(g, rounds=4, checkpoint_every=1):
             held = prev.join(sources, "url").agg(F.sum("rank")).first()[0] or 0.0
@@ -237,13 +238,14 @@ def test_rank_mass_moves_as_the_rule_says(spark, medium_dir):
         g.unpersist()
 
 
-def test_round_plan_stays_in_the_jvm(spark, small_dir):
+@pytest.mark.parametrize("list_links", [10_000, 3])
+def test_round_plan_merges_the_cached_lists_as_they_are(spark, small_dir, list_links):
     import contextlib
     import io
 
     from linkrank.operators.ranking import build_rank_graph, initial_ranks, rank_round
 
-    g = build_rank_graph(ranking.links_of(spark, small_dir))
+    g = build_rank_graph(ranking.links_of(spark, small_dir), list_links=list_links)
     try:
         printed = io.StringIO()
         with contextlib.redirect_stdout(printed):
@@ -252,7 +254,10 @@ def test_round_plan_stays_in_the_jvm(spark, small_dir):
     finally:
         g.unpersist()
     assert "EvalPython" not in plan
-    assert "ShuffledHashJoin" in plan and "InMemoryTableScan" in plan
+    # Neither a shuffle nor a sort of the lists stands between the cache and the merge.
+    merge, lists = plan.index("SortMergeJoin"), plan.index("InMemoryTableScan")
+    assert "neighbors" in plan[lists : lists + 200]
+    assert merge < lists and not re.search("Exchange|Sort ", plan[merge:lists])
 
 
 # Made-up dirty dump lines: (line, subject, predicate, object, gives a link).
@@ -278,3 +283,43 @@ def test_dirty_lines_split_like_the_ranking_jobs(spark):
     edges = sorted((r.src, r.dst) for r in dump_edges(df).collect())
     want = sorted((s, o) for _, s, _, o, keep in DIRTY_LINES if keep)
     assert edges == want
+
+
+@pytest.mark.parametrize("fmt", ["compact", "tuple"])
+def test_rank_lines_hold_the_ranks(spark, medium_dir, scratch_dir, fmt):
+    import ast
+
+    out = os.path.join(scratch_dir, "lines")
+    job = {"compact": ranking.compact_rank_lines, "tuple": ranking.tuple_rank_lines}[fmt]
+    rows = job(spark, medium_dir, out).collect()
+    wanted = dict(duck_result(medium_dir, ranking.RANK_LINKS_SQL).itertuples(index=False, name=None))
+    assert {r.url: r["rank"] for r in rows} == pytest.approx(wanted, rel=1e-9)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(r.line for r in rows)
+    for r in rows:
+        if fmt == "tuple":
+            assert ast.literal_eval(r.line) == (r.url, r["rank"])
+        else:
+            url, _, number = r.line[1:-1].rpartition(",")
+            assert r.line[0] + r.line[-1] == "()" and url == r.url and float(number) == r["rank"]
+
+
+def test_preview_shows_the_first_ranks(spark, medium_dir):
+    rows = ranking.first_round_preview(spark, medium_dir).collect()
+    wanted = duck_result(medium_dir, ranking.EXPLORE_ONE_ITERATION_SQL)
+    assert [r.url for r in rows] == list(wanted["url"])
+    assert [r["rank"] for r in rows] == pytest.approx(list(wanted["rank"]), rel=1e-9)
+    assert all(r.line == f"{r.url} has rank: {r['rank']}." for r in rows)
+
+
+def test_existing_output_is_refused_before_ranking(spark, scratch_dir):
+    with pytest.raises(FileExistsError):
+        ranking.rank_lines(spark.createDataFrame([], "no_lines string"), 3, scratch_dir)
+
+
+def test_numbering_of_all_rows(spark):
+    from linkrank.operators.topk import top_k
+
+    table = spark.range(5000).selectExpr("id", "id % 7 AS kind").repartition(5)
+    rows = top_k(table, [F.desc("kind"), F.asc("id")], None).collect()
+    assert [(r.kind, r.id) for r in sorted(rows, key=lambda r: r.position)] == sorted(((i % 7, i) for i in range(5000)), key=lambda r: (-r[0], r[1]))
+    assert sorted(r.position for r in rows) == list(range(1, 5001))

@@ -34,15 +34,13 @@ def _python_ranks(links, rounds):
     return ranks
 
 
-def test_hot_source_takes_the_spread_path(spark):
+def test_a_source_with_very_many_links_has_several_lists(spark):
     links = spark.createDataFrame(_skewed_links(), "src string, dst string")
-    g = build_rank_graph(links, num_partitions=8)
+    g = build_rank_graph(links, num_partitions=8, list_links=100)
     try:
-        hot = [r.src for r in g.hot_degrees.collect()] if g.hot_degrees is not None else []
-        assert hot == ["<list>"]
-        # The hot source's links are spread over several partitions, not one.
-        parts = g.hot_edges.rdd.glom().map(len).collect()
-        assert sum(1 for n in parts if n > 0) > 1
+        assert [r.src for r in g.split.collect()] == ["<list>"]
+        sizes = [sum(r.src == "<list>" for r in part) for part in g.adjacency.rdd.glom().collect()]
+        assert sum(sizes) == 10 and sum(n > 0 for n in sizes) > 3
         got = None
         for _, got in rank_rounds(g, rounds=3):
             pass
@@ -55,10 +53,10 @@ def test_hot_source_takes_the_spread_path(spark):
         assert got[url] == pytest.approx(rank, rel=1e-12)
 
 
-def test_no_hot_split_gives_the_same_ranks(spark):
+def test_whole_lists_give_the_same_ranks(spark):
     links = spark.createDataFrame(_skewed_links(), "src string, dst string")
-    spread = {r.url: r.rank for r in pagerank(links, 3, num_partitions=8).collect()}
-    single = {r.url: r.rank for r in pagerank(links, 3, num_partitions=8, hot_degree=10**9).collect()}
+    spread = {r.url: r.rank for r in pagerank(links, 3, num_partitions=8, list_links=50).collect()}
+    single = {r.url: r.rank for r in pagerank(links, 3, num_partitions=8, list_links=10**9).collect()}
     assert spread.keys() == single.keys()
     for url in spread:
         assert spread[url] == pytest.approx(single[url], rel=1e-12)
