@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts with a public vocabulary.
 
-Texts are cut at white space, and only words not met before are encoded. The new words
+Texts are cut at spaces and line breaks, and only words not met before are encoded. The new words
 of a block are merged together: an index maps each pair of neighbouring symbols to all
 its places, the pair with the lowest rank is merged at all of them, and the lists of the
 pairs beside them are brought up to date, until no place holds a pair with a rank.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -22,17 +23,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from linkrank.llm.hashes import blocks
+from linkrank.llm.word_arrays import slices, tokenizer_chunks
 from linkrank.sources.tables import read_table
 
-# What the vocabulary's own pattern gives for printable ASCII in lower case.
-ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
-# Characters of text encoded at once, and words whose encoding a Python worker keeps.
-BLOCK_CHARS = 2_000_000
-KEPT_WORDS = 400_000
+# What the vocabulary's own pattern gives for printable ASCII in lower case, and the spaces between.
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+| ")
+# Bytes of text joined at once, and pieces of text whose encoding a Python worker keeps.
+BLOCK_BYTES = 8_000_000
+KEPT_PIECES = 1_000_000
 NO_RANK = 1 << 40
 
 
@@ -42,47 +46,84 @@ class Encoder:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         self.library = Tokenizer.from_str(definition)
-        self.vocab = spec["model"]["vocab"]
-        self.suffix = spec["model"]["end_of_word_suffix"] or ""
+        vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
+        # The symbol of each character within a word, and at its end; -1 for the line break between words.
+        self.inner, self.last = np.full((2, 0x110000), -1, np.int32)
+        for token, i in vocab.items():
+            if len(token) == 1:
+                self.inner[ord(token)] = i
+            if len(token) == 1 + len(suffix) and token.endswith(suffix):
+                self.last[ord(token[0])] = i
+        tokens = {i: t for t, i in (vocab | self.special).items()}
+        self.tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)], pa.string())
+        self.decimals = pa.array(map(str, range(max(tokens) + 1)), pa.string())
         # A pair of symbols is one number; the pairs are sorted, each with its rank.
-        merges = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in spec["model"]["merges"]]
+        merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]]
         self.first, self.second, self.made = np.array(merges, np.int64).T
         keys = self.first << 20 | self.second
         self.ranks = np.argsort(keys)
         self.pairs = keys[self.ranks]
-        self.words: dict[str, str] = {}
-        self.word_texts: dict[str, str] = {}
-        self.ids: dict[str, str] = {}
-        self.texts: dict[str, str] = {}
-
-    def cut(self, chunk: str) -> list[str | int]:
-        """The words of a text without spaces, and the ids of special tokens in it."""
-        if "<|" in chunk and self.cut_special.search(chunk):
-            parts = self.cut_special.split(chunk)
-            return [x for p in parts if p for x in ([self.special[p]] if p in self.special else self.cut(p))]
-        if chunk.isascii() and chunk.isprintable():
-            return ASCII_WORD.findall(chunk.lower())
-        plain = self.library.normalizer.normalize_str(chunk)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def cut_one(self, piece: str) -> list[str | int]:
+        """The words of a piece of text, and the ids of special tokens in it."""
+        if "<|" in piece and self.cut_special.search(piece):
+            parts = self.cut_special.split(piece)
+            return [x for p in parts if p for x in ([self.special[p]] if p in self.special else self.cut_one(p))]
+        plain = self.library.normalizer.normalize_str(piece)
         return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(plain)]
 
+    def cut(self, pieces: list[str]) -> tuple[list[str], list[str | int], np.ndarray]:
+        """``pieces`` in another order, all their words, and the number of words of each.
+
+        Ordinary pieces are cut all at once, with spaces between them.
+        """
+        ascii_ones, others, odd = [], [], []
+        for piece in pieces:
+            if not piece.isprintable() or "<|" in piece:
+                odd.append(piece)
+            else:
+                (ascii_ones if piece.isascii() else others).append(piece)
+        words: list[str | int] = []
+        counts = []
+        if ascii_ones:
+            found = ASCII_WORD.findall(" ".join(ascii_ones).lower())
+            spaces = np.flatnonzero(np.fromiter((w == " " for w in found), bool, len(found)))
+            words += [w for w in found if w != " "]
+            counts.append(np.diff(np.concatenate([[-1], spaces, [len(found)]])) - 1)
+        plain = self.library.normalizer.normalize_str(" ".join(others)) if others else ""
+        lengths = np.fromiter(map(len, plain.split(" ")), np.int64) + 1
+        if len(lengths) == len(others):
+            found = self.library.pre_tokenizer.pre_tokenize_str(plain)
+            words += [w for w, _ in found]
+            starts = np.fromiter((place[0] for _, place in found), np.int64, len(found))
+            counts.append(np.bincount(np.searchsorted(np.cumsum(lengths), starts, side="right"), minlength=len(others)))
+        else:
+            odd, others = others + odd, []
+        each = [self.cut_one(piece) for piece in odd]
+        words += [w for found in each for w in found]
+        counts.append(np.fromiter(map(len, each), np.int64, len(each)))
+        return ascii_ones + others + odd, words, np.concatenate(counts)
+
     def rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The rank of each pair, NO_RANK if it never merges."""
         keys = first << 20 | second
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where(self.pairs[at] == keys, self.ranks[at], NO_RANK)
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word."""
-        symbols: list[int] = [-1]
-        sizes = []
-        for word in words:
-            symbols += [self.vocab[c] for c in word[:-1]]
-            symbols += [self.vocab[word[-1] + self.suffix], -1]
-            sizes.append(len(word) + 1)
-        ids, owner = np.array(symbols, np.int64), np.append(-1, np.repeat(np.arange(len(words)), sizes))
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words``, and how many each word has."""
+        letters = np.frombuffer("\n".join(["", *words, ""]).encode("utf-32-le"), np.uint32)
+        ends = letters == ord("\n")
+        ids = np.where(np.append(ends[1:], False), self.last[letters], self.inner[letters]).astype(np.int64)
+        ids[ends] = -1
+        owner = np.cumsum(ends)
         after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -128,42 +169,48 @@ class Encoder:
             ids[at], after[at], before[right] = new, right, at
             left = before[at]
             index(np.append(left, at), np.append(self.rank(ids[left], ids[at]), self.rank(ids[at], ids[right])))
-        merged, start, kept = [], 0, ids[ids != -2].tolist()[1:]
-        for _ in words:
-            end = kept.index(-1, start)
-            merged.append(kept[start:end])
-            start = end + 1
-        return merged
-
-    def learn(self, chunks: set[str]) -> None:
-        """Encode the ``chunks`` that aren't known yet."""
-        if not chunks - self.ids.keys():
+        kept = ids[ids != -2]
+        ends = np.flatnonzero(kept == -1)
+        return kept[kept != -1], np.diff(ends) - 1
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the ``pieces`` that aren't known yet."""
+        if len(self.known) > KEPT_PIECES:
+            self.forget()
+        new = [piece for piece in pieces if piece not in self.known]
+        if not new:
             return
-        if len(self.ids) > KEPT_WORDS:
-            self.words, self.word_texts, self.ids, self.texts = {}, {}, {}, {}
-        cut = {chunk: self.cut(chunk) for chunk in chunks - self.ids.keys()}
-        new = list({w for words in cut.values() for w in words} - self.words.keys())
-        ordinary = [w for w in new if isinstance(w, str)]
-        found = dict(zip(ordinary, self.merge(ordinary), strict=True)) | {w: [w] for w in new if isinstance(w, int)}
-        for word, ids in found.items():
-            self.words[word] = " ".join(map(str, ids))
-            self.word_texts[word] = " ".join(map(self.tokens.__getitem__, ids))
-        for chunk, words in cut.items():
-            self.ids[chunk] = " ".join(map(self.words.__getitem__, words))
-            self.texts[chunk] = " ".join(map(self.word_texts.__getitem__, words))
-
-    def encode(self, texts: list[str]) -> tuple[list[str], list[str]]:
-        """Of each text: its ids as decimals, and its tokens, both joined by spaces."""
-        cut = list(map(chunks, texts))
-        self.learn(set().union(*cut))
-        joined = lambda known: [" ".join(filter(None, map(known.__getitem__, c))) for c in cut]
-        return joined(self.ids), joined(self.texts)
-
-
-def chunks(text: str) -> list[str]:
-    """``text`` cut at spaces and line breaks."""
-    # For ASCII, lower case changes no id and leaves fewer distinct words.
-    return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        new, words, counts = self.cut(new)
+        numbers: dict[str | int, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        special = np.array([w if isinstance(w, int) else -1 for w in numbers])
+        ids, sizes = self.merge(["" if isinstance(w, int) else w for w in numbers])
+        if (special >= 0).any():
+            ids = np.insert(ids, np.cumsum(sizes)[special >= 0], special[special >= 0])
+            sizes = sizes + (special >= 0)
+        each = sizes[codes]
+        self.ids = np.append(self.ids, ids[slices((np.cumsum(sizes) - sizes)[codes], each)].astype(np.int32))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        ends = np.append(0, np.cumsum(each))[np.append(0, np.cumsum(counts))]
+        self.sizes = np.append(self.sizes, np.diff(ends))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, pa.Array]]:
+        """Ranges of ``texts``, each with its texts' ids as decimals, and tokens, joined by spaces."""
+        cut = []
+        for a, b in blocks(texts, BLOCK_BYTES):
+            pieces, counts = tokenizer_chunks(texts.slice(a, b - a))
+            pieces = pieces.dictionary_encode()
+            cut.append((a, b, pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), counts))
+        self.learn(set().union(*(pieces for _, _, pieces, _, _ in cut)))  # the index works best on many words
+        starts = np.cumsum(self.sizes) - self.sizes
+        for a, b, pieces, codes, counts in cut:
+            rows = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[codes]
+            sizes = self.sizes[rows]
+            ids = pa.array(self.ids[slices(starts[rows], sizes)])
+            ends = pa.array(np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))], pa.int32())
+            joined = [pc.binary_join(pa.ListArray.from_arrays(ends, names.take(ids)), " ") for names in (self.decimals, self.tokens)]
+            yield a, b, *joined
 
 
 @lru_cache(maxsize=1)
@@ -172,18 +219,6 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def text_blocks(texts: list[str], most: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` with about ``most`` characters each, or one longer text."""
-    start = chars = 0
-    for i, text in enumerate(texts):
-        if chars and chars + len(text) > most:
-            yield start, i
-            start, chars = i, 0
-        chars += len(text)
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def tokenizer_definition(tokenizer_file: str | None = None) -> str:
     """The tokenizer file's JSON text, which goes to the workers with the job.
 
@@ -206,16 +241,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(definition.value)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            new: set[str] = set()
-            for text in texts:
-                new.update(chunks(text))
-            bpe.learn(new)  # all at once: the index works best on many words
-            for a, b in text_blocks(texts):
-                columns = [batch.column(0).slice(a, b - a), *map(pa.array, bpe.encode(texts[a:b]), [pa.string()] * 2)]
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    ready = docs.select(F.col("doc_id").cast("long"), "text")
+            for a, b, ids, tokens in bpe.encode(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), ids, tokens], schema=schema)
+
+    ready = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return ready.mapInArrow(encode, "doc_id long, ids string, decoded string")
 
 

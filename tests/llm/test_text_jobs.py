@@ -18,7 +18,7 @@ LOWER = {i: i + 32 for i in range(65, 91)}
 # Texts made up for the tests: nulls, empty and long ones, control strings, odd letters.
 ODD_TEXTS = [
     None, "", " \n\t", "a" * 4000, "<|endoftext|> x<|startoftext|>y", "İstanbul ΣΑΣ H̱ é \x1c\x85|\xa0.", "'S IT'S ''ll 123 ٣",
-    "one two", "one two", "ONE two", "ab " * 500, "The. then, The, x.,y ,",
+    "one two", "one two", "ONE two", "ab " * 500, "The. then, The, x.,y ,", "<|ENDOFTEXT|> A", "\x01 b \x01",
 ]
 
 
