@@ -107,8 +107,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     key = F.struct(F.col("doc_id"), F.sha2("text", 256).alias("text_sha256"))
     found = find_contamination(docs.select(key.alias("doc_id"), "text"), benchmark, size).where("contaminated")
     bad = materialize(found.select(F.col("doc_id").alias("bad_key")).distinct(), "contaminated")
-    same_id = F.col("doc_id").eqNullSafe(F.col("bad_key.doc_id"))
-    return docs.join(bad, same_id & (F.sha2("text", 256) == F.col("bad_key.text_sha256")), "left_anti")
+    same_id = F.col("own.doc_id").eqNullSafe(F.col("bad_key.doc_id"))
+    same_text = F.sha2("own.text", 256) == F.col("bad_key.text_sha256")
+    return docs.select(F.struct("*").alias("own")).join(bad, same_id & same_text, "left_anti").select("own.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.hashes import blocks, hash_sequences, hash_words, mix
 from linkrank.operators.algorithms import weak_components
+from linkrank.llm.row_keys import keyed_rows
 from linkrank.session import materialize
 from linkrank.sources.tables import read_table
 
@@ -175,12 +176,13 @@ def find_near_duplicates(docs: DataFrame, length: int = 3, threshold: int = 85)
 def keep_one_each(docs: DataFrame, length: int = 5, threshold: int = 80) -> DataFrame:
     """The rows of ``docs`` (doc_id, text) without near duplicates, with their columns as they were.
 
-    Of linked documents the one with the smallest doc_id stays, with all its rows. Rows
-    without a doc_id stay.
+    Of linked documents the one with the smallest doc_id stays. Rows that share a doc_id or
+    have none are documents of their own, and come before the others.
     """
-    found = find_near_duplicates(docs, length, threshold).where("doc_id <> component_id")
-    copies = materialize(found.select(F.col("doc_id").alias("copy_id")).distinct(), "near-duplicates")
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    rows = keyed_rows(docs)
+    found = find_near_duplicates(rows.select(F.col("key").alias("doc_id"), "own.text"), length, threshold)
+    copies = materialize(found.where("doc_id <> component_id").select(F.col("doc_id").alias("key")), "near-duplicates")
+    return rows.join(copies, "key", "left_anti").select("own.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ are smoothed towards those of its domain, and these towards those of all pages.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,21 +22,22 @@ from linkrank.session import materialize
 from linkrank.sources.tables import read_table
 
 BINS = 1 << 15
-# Neighbouring triples overlap, so a text counts as fewer independent ones, and no text as more than this.
-TEXT_WEIGHT, MOST_TRIPLES = 0.3, 200.0
+# How much more likely the best language must make a text than the next one, for its page to count as clear.
+CLEAR = 100.0
 
 
-def byte_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed byte triples of all texts, and where each text's begin; ASCII in lower case."""
+def byte_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed byte triples of all texts, and where each text's begin and end; ASCII in lower case."""
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = texts.buffers()[2]
     if data is None:
-        return np.empty(0, np.int64), ends * 0
+        return np.empty(0, np.int64), ends[1:] * 0, ends[1:] * 0
     text = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].astype(np.uint32)
     text += 32 * ((text >= 65) & (text <= 90)).astype(np.uint32)
     text = np.append(text, np.full(2, 32, np.uint32))
     triples = (text[:-2] << 16 | text[1:-1] << 8 | text[2:]) * np.uint32(2654435761)
-    return (triples >> np.uint32(17)).astype(np.int64), ends - ends[0]
+    starts = ends[:-1] - ends[0]
+    return (triples >> np.uint32(17)).astype(np.int64), starts, np.maximum(starts, ends[1:] - ends[0] - 2)
 
 
 def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -45,10 +47,10 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for a, b in blocks(batch.column(1)):
-                triples, ends = byte_triples(batch.column(1).slice(a, b - a))
+                triples, starts, stops = byte_triples(batch.column(1).slice(a, b - a))
                 for i, lang in enumerate(batch.column(0).slice(a, b - a).to_pylist()):
                     own = counts.setdefault(lang, np.zeros(BINS, np.int64))
-                    own += np.bincount(triples[ends[i] : ends[i + 1]], minlength=BINS)
+                    own += np.bincount(triples[starts[i] : stops[i]], minlength=BINS)
         for lang, own in counts.items():
             used = np.flatnonzero(own)
             columns = [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(own[used])]
@@ -69,18 +71,17 @@ def page_text(html: Column) -> Column:
     return F.regexp_replace(bare, r"<[^>]*>", " ")
 
 
-def text_likelihoods(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
+def text_likelihoods(pages: DataFrame, model: np.ndarray, text_weight: float, most_triples: float) -> DataFrame:
     """``pages`` (page_id, url, declared, text) with ``likelihood``, one log-likelihood per language, for the text."""
     shared = pages.sparkSession.sparkContext.broadcast(model.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in blocks(batch.column(3)):
-                triples, ends = byte_triples(batch.column(3).slice(a, b - a))
-                sums = np.stack([np.append(0, np.cumsum(row[triples], dtype=np.float64))[ends] for row in shared.value], 1)
-                n = np.maximum(np.diff(ends), 1)
-                weight = np.minimum(TEXT_WEIGHT, MOST_TRIPLES / n)
-                likelihood = np.diff(sums, axis=0) * weight[:, None]
+                triples, starts, stops = byte_triples(batch.column(3).slice(a, b - a))
+                sums = [np.append(0, np.cumsum(row[triples], dtype=np.float64)) for row in shared.value]
+                weight = np.minimum(text_weight, most_triples / np.maximum(stops - starts, 1))
+                likelihood = np.stack([(s[stops] - s[starts]) * weight for s in sums], 1)
                 kept = [batch.column(i).slice(a, b - a) for i in range(3)]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, pa.array(list(likelihood), pa.list_(pa.float64()))], ["page_id", "url", "declared", "likelihood"]
@@ -89,12 +90,17 @@ def text_likelihoods(pages: DataFrame, languages: list[str], model: np.ndarray)
     return pages.mapInArrow(run, "page_id long, url string, declared string, likelihood array<double>")
 
 
-def identify_languages(pages: DataFrame, docs: DataFrame, smoothing: float = 5.0) -> DataFrame:
+def identify_languages(
+    pages: DataFrame, docs: DataFrame, smoothing: float = 5.0, text_weight: float = 0.3, most_triples: float = 200.0
+) -> DataFrame:
     """page_id, host, ``lang`` and its ``probability`` for each row of ``pages`` (page_id, url, html).
 
     ``docs`` (text, lang) teaches the text models. Pages without text, declaration or
     host are judged by what they have; without labelled documents there are no languages
-    and lang is null. Each row is judged by itself; other columns are ignored.
+    and lang is null. Only pages with clear text tell what declarations, suffixes and hosts
+    say. Neighbouring triples of a text overlap, so each counts ``text_weight``, and those of a
+    long text together ``most_triples`` at most: its language may not be the page's. Each row
+    is judged by itself; other columns are ignored.
     """
     languages, model = fit_languages(docs)
     declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1))
@@ -102,9 +108,11 @@ def identify_languages(pages: DataFrame, docs: DataFrame, smoothing: float = 5.0
         return pages.select("page_id", F.lit(None).cast("string").alias("host"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     read = pages.select(F.col("page_id").cast("long"), "url", declared.alias("declared"), page_text(F.col("html")).alias("text"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/:?#]+)", 1))
-    best = F.array_position("likelihood", F.array_max("likelihood")).cast("int") - 1
+    ranked = F.sort_array("likelihood", asc=False)
+    clear = (F.array_max("likelihood") < 0) & (F.get(ranked, F.lit(0)) - F.coalesce(F.get(ranked, F.lit(1)), F.lit(-1e9)) > math.log(CLEAR))
+    best = F.when(clear, F.array_position("likelihood", F.array_max("likelihood")).cast("int") - 1)
     judged = materialize(
-        text_likelihoods(read, languages, model)
+        text_likelihoods(read, model, text_weight, most_triples)
         .withColumns({"host": host, "best": best})
         .withColumn("suffix", F.element_at(F.split("host", r"\."), -1))
         .withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)),
@@ -121,12 +129,13 @@ def identify_languages(pages: DataFrame, docs: DataFrame, smoothing: float = 5.0
     def log_posterior(i: int) -> Column:
         of = lambda key: F.get(f"{key}_pages", F.lit(i))
         total = lambda key: sum((F.get(f"{key}_pages", F.lit(j)) for j in range(k)), F.lit(0.0))
-        own = (F.col("best") == i).cast("double")  # a page's text is no evidence about its host
+        # A page's text is no evidence about its host.
+        own, voted = F.coalesce((F.col("best") == i).cast("double"), F.lit(0.0)), F.col("best").isNotNull().cast("double")
         overall = (of("all") + 1) / (total("all") + k)
-        domain = (of("domain") - own + smoothing * overall) / (total("domain") - 1 + smoothing)
-        prior = (of("host") - own + smoothing * domain) / (total("host") - 1 + smoothing)
+        domain = (of("domain") - own + smoothing * overall) / (total("domain") - voted + smoothing)
+        prior = (of("host") - own + smoothing * domain) / (total("host") - voted + smoothing)
         # Chance of the declaration and of the suffix in this language.
-        says = lambda key: (of(key) - own + smoothing * overall) / (total(key) - 1 + smoothing) / overall
+        says = lambda key: (of(key) - own + smoothing * overall) / (total(key) - voted + smoothing) / overall
         return F.get("likelihood", F.lit(i)) + F.log(prior) + F.log(says("declared")) + F.log(says("suffix"))
 
     scored = joined.select("page_id", "host", F.array(*map(log_posterior, range(k))).alias("score"))

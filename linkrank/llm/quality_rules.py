@@ -86,16 +86,19 @@ def apply_rules(
 def host_failure_rates(ruled: DataFrame) -> DataFrame:
     """(host, n_docs, n_failed, rate): each host's failure rate, shrunk by an empirical beta prior.
 
-    The prior has the mean of all documents and the spread of the hosts' own rates.
-    Documents without a host share the host NULL.
+    The prior has the mean of all documents and the spread of the hosts' own rates, less
+    what hosts of their sizes would differ by chance. So rates of small hosts that differ
+    only by chance are drawn to the mean. Documents without a host share the host NULL.
     """
     hosts = materialize(
         ruled.groupBy("host").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("suspect").alias("n_failed")),
         "host-failures",
     )
-    own = F.col("n_failed") / F.col("n_docs")
-    mean = F.sum("n_failed") / F.sum("n_docs")
-    spread = F.greatest(F.coalesce(F.var_pop(own), F.lit(0.0)), F.lit(1e-4))
+    n_docs, mean = F.sum("n_docs"), F.sum("n_failed") / F.sum("n_docs")
+    # The squared distances of the hosts' rates from the mean, each as often as it has documents.
+    distance = F.sum(F.col("n_failed") ** 2 / F.col("n_docs")) - mean * F.sum("n_failed")
+    excess = (distance - F.count(F.lit(1)) * mean * (1 - mean)) / F.nullif(n_docs - F.count(F.lit(1)), F.lit(0))
+    spread = F.greatest(F.coalesce(excess, F.lit(0.0)), F.lit(1e-4))
     prior = hosts.agg(mean.alias("mean"), spread.alias("spread")).select(
         "mean", F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("spread") - 1, F.lit(1.0)).alias("weight")
     )

@@ -14,6 +14,7 @@ the corpus, and windows with an earlier match are reported.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.hashes import blocks, hash_sequences, hash_words
+from linkrank.llm.row_keys import keyed_rows
 from linkrank.session import materialize
 from linkrank.sources.tables import read_table
 
 WINDOW, ANCHOR = 20, 5
+WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 # Words in one shard's index.
 SHARD_WORDS = 100_000
 
@@ -208,8 +211,11 @@ def place_rows(docs: DataFrame) -> DataFrame:
     return rows.join(ids, "doc_id", "left_anti").withColumn("nth", F.lit(0).cast("long")).unionByName(shared)
 
 
-def remove_from_rows(rows: DataFrame, window: int) -> DataFrame:
-    """PLACE, ``n_words``, ``n_removed`` and ``kept`` of each of the placed ``rows`` with a doc_id."""
+def remove_from_rows(rows: DataFrame, window: int, layout: bool = False) -> DataFrame:
+    """PLACE, ``n_words``, ``n_removed`` and ``kept`` of each of the placed ``rows`` with a doc_id.
+
+    With ``layout``, the words kept have the white space of the text after them, else one space.
+    """
     keyed = rows.where("doc_id is not null").select(*PLACE, F.col("own.text").alias("text"))
     repeats = find_repeats(keyed, window).groupBy(*PLACE).agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
 
@@ -219,15 +225,18 @@ def remove_from_rows(rows: DataFrame, window: int) -> DataFrame:
                 part = batch.slice(a, b - a)
                 found = []
                 for text, repeats in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
-                    words = (text or "").encode().split()  # bytes are split at ASCII white space only
+                    data = (text or "").encode()
+                    words = data.split()  # bytes are split at ASCII white space only
                     n = len(words)
+                    if layout and repeats:
+                        words = WORD_AND_SPACE.findall(data)
                     if repeats:
                         change = np.zeros(n + 1, np.int64)
                         start = np.array([r["start"] for r in repeats])
                         np.add.at(change, start, 1)
                         np.add.at(change, start + [r["size"] + window - 1 for r in repeats], -1)
                         words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                    found.append((n, n - len(words), b" ".join(words).decode()))
+                    found.append((n, n - len(words), (b"" if layout and repeats else b" ").join(words).decode()))
                 kinds = [pa.int64(), pa.int64(), pa.string()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], [*PLACE, "n_words", "n_removed", "kept"])
@@ -251,16 +260,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` (doc_id, text, n_chars) with repeated words cut from the texts.
 
-    Texts without repeats stay as they are, and so do all other columns but n_chars. Rows
-    without a doc_id stay. Documents of which nothing is left are dropped.
+    Only the repeated passages go; line breaks and all else stay, and so do all other columns
+    but n_chars. Rows that share a doc_id or have none are documents of their own, and come
+    before the others. Documents of which nothing is left are dropped.
     """
-    rows = place_rows(docs)
-    cut = materialize(remove_from_rows(rows, window).where("n_removed > 0").select(*PLACE, "kept"), "cut-texts")
+    rows = keyed_rows(docs)
+    placed = rows.select(F.col("key").alias("doc_id"), F.lit(0).cast("long").alias("nth"), "own")
+    cut = remove_from_rows(placed, window, layout=True).where("n_removed > 0").select(F.col("doc_id").alias("key"), "kept")
+    cut = materialize(cut, "cut-texts")
     own = {c: F.col("own")[c] for c in docs.columns}
     columns = own | {"text": F.coalesce("kept", own["text"])}
     if "n_chars" in own:
         columns["n_chars"] = F.when(F.col("kept").isNull(), own["n_chars"]).otherwise(F.length("kept"))
-    return rows.join(cut, PLACE, "left").where("kept is null or kept <> ''").select(
+    return rows.join(cut, "key", "left").where("kept is null or kept <> ''").select(
         *[columns[c].cast(t).alias(c) for c, t in docs.dtypes]
     )
 
