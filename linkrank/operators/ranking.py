@@ -33,6 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.topk import top_k_per_group
 from linkrank.session import materialize, work_dir
 
 DAMPING = 0.85
@@ -105,7 +106,7 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
 
 
 def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(dst, share)``: one row per link whose source holds a rank."""
+    """``(src, dst, share)``: one row per link whose source holds a rank."""
     held, keys = ranks.select(F.col("url").alias("src"), "rank"), ["src"]
     if graph.split is not None:
         keys = ["src", "part"]
@@ -114,7 +115,7 @@ def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
             "src", "rank", F.explode(F.sequence(F.lit(0), last)).alias("part")
         )
     fed = graph.adjacency.hint("merge").join(held, keys)
-    return fed.select(F.explode("neighbors").alias("dst"), (F.col("rank") / F.col("out_degree")).alias("share"))
+    return fed.select("src", F.explode("neighbors").alias("dst"), (F.col("rank") / F.col("out_degree")).alias("share"))
 
 
 def damped_ranks(totals: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
@@ -207,3 +208,25 @@ def pagerank(
         return result
     finally:
         graph.unpersist()
+
+
+def top_contributors(links: DataFrame, rounds: int = 3, k: int = 10) -> DataFrame:
+    """``(url, position, source, rank_given, share)``: the ``k`` pages that gave each page most rank in the last round.
+
+    ``share`` is the part of the page's rank that came from ``source``. Amounts are compared
+    to nine decimals, equal ones in order of source. Each task first keeps its own ``k`` best
+    per page, so a page with very many links is no burden.
+    """
+    graph = build_rank_graph(links)
+    try:
+        before = initial_ranks(graph)
+        for _, before in rank_rounds(graph, rounds=rounds - 1):
+            pass
+        given = contributions(graph, before)
+        ranks = materialize(damped_ranks(sum_contributions(given)), "ranks")
+        amounts = given.select(F.col("dst").alias("url"), F.col("src").alias("source"), (F.col("share") * DAMPING).alias("rank_given"))
+        best = top_k_per_group(amounts, ["url"], [F.desc(F.round("rank_given", 9)), F.asc("source")], k)
+        shared = best.join(ranks, "url").withColumn("share", F.col("rank_given") / F.col("rank"))
+        return materialize(shared.select("url", "position", "source", "rank_given", "share"), "contributors")
+    finally:
+        graph.unpersist()

@@ -34,7 +34,7 @@ def number_all(df: DataFrame, order: list[Column], position_col: str = "position
     before = F.sum("_size").over(Window.orderBy("_stretch")) - F.col("_size")
     within = F.row_number().over(Window.partitionBy("_stretch").orderBy(*order))
     numbered = stretches.withColumn("_place", within).join(sizes.select("_stretch", before.alias("_before")), "_stretch")
-    return numbered.withColumn(position_col, (F.col("_before") + F.col("_place")).cast("int")).drop("_stretch", "_place", "_before")
+    return numbered.withColumn(position_col, F.col("_before") + F.col("_place")).drop("_stretch", "_place", "_before")
 
 
 def top_k_per_group(

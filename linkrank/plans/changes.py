@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from linkrank.operators import changes as ch
 from linkrank.operators.history import link_spans, read_history, write_history
 from linkrank.operators.ranking import pagerank
+from linkrank.operators.topk import number_all
 from linkrank.plans.dump import links_of, stored_links
 from linkrank.plans.rankfiles import PARSED_LINES_CTE
 from linkrank.plans.sql import TRIPLES_CTE, rank_ctes, ranked_sql
-from linkrank.session import work_dir
-from linkrank.sources.tables import read_table, stream_table
+from linkrank.session import materialize, work_dir
+from linkrank.sources.sinks import write_dump
+from linkrank.sources.tables import read_table, read_text_dump, stream_table
 from linkrank.streaming import changes as sc
 from linkrank.streaming import dump as sd
 from linkrank.streaming import rankfiles as sr
@@ -87,6 +89,28 @@ s AS (SELECT src, dst, action, ts AS valid_from,
 SELECT src, dst, valid_from, valid_to FROM s WHERE action = 'add'"""
 
 
+LINK_PREDICATE = "<http://data.example.org/ontology/linksTo>"
+
+
+def updated_dump(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the current links as a new link dump, and return its numbered lines ``(line_no, value)``.
+
+    The dump is written to the new folder ``path``, and links that can't be stated as a line
+    to the table ``<path>-left-out``.
+    """
+    out = path or work_dir(spark, "updated-dump")
+    merged = ch.merge_link_rows(ch.base_link_table(links_of(spark, data_dir)), ch.change_rows(_changes(spark, data_dir)))
+    links = materialize(ch.present_links(merged).select("src", "dst"), "current-links")
+    write_dump(links, out, LINK_PREDICATE).write.mode("errorifexists").parquet(f"{out}-left-out")
+    return number_all(read_text_dump(spark, out), [F.asc("value")], "line_no").select("line_no", "value")
+
+
+UPDATED_DUMP_SQL = rf"""WITH {MERGED_CTE},
+l AS (SELECT src || ' {LINK_PREDICATE} ' || dst || ' .' AS value FROM cur
+      WHERE src <> '' AND dst <> '' AND NOT regexp_matches(src || dst, '[ \t\n\r\x0B\f]'))
+SELECT row_number() OVER (ORDER BY value) AS line_no, value FROM l"""
+
+
 def ranks_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-round ranks over the dump's links with the change feed applied."""
     merged = ch.merge_link_rows(ch.base_link_table(links_of(spark, data_dir)), ch.change_rows(_changes(spark, data_dir)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph
-from linkrank.operators.ranking import build_rank_graph, initial_ranks, pagerank, rank_round, rank_rounds
+from linkrank.operators.ranking import build_rank_graph, initial_ranks, pagerank, rank_round, rank_rounds, top_contributors
 from linkrank.operators.redirects import links_between_final_pages
 from linkrank.operators.titles import title_words, write_index
 from linkrank.operators.topk import top_k
@@ -191,3 +191,16 @@ def title_search_index(spark: SparkSession, data_dir: str, path: str | None = No
     out = path or work_dir(spark, "title-index")
     write_index(title_words(pages.join(ranks, "url", "left"), prefix), out)
     return spark.read.parquet(out).select("word", "url", "rank")
+
+
+def rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pages that gave each page most of its three-round rank, and their shares."""
+    return top_contributors(links_of(spark, data_dir))
+
+
+RANK_CONTRIBUTORS_SQL = f"""WITH {TRIPLES_CTE},
+{rank_ctes(3)},
+g AS (SELECT e.dst AS url, e.src AS source, 0.85 * r2.rank / d.deg AS rank_given
+      FROM e JOIN r2 ON r2.url = e.src JOIN d ON d.src = e.src),
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY url ORDER BY round(rank_given, 9) DESC, source) AS INTEGER) AS position FROM g)
+SELECT url, position, source, rank_given, rank_given / r3.rank AS share FROM o JOIN r3 USING (url) WHERE position <= 10"""

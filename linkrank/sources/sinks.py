@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.quoting import compact_line, tuple_line
 
+# Java regex: one or more characters, none of them ASCII whitespace.
+NO_WHITESPACE = r"\A[^ \t\n\r\x0B\f]+\z"
+
 LINE_FORMATS = {"compact": compact_line, "tuple": tuple_line}
 
 
@@ -31,3 +34,20 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
         raise FileExistsError(f"{path} exists already")
+
+
+def write_dump(links: DataFrame, path: str, predicate: str) -> DataFrame:
+    """Write ``(src, dst)`` links as a sorted bzip2 link dump to the new folder ``path``.
+
+    Its files, read in order of name, hold one line per link in code-point order. Returns
+    the links that can't be stated as a line, as an end is empty or holds white space.
+    """
+    refuse_existing(links.sparkSession, path)
+    stated = F.coalesce(F.col("src").rlike(NO_WHITESPACE) & F.col("dst").rlike(NO_WHITESPACE), F.lit(False))
+    dump_lines(links.where(stated), predicate).orderBy("value").write.option("compression", "bzip2").text(path)
+    return links.where(~stated)
+
+
+def dump_lines(links: DataFrame, predicate: str) -> DataFrame:
+    """``value``: the dump line of each link."""
+    return links.select(F.concat_ws(" ", "src", F.lit(predicate), "dst", F.lit(".")).alias("value"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bz2
 import datetime
+import glob
 import re
 import unicodedata
 from urllib.parse import unquote_to_bytes
@@ -13,10 +15,11 @@ from linkrank.operators.history import link_spans, links_as_of, write_history
 from linkrank.operators.rankfiles import latest_run_ranks
 from linkrank.operators.titles import look_up, title_words
 from linkrank.plans import benchmark
-from linkrank.plans.changes import LINK_HISTORY_SQL, MERGED_CTE, link_history
+from linkrank.plans.changes import LINK_HISTORY_SQL, LINK_PREDICATE, MERGED_CTE, UPDATED_DUMP_SQL, link_history, updated_dump
 from linkrank.plans.dump import dump_lines, links_of
 from linkrank.plans.rankfiles import RANK_HISTORY_CHANGES_SQL, RESOURCE_PREFIX, merge_into_history, rank_history_changes, upsert_history
-from linkrank.plans.ranking import RANK_LINKS_SQL, title_search_index
+from linkrank.plans.ranking import RANK_CONTRIBUTORS_SQL, RANK_LINKS_SQL, rank_contributors, title_search_index
+from linkrank.sources.sinks import write_dump
 from linkrank.sources.tables import read_table
 from tests.oracle import assert_same, duck_result
 
@@ -116,3 +119,26 @@ def test_benchmark(spark, small_dir, scratch_dir):
         assert row["n_ranked"] == len(ranks) and row["seconds"] > 0
     first = spark.read.text(f"{root}/out/linkrank_rdd-0").first()[0]
     assert first.startswith(("('<", '("<'))
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_updated_dump(spark, request, folder, scratch_dir):
+    data_dir, path = request.getfixturevalue(folder), f"{scratch_dir}/dump"
+    assert_same(updated_dump(spark, data_dir, path), data_dir, UPDATED_DUMP_SQL)
+    lines = [line for name in sorted(glob.glob(f"{path}/part-*.bz2")) for line in bz2.open(name, "rt", encoding="utf-8", newline="\n")]
+    assert [line.removesuffix("\n") for line in lines] == list(duck_result(data_dir, UPDATED_DUMP_SQL).sort_values("line_no")["value"])
+    with pytest.raises(FileExistsError):
+        updated_dump(spark, data_dir, path)
+
+
+def test_links_that_no_line_can_state(spark, scratch_dir):
+    links = [("<a>", "<b>"), ("", "<b>"), ("<a>", "x\ty"), ("<a>", "x\u00a0y"), ("<a>", "b\n")]
+    left = write_dump(spark.createDataFrame(links, "src string, dst string"), f"{scratch_dir}/dump", LINK_PREDICATE)
+    assert sorted(map(tuple, left.collect())) == sorted([links[1], links[2], links[4]])
+    assert spark.read.text(f"{scratch_dir}/dump").count() == 2
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_rank_contributors(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(rank_contributors(spark, data_dir), data_dir, RANK_CONTRIBUTORS_SQL, key=["url", "position"])
