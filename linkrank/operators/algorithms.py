@@ -198,6 +198,10 @@ def weak_components(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star rounds until the pair set stops
     changing; the result is one star per part, centred on its smallest url.
+
+    What a step finds per page is written before the pairs are joined with it. The join
+    then has plain shuffles on both sides, so adaptive execution can split the rows of a
+    hub or of a giant part over several tasks, or needs no shuffle where the table is small.
     """
     spark = links.sparkSession
     root = work_dir(spark, "components")
@@ -205,11 +209,11 @@ def weak_components(links: DataFrame) -> DataFrame:
     pairs = materialize(_undirected(links), "pairs", f"{root}/round=0")
     for k in count(1):
         nbr = _both_ways(pairs)
-        low = nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        low = materialize(nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
         large = nbr.where(F.col("v") > F.col("u")).join(low, "u").select("v", "m")
-        pairs_l = _canonical("v", "m", large)
+        pairs_l = materialize(_canonical("v", "m", large), "pairs")
         nbr2 = _both_ways(pairs_l).where(F.col("v") < F.col("u"))
-        low2 = nbr2.groupBy("u").agg(F.min("v").alias("m"))
+        low2 = materialize(nbr2.groupBy("u").agg(F.min("v").alias("m")), "least")
         small = nbr2.join(low2, "u").select("v", "m").unionByName(low2.select(F.col("u").alias("v"), "m"))
         new = materialize(_canonical("v", "m", small), "pairs", f"{root}/round={k}")
         changed = new.join(pairs, ["a", "b"], "left_anti").limit(1).count() + pairs.join(
@@ -225,7 +229,7 @@ def weak_components(links: DataFrame) -> DataFrame:
         "url", F.coalesce("component", "url").alias("component")
     )
     labelled = materialize(labelled, "labels")
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = materialize(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "sizes")
     return labelled.join(sizes, "component").select("url", "component", "size")
 
 

@@ -49,3 +49,21 @@ def present_links(link_table: DataFrame) -> DataFrame:
     present = F.col("last").isNull() | (F.col("last.action") == "add")
     origin = F.when(F.col("last").isNull(), "dump").otherwise("change")
     return link_table.where(present).select("src", "dst", origin.alias("origin"), "last")
+
+
+def out_degree_changes(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """``(src, out_degree)``: how many present links each page gains or loses through ``batch``.
+
+    Both are link tables ``(src, dst, last)``, ``batch`` with one row per link. Of ``before``
+    only the links named in ``batch`` are shuffled.
+    """
+    named = batch.select(F.col("src").alias("named_src"), F.col("dst").alias("named_dst"))
+    same = F.col("src").eqNullSafe(F.col("named_src")) & F.col("dst").eqNullSafe(F.col("named_dst"))
+    known = before.join(named, same, "left_semi").withColumn("known", F.lit(True))
+    links = known.unionByName(batch.withColumn("known", F.lit(False))).groupBy("src", "dst").agg(
+        F.max("known").alias("known"), F.max(F.when(F.col("known"), F.col("last"))).alias("old"), F.max("last").alias("new")
+    )
+    added = lambda last: F.coalesce(F.col(f"{last}.action") == "add", F.lit(False))
+    was_present = F.col("known") & (F.col("old").isNull() | added("old"))
+    gain = added("new").cast("long") - was_present.cast("long")
+    return links.groupBy("src").agg(F.sum(gain).alias("out_degree")).where(F.col("out_degree") != 0)

@@ -41,26 +41,21 @@ cur AS (SELECT e.src, e.dst, 'dump' AS origin FROM e ANTI JOIN last USING (src,
         UNION ALL SELECT src, dst, 'change' FROM last WHERE action = 'add')"""
 
 
-def merge_into_link_table(spark: SparkSession, table_path: str, changes: DataFrame, target: str) -> DataFrame:
-    """Merge raw changes into the link table at ``table_path``; write the result to ``target``.
+def merge_into_link_table(spark: SparkSession, root: str, changes: DataFrame, batch_id: int) -> DataFrame:
+    """Merge raw changes into the link table under ``root`` as its batch ``batch_id``, and return it.
 
-    Added links are inserted, removed ones become tombstones, and re-merging
-    the same changes leaves the table unchanged.
+    Added links are inserted and removed ones become tombstones. Only the changes are
+    written, whatever the size of the table; merging them again leaves it unchanged.
     """
-    merged = ch.merge_link_rows(spark.read.parquet(table_path), ch.change_rows(changes))
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    sc.add_link_rows(changes, root, batch_id)
+    return sc.link_state_view(spark, root)
 
 
 def merged_link_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump's link table with the change feed merged in.
-
-    The base table is written from the dump first; the merge writes a new
-    snapshot of it. Returns the present links with their origin.
-    """
+    """The present links, with their origin, once the change feed is merged into the dump's link table."""
     root = work_dir(spark, "merged-links")
-    ch.base_link_table(links_of(spark, data_dir)).write.parquet(f"{root}/v0")
-    merged = merge_into_link_table(spark, f"{root}/v0", _changes(spark, data_dir), f"{root}/v1")
+    sc.start_link_table(links_of(spark, data_dir), root)
+    merged = merge_into_link_table(spark, root, _changes(spark, data_dir), 0)
     return ch.present_links(merged).select("src", "dst", "origin")
 
 

@@ -29,11 +29,12 @@ def newest_version(spark: SparkSession, root: str, name: str) -> tuple[int, Data
     return None if found is None else (found["version"], spark.read.parquet(f"{root}/{found['folder']}"))
 
 
-def add_version(df: DataFrame, root: str, name: str) -> tuple[int, DataFrame]:
-    """Write ``df`` as the next version of table ``name`` and enter it in the ledger."""
+def add_version(df: DataFrame, root: str, name: str, version: int | None = None) -> tuple[int, DataFrame]:
+    """Write ``df`` as a version of table ``name``, by default the next one, and enter it in the ledger."""
     spark = df.sparkSession
-    last = newest_version(spark, root, name)
-    version = 0 if last is None else last[0] + 1
+    if version is None:
+        last = newest_version(spark, root, name)
+        version = 0 if last is None else last[0] + 1
     folder = work_folder_name(f"{name}-{version}")
     df.write.parquet(f"{root}/{folder}")
     entry = spark.createDataFrame([(name, version, folder)], LEDGER)

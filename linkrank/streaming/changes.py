@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from linkrank.operators import changes as ch
 from linkrank.operators.topk import top_k_per_group
 from linkrank.sources.versions import add_version, newest_version
-from linkrank.streaming.common import read_batches, run_available, utc_day, write_batch
+from linkrank.streaming.common import (
+    read_batches,
+    rows_to_merge,
+    run_available,
+    snapshot_if_due,
+    utc_day,
+    write_batch,
+)
 
 HOUR_MICROS = 3_600_000_000
 # log2 of the HyperLogLog register count: 2^16 registers, about 0.4% standard error.
@@ -31,6 +38,9 @@ CHANGE_SCHEMA = (
     "event_ts timestamp, ingest_ts timestamp"
 )
 LINK_ROW_SCHEMA = "src string, dst string, last " + ch.LAST_CHANGE_TYPE
+DEGREE_SCHEMA = "src string, out_degree bigint"
+# Batches after which the link and degree tables are merged into a new snapshot.
+SNAPSHOT_EVERY = 20
 
 
 def first_deliveries(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -77,30 +87,32 @@ def dedup_view(spark: SparkSession, root: str) -> DataFrame:
 # --- link state ----------------------------------------------------------------
 
 
-def _link_rows_batch(root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ch.merge_link_rows(ch.change_rows(batch)), f"{root}/links", batch_id)
-
-    return handle
+def add_link_rows(batch: DataFrame, root: str, batch_id: int, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Store the newest change of each link in ``batch`` under ``root/links``."""
+    write_batch(ch.merge_link_rows(ch.change_rows(batch)), f"{root}/links", batch_id)
+    snapshot_if_due(batch.sparkSession, root, "links", LINK_ROW_SCHEMA, ch.merge_link_rows, batch_id, snapshot_every)
 
 
 def run_link_state(
     changes: DataFrame,
     root: str,
     processing_time: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery | None:
     """Fold each batch of changes into per-link newest-change rows under ``root/links``.
 
     The newest-change maximum is idempotent, so no dedup state is needed.
     """
-    return run_available(changes, root, _link_rows_batch(root), processing_time=processing_time)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_link_rows(batch, root, batch_id, snapshot_every)
+
+    return run_available(changes, root, handle, processing_time=processing_time)
 
 
-def link_state_view(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
-    """The merged ``(src, dst, last)`` link table: base links plus all change batches."""
-    log = read_batches(spark, f"{root}/links", LINK_ROW_SCHEMA).drop("batch_id")
-    tables = [log] if base is None else [base, log]
-    return ch.merge_link_rows(*tables)
+def link_state_view(spark: SparkSession, root: str) -> DataFrame:
+    """The merged ``(src, dst, last)`` link table."""
+    return ch.merge_link_rows(rows_to_merge(spark, root, "links", LINK_ROW_SCHEMA))
 
 
 def present_link_state(spark: SparkSession, root: str) -> DataFrame:
@@ -110,26 +122,52 @@ def present_link_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _sum_degrees(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("src").agg(F.sum("out_degree").alias("out_degree")).where(F.col("out_degree") != 0)
+
+
+def start_link_table(base_links: DataFrame, root: str) -> DataFrame:
+    """Make ``base_links`` the first snapshot of ``root/links``, unless there is one already."""
+    spark = base_links.sparkSession
+    kept = newest_version(spark, root, "links")
+    if kept is None:
+        kept = add_version(ch.merge_link_rows(ch.base_link_table(base_links)), root, "links", version=-1)
+    return kept[1]
+
+
 def run_out_degree_live(
     base_links: DataFrame,
     changes: DataFrame,
     root: str,
     processing_time: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery | None:
-    """Keep the dump's link table under ``root/base`` and stream changes into ``root/links``.
+    """Keep the links under ``root/links`` and each page's out-degree under ``root/degrees``.
 
-    The base table is written on the first run only; a restart keeps it if it is
-    complete and resumes the change stream from its checkpoint.
+    Both start from the dump's links on the first run; a restart keeps them and resumes
+    the change stream from its checkpoint. A batch adds what it changes of the degrees,
+    found by looking up the earlier state of just the links it names, so a batch that
+    is run again finds the same.
     """
-    if newest_version(changes.sparkSession, root, "base") is None:
-        add_version(ch.base_link_table(base_links), root, "base")
-    return run_link_state(changes, root, processing_time=processing_time)
+    spark = changes.sparkSession
+    links = start_link_table(base_links, root)
+    if newest_version(spark, root, "degrees") is None:
+        add_version(links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), root, "degrees", version=-1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        add_link_rows(batch, root, batch_id, snapshot_every)
+        added = own.read.schema(LINK_ROW_SCHEMA).parquet(f"{root}/links/batch_id={batch_id}")
+        before = rows_to_merge(own, root, "links", LINK_ROW_SCHEMA, before=batch_id)
+        write_batch(ch.out_degree_changes(before, added), f"{root}/degrees", batch_id)
+        snapshot_if_due(own, root, "degrees", DEGREE_SCHEMA, _sum_degrees, batch_id, snapshot_every)
+
+    return run_available(changes, root, handle, processing_time=processing_time)
 
 
 def out_degree_view(spark: SparkSession, root: str) -> DataFrame:
-    _, base = newest_version(spark, root, "base")
-    present = ch.present_links(link_state_view(spark, root, base))
-    return present.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    """``(src, out_degree)`` of pages with present links, read from the degree table alone."""
+    return _sum_degrees(rows_to_merge(spark, root, "degrees", DEGREE_SCHEMA))
 
 
 # --- hourly counts -------------------------------------------------------------
@@ -249,7 +287,7 @@ def run_validation(
         ok = tagged.where(F.col("status") == "ok").drop("status")
         write_batch(tagged.where(F.col("status") != "ok"), f"{root}/quarantine", batch_id)
         write_batch(ok, f"{root}/clean", batch_id)
-        write_batch(ch.merge_link_rows(ch.change_rows(ok)), f"{root}/links", batch_id)
+        add_link_rows(ok, root, batch_id)
 
     return run_once_each(changes, root, handle, processing_time)
 

@@ -3,7 +3,9 @@
 Each micro-batch writes its result to ``<table>/batch_id=<n>``, overwriting
 that folder if the batch is replayed after a failure, so the tables hold
 every batch exactly once. Readers combine the batch folders with an
-associative aggregate (max, min, sum or a sketch union). The stream's
+associative aggregate (max, min, sum or a sketch union). Tables that live long
+are merged into a snapshot now and then, so that readers open the newest
+snapshot and the batches after it, however many came before. The stream's
 progress lives in ``<root>/_checkpoint``: running the same job again on the
 same root resumes after the last committed batch.
 """
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
+from linkrank.sources.versions import add_version, newest_version
+
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder (replays overwrite it)."""
@@ -37,6 +41,34 @@ def read_batches(spark, table_path: str, schema: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
+def rows_to_merge(spark, root: str, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest snapshot of ``<root>/<table>`` and the rows of all batches after it.
+
+    Batches from number ``before`` on are left out. Older batches are not opened.
+    """
+    snapshot = newest_version(spark, root, table)
+    later = read_batches(spark, f"{root}/{table}", schema)
+    if snapshot is not None:
+        later = later.where(F.col("batch_id") > snapshot[0])
+    if before is not None:
+        later = later.where(F.col("batch_id") < before)
+    later = later.drop("batch_id")
+    return later if snapshot is None else snapshot[1].unionByName(later)
+
+
+def snapshot_if_due(
+    spark, root: str, table: str, schema: str, merge: Callable[[DataFrame], DataFrame], batch_id: int, every: int
+) -> None:
+    """Merge the batches before ``batch_id`` into a new snapshot if it would hold ``every`` more.
+
+    A snapshot's version is the last batch in it. The current batch stays out, since
+    it is run again if the stream stops before it is committed.
+    """
+    newest = newest_version(spark, root, table)
+    if batch_id - 1 - (-1 if newest is None else newest[0]) >= every:
+        add_version(merge(rows_to_merge(spark, root, table, schema, batch_id)), root, table, batch_id - 1)
+
+
 def run_available(
     stream: DataFrame,
     root: str,

@@ -10,6 +10,7 @@ import pytest
 from linkrank.sources import versions
 from linkrank.sources.versions import finished_versions
 from linkrank.operators import algorithms as alg
+from linkrank.operators.closeness import closeness
 from linkrank.plans import algorithms as plans
 from linkrank.plans.dump import links_of
 from linkrank.plans.ranking import RANK_LINKS_SQL
@@ -138,6 +139,64 @@ def test_components_on_chain_and_isolated_loop(spark):
     }
 
 
+def _exact_closeness(edges):
+    onward = defaultdict(set)
+    for s, d in edges:
+        onward[s].add(d)
+    total = {u: 0.0 for e in edges for u in e}
+    for start in total:
+        dist, q = {start: 0}, deque([start])
+        while q:
+            u = q.popleft()
+            for v in onward[u]:
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    total[v] += 1 / dist[v]
+                    q.append(v)
+    return total
+
+
+def test_closeness_near_exact_values(spark, small_dir):
+    want = _exact_closeness([(r.src, r.dst) for r in links_of(spark, small_dir).collect()])
+    got = {r.url: r.closeness for r in plans.central_pages(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[u] == 0 for u in want if want[u] == 0)
+    off = [abs(got[u] - want[u]) for u in want]
+    assert all(o <= max(1, 0.25 * w) for o, w in zip(off, want.values()))
+    assert sum(o <= 0.1 * w for o, w in zip(off, want.values())) >= 0.95 * len(want)
+
+
+def test_closeness_on_a_chain_with_a_loop(spark):
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("a", "a")], "src string, dst string")
+    got = {r.url: r.closeness for r in closeness(links).collect()}
+    assert got == pytest.approx({"a": 0, "b": 1, "c": 1.5, "d": 1 + 1 / 2 + 1 / 3})
+
+
+def test_giant_part_is_split_over_tasks(spark):
+    """With thresholds that fit a small table, adaptive execution splits the largest part's rows."""
+    links = spark.range(20000).selectExpr("'hub' AS src", "concat('page', id) AS dst").unionByName(
+        spark.range(500).selectExpr("concat('left', id) AS src", "concat('right', id) AS dst")
+    )
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        found = alg.weak_components(links)
+        sizes = [r.size for r in found.collect() if r.component == "hub"]
+        assert sizes == [20001] * 20001
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_hops_match_python_bfs(spark, graph_case):
     small_dir, small_links = graph_case
     back = defaultdict(set)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from unittest.mock import Mock
 
 import duckdb
@@ -12,6 +13,7 @@ from linkrank.plans import changes
 from linkrank.streaming import changes as sc
 from linkrank.streaming import dump as sd
 from linkrank.sources.tables import stream_table
+from linkrank.sources.versions import newest_version
 from linkrank.plans.ranking import RANK_LINKS_SQL
 from tests.oracle import assert_same, duck_result
 
@@ -107,15 +109,13 @@ def test_streamed_dump_over_several_batches(spark, small_dir, scratch_dir, monke
 
 
 def test_merging_the_same_changes_twice_changes_nothing(spark, small_dir, scratch_dir):
-    from linkrank.operators import changes as ch
     from linkrank.plans.dump import links_of
     from linkrank.sources.tables import read_table
 
-    base = os.path.join(scratch_dir, "v0")
-    ch.base_link_table(links_of(spark, small_dir)).write.parquet(base)
+    sc.start_link_table(links_of(spark, small_dir), scratch_dir)
     feed = read_table(spark, small_dir, "link_changes")
-    once = changes.merge_into_link_table(spark, base, feed, os.path.join(scratch_dir, "v1"))
-    twice = changes.merge_into_link_table(spark, os.path.join(scratch_dir, "v1"), feed, os.path.join(scratch_dir, "v2"))
+    once = changes.merge_into_link_table(spark, scratch_dir, feed, 0)
+    twice = changes.merge_into_link_table(spark, scratch_dir, feed, 1)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.groupBy("src", "dst").count().where("count > 1").count() == 0
 
@@ -133,6 +133,28 @@ def test_out_degree_live_resumes_with_kept_base(spark, medium_dir, scratch_dir):
     assert_same(sc.out_degree_view(spark, root), medium_dir, changes.STREAM_OUT_DEGREE_LIVE_SQL, ["src"])
 
 
+def test_snapshots_replace_the_batches_before_them(spark, small_dir, scratch_dir):
+    """After many batches readers open the newest snapshot and later batches; a batch that is run again changes nothing."""
+    from linkrank.plans.dump import links_of
+
+    folder, parts = _split_table(small_dir, "link_changes", scratch_dir, parts=6, order="hash(change_id)")
+    for p in parts:
+        os.rename(p, os.path.join(folder, os.path.basename(p)))
+    root = os.path.join(scratch_dir, "degrees")
+    feed = stream_table(spark, scratch_dir, "link_changes", 1)
+    sc.run_out_degree_live(links_of(spark, small_dir), feed, root, snapshot_every=2)
+    assert newest_version(spark, root, "links")[0] == newest_version(spark, root, "degrees")[0] == 3
+    for view in (sc.link_state_view, sc.out_degree_view):
+        plan = view(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ > 3\)", plan)
+    assert_same(sc.out_degree_view(spark, root), small_dir, changes.STREAM_OUT_DEGREE_LIVE_SQL, ["src"])
+    # Without its commit, the last batch runs again on restart.
+    os.rename(f"{root}/_checkpoint/commits/5", f"{scratch_dir}/commit-5")
+    os.rename(f"{root}/_checkpoint/commits/.5.crc", f"{scratch_dir}/commit-5.crc")
+    sc.run_out_degree_live(links_of(spark, small_dir), feed, root, snapshot_every=2)
+    assert_same(sc.out_degree_view(spark, root), small_dir, changes.STREAM_OUT_DEGREE_LIVE_SQL, ["src"])
+
+
 def test_continuous_trigger_returns_a_running_query(spark, small_dir, scratch_dir):
     root = os.path.join(scratch_dir, "continuous")
     query = sc.run_dedup(stream_table(spark, small_dir, "link_changes"), root, processing_time="1 second")
