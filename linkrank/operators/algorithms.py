@@ -203,10 +203,15 @@ def weak_components(links: DataFrame) -> DataFrame:
     then has plain shuffles on both sides, so adaptive execution can split the rows of a
     hub or of a giant part over several tasks, or needs no shuffle where the table is small.
     """
-    spark = links.sparkSession
-    root = work_dir(spark, "components")
+    root = work_dir(links.sparkSession, "components")
     links = materialize(links.select("src", "dst"), "links", f"{root}/links")
-    pairs = materialize(_undirected(links), "pairs", f"{root}/round=0")
+    # Two rounds with equal pairs have equal digests, taken while the pairs are written.
+    digest = (
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("a", "b")).alias("mixed"),
+        F.sum(F.hash("a", "b").cast("long")).alias("total"),
+    )
+    pairs, before = materialize_observed(_undirected(links), f"{root}/round=0", *digest)
     for k in count(1):
         nbr = _both_ways(pairs)
         low = materialize(nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
@@ -215,13 +220,10 @@ def weak_components(links: DataFrame) -> DataFrame:
         nbr2 = _both_ways(pairs_l).where(F.col("v") < F.col("u"))
         low2 = materialize(nbr2.groupBy("u").agg(F.min("v").alias("m")), "least")
         small = nbr2.join(low2, "u").select("v", "m").unionByName(low2.select(F.col("u").alias("v"), "m"))
-        new = materialize(_canonical("v", "m", small), "pairs", f"{root}/round={k}")
-        changed = new.join(pairs, ["a", "b"], "left_anti").limit(1).count() + pairs.join(
-            new, ["a", "b"], "left_anti"
-        ).limit(1).count()
-        pairs = new
-        if changed == 0:
+        pairs, after = materialize_observed(_canonical("v", "m", small), f"{root}/round={k}", *digest)
+        if after == before:
             break
+        before = after
     nbr = _both_ways(pairs)
     label = nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     urls = links.select(F.col("src").alias("url")).unionByName(links.select(F.col("dst").alias("url"))).distinct()
