@@ -4,23 +4,23 @@ A document is the set of its word shingles. Exact copies are set aside first. Ea
 set gets a sketch: per register the smallest of its hashes, read as an exponential
 variable and rounded to a power of a base, so that registers merge by taking the larger
 one, and equal registers are the likelier the more alike two sets are. Documents that
-agree in a band of registers belong to one candidate group. Within a group, the
-registers of two documents give their similarity by maximum likelihood, and pairs that
-may be similar enough are confirmed on their whole sets.
+agree in a band of registers meet, and their registers give their similarity by maximum
+likelihood. Only those that may be similar enough form a candidate group, so text that many
+documents share doesn't chain them together. Within a group, links are confirmed on whole sets.
 
-Groups are searched in blocks of bounded size, every two blocks of a group together, and
-a search leaves out documents already known to be linked. Neither memory nor the number
-of links therefore grows with the square of a group.
+Both searches work on blocks of bounded size, every two blocks that belong together in one
+task, and leave out documents already known to be linked. Neither memory nor the number of
+links therefore grows with the square of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.hashes import blocks, hash_sequences, hash_words, mix
@@ -36,6 +36,8 @@ BASE = 1.02
 FACTORS = np.random.default_rng(7).integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # Pairs whose estimate is this far below the threshold, six deviations, are not compared in full.
 MARGIN = 0.18
+# Documents of one block that are compared by their registers.
+BLOCK_SKETCHES = 10_000
 # Shingles of one block of a candidate group.
 BLOCK_SHINGLES = 4_000_000
 
@@ -100,32 +102,61 @@ def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("version", "doc_id", "text").mapInArrow(run, SKETCH)
 
 
-def link_block(docs: pd.DataFrame, length: int, threshold: int) -> list[tuple[int, int]]:
-    """Links (row, row) that connect all similar ``docs`` (row, text, registers) with each other.
+def connect(rows: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> pd.DataFrame:
+    """Links (src, dst) that connect all similar ``rows`` with each other.
 
-    A search from each document in turn reaches only those not reached before.
+    ``alike`` tells which of the given positions are similar to one. A search from each
+    row in turn reaches only those not reached before.
     """
-    rows = docs["row"].to_numpy()
-    sets = [s for _, s in shingle_sets(pa.array(docs["text"], pa.string()), length)]
-    sizes = np.array([len(s) for s in sets])
-    registers = np.stack([np.frombuffer(r, np.uint16) for r in docs["registers"]])
     links, left = [], np.arange(len(rows))
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             i = reached.pop()
-            near = 100 * np.minimum(sizes[i], sizes[left]) >= threshold * np.maximum(sizes[i], sizes[left])
-            at = np.flatnonzero(near)
-            alike = estimate_similarity(registers[i], registers[left[at]], sizes[i], sizes[left[at]])
-            linked = []
-            for k in at[alike >= threshold / 100 - MARGIN]:
-                common = len(np.intersect1d(sets[i], sets[left[k]], assume_unique=True))
-                if 100 * common >= threshold * (sizes[i] + sizes[left[k]] - common):
-                    linked.append(k)
-            reached += left[linked].tolist()
-            links += [(int(rows[i]), int(rows[j])) for j in left[linked]]
-            left = np.delete(left, linked)
-    return links
+            found = alike(i, left)
+            reached += found.tolist()
+            links += [(rows[i], rows[j]) for j in found]
+            left = np.setdiff1d(left, found, assume_unique=True)
+    return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
+
+
+def compare_registers(docs: pd.DataFrame, threshold: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which ``docs`` (registers, n_shingles) may be similar enough to one of them."""
+    sizes = docs["n_shingles"].to_numpy()
+    registers = np.stack([np.frombuffer(r, np.uint16) for r in docs["registers"]])
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        smaller, larger = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
+        others = others[100 * smaller >= threshold * larger]
+        similarity = estimate_similarity(registers[i], registers[others], sizes[i], sizes[others])
+        return others[similarity >= threshold / 100 - MARGIN]
+
+    return alike
+
+
+def compare_sets(docs: pd.DataFrame, length: int, threshold: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which ``docs`` (text, registers, n_shingles) are similar to one of them."""
+    sets = [s for _, s in shingle_sets(pa.array(docs["text"], pa.string()), length)]
+    candidates = compare_registers(docs, threshold)
+
+    def similar(i: int, j: int) -> bool:
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * common >= threshold * (len(sets[i]) + len(sets[j]) - common)
+
+    return lambda i, others: np.array([j for j in candidates(i, others) if similar(i, j)], int)
+
+
+def pair_blocks(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """``members`` (group, row, ...) once for each two blocks ``a`` and ``b`` in which they are searched.
+
+    A group's blocks are dealt by hash and hold about ``limit`` of ``weight`` each.
+    """
+    blocks = members.groupBy("group").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    placed = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
+    paired = placed.withColumn("other", other).where((F.col("blocks") == 1) | (F.col("block") != F.col("other")))
+    both = F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
+    return paired.select(*members.columns, *both)
 
 
 def find_near_duplicates(docs: DataFrame, length: int = 3, threshold: int = 85) -> DataFrame:
@@ -148,24 +179,21 @@ def find_near_duplicates(docs: DataFrame, length: int = 3, threshold: int = 85)
         .agg(F.min("doc_id").alias("first"), F.min_by(F.struct("version", "registers", "bands", "n_shingles"), "doc_id").alias("own"))
     )
     firsts = materialize(copies.select("content", "first", "own.*"), "distinct-sets")
-    banded = firsts.select("first", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("first").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = banded.join(leaders, "band").where("first <> leader").select(F.col("first").alias("src"), F.col("leader").alias("dst"))
-    groups = weak_components(candidates.distinct())
-
-    # A group's blocks are numbered by hash; each pair of them is searched in one task.
-    member = firsts.select(F.col("first").alias("url"), "version", "registers", "n_shingles").join(groups, "url")
-    weight = member.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = member.join(weight, "component").withColumn("block", F.pmod(F.xxhash64("url"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
-    paired = placed.withColumn("other", other).where((F.col("blocks") == 1) | (F.col("block") != F.col("other")))
-    texts = keyed.withColumnRenamed("doc_id", "url")
-    tasks = materialize(paired, "search-blocks").join(texts, ["url", "version"]).select(
-        "component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
-        F.col("url").alias("row"), "text", "registers",
-    )
-    search = lambda group: pd.DataFrame(link_block(group, length, threshold), columns=["src", "dst"], dtype="int64")
-    links = tasks.groupBy("component", "a", "b").applyInPandas(search, "src long, dst long")
+    own = firsts.select(F.col("first").alias("row"), "version", "registers", "n_shingles")
+
+    # All documents of a band meet at the smallest id among them, once for all the bands that share it.
+    banded = firsts.select(F.col("first").alias("row"), F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("row").alias("group"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = materialize(banded.join(leaders, "band").select("group", "row").distinct(), "shared-bands")
+    sketches = pair_blocks(met, F.lit(1), BLOCK_SKETCHES).join(own.drop("version"), "row")
+    estimate = lambda docs: connect(docs["row"].to_numpy(), compare_registers(docs, threshold))
+    candidates = sketches.groupBy("group", "a", "b").applyInPandas(estimate, "src long, dst long")
+    groups = weak_components(candidates).select(F.col("url").alias("row"), F.col("component").alias("group"))
+
+    tasks = materialize(pair_blocks(own.join(groups, "row"), F.col("n_shingles"), BLOCK_SHINGLES), "search-blocks")
+    texts = tasks.join(keyed.withColumnRenamed("doc_id", "row"), ["row", "version"])
+    confirm = lambda docs: connect(docs["row"].to_numpy(), compare_sets(docs, length, threshold))
+    links = texts.groupBy("group", "a", "b").applyInPandas(confirm, "src long, dst long")
     linked = weak_components(links).select(F.col("url").alias("first"), "component")
     named = materialize(firsts.select("content", "first").join(linked, "first", "left"), "components")
     return sketched.join(named, "content", "left").select(

@@ -94,13 +94,21 @@ def components(texts, length, threshold):
     return {i: (len(sets[i]), root(i)) for i in sets}
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 2000])
-def test_near_duplicate_groups(docs, texts, block, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+@pytest.mark.parametrize("shingles, sketches", [(near_duplicates.BLOCK_SHINGLES, near_duplicates.BLOCK_SKETCHES), (2000, 3)])
+def test_near_duplicate_groups(docs, texts, shingles, sketches, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SKETCHES", sketches)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.find_near_duplicates(docs).collect()}
     assert found == components(texts, 3, 85)
 
 
+def test_registered_near_duplicates(spark, odd_dir, texts):
+    found = {r.doc_id: tuple(r)[1:] for r in near_duplicates.document_near_duplicates(spark, odd_dir).collect()}
+    given = {i: text for i, text in texts.items() if i in found}
+    assert found == {i: (n, group, i == group) for i, (n, group) in components(given, 3, 85).items()}
+    assert len(found) == spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
+
+
 def test_repeated_passages(docs, texts):
     seen, want = set(), {}
     for doc_id, text in sorted(texts.items()):
