@@ -21,17 +21,34 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.page_keys import keyed_links, with_urls
 from linkrank.operators.ranking import (
+    BASE,
     DAMPING,
     build_rank_graph,
     contributions,
     initial_ranks,
     rank_round,
 )
-from linkrank.session import materialize, materialize_observed, work_dir
+from linkrank.session import materialize, materialize_observed, work_dir, work_folder_name
 from linkrank.sources.versions import add_version, newest_version
 
 
+def _dangling_mass(flag: str, present: bool):
+    """Observed metric: total rank of rows whose ``flag`` says they have no out-links."""
+    dangling = F.col(flag) if present else F.col(flag).isNull()
+    return F.coalesce(F.sum(F.when(dangling, F.col("rank"))), F.lit(0.0)).alias("dangling_mass")
+
+
+def _vertices(links: DataFrame) -> DataFrame:
+    """``(url, dangling)`` for every page named by a link."""
+    urls = links.select(F.col("src").alias("url")).unionByName(links.select(F.col("dst").alias("url")))
+    sources = links.select(F.col("src").alias("url")).distinct().withColumn("has_out", F.lit(True))
+    return urls.distinct().join(sources, "url", "left").select(
+        "url", F.col("has_out").isNull().alias("dangling")
+    )
+
+
 def _round_with_change_count(prev: DataFrame, cur: DataFrame, tol: float, path: str) -> tuple[DataFrame, int]:
     """Write ``cur`` to ``path`` and count, in the same job, pages that moved.
 
@@ -73,21 +90,6 @@ def converged_ranks(links: DataFrame, tol: float = 1e-10, max_rounds: int = 200)
         g.unpersist()
 
 
-def _vertices(links: DataFrame) -> DataFrame:
-    """``(url, dangling)`` for every page named by a link."""
-    urls = links.select(F.col("src").alias("url")).unionByName(links.select(F.col("dst").alias("url")))
-    sources = links.select(F.col("src").alias("url")).distinct().withColumn("has_out", F.lit(True))
-    return urls.distinct().join(sources, "url", "left").select(
-        "url", F.col("has_out").isNull().alias("dangling")
-    )
-
-
-def _dangling_mass(flag: str, present: bool):
-    """Observed metric: total rank of rows whose ``flag`` says they have no out-links."""
-    dangling = F.col(flag) if present else F.col(flag).isNull()
-    return F.coalesce(F.sum(F.when(dangling, F.col("rank"))), F.lit(0.0)).alias("dangling_mass")
-
-
 def normalized_ranks(links: DataFrame, rounds: int = 20, damping: float = DAMPING) -> DataFrame:
     """Textbook ranking: p0 = 1/N; p' = (1-d)/N + d * (inflow + dangling mass / N).
 
@@ -204,7 +206,7 @@ def weak_components(links: DataFrame) -> DataFrame:
     hub or of a giant part over several tasks, or needs no shuffle where the table is small.
     """
     root = work_dir(links.sparkSession, "components")
-    links = materialize(links.select("src", "dst"), "links", f"{root}/links")
+    links, pages = keyed_links(links)
     # Two rounds with equal pairs have equal digests, taken while the pairs are written.
     digest = (
         F.count(F.lit(1)).alias("n"),
@@ -226,13 +228,10 @@ def weak_components(links: DataFrame) -> DataFrame:
         before = after
     nbr = _both_ways(pairs)
     label = nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    urls = links.select(F.col("src").alias("url")).unionByName(links.select(F.col("dst").alias("url"))).distinct()
-    labelled = urls.join(label.withColumnRenamed("u", "url"), "url", "left").select(
-        "url", F.coalesce("component", "url").alias("component")
-    )
+    labelled = pages.join(label.withColumnRenamed("u", "page"), "page", "left").select("url", F.coalesce("component", "page").alias("part"))
     labelled = materialize(labelled, "labels")
-    sizes = materialize(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "sizes")
-    return labelled.join(sizes, "component").select("url", "component", "size")
+    parts = labelled.groupBy("part").agg(F.min("url").alias("component"), F.count(F.lit(1)).alias("size"))
+    return labelled.join(materialize(parts, "sizes"), "part").select("url", "component", "size")
 
 
 def hops_to(links: DataFrame, target: str) -> DataFrame:
