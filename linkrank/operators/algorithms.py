@@ -123,30 +123,28 @@ def personalized_ranks(links: DataFrame, seed: str, rounds: int = 20, damping: f
 
     p'(v) = d * inflow(v) + [v = seed] * ((1 - d) + d * dangling mass). Only
     pages with positive rank are kept, so the state stays as small as the
-    neighbourhood the walk has reached. The dangling mass of each round is
-    observed while that round is written.
+    neighbourhood the walk has reached. As ranks sum to one, the seed gets what a round
+    doesn't pass along links; the sum passed on is observed while the round is written.
     """
     spark = links.sparkSession
-    g = build_rank_graph(links)
+    links, pages = keyed_links(links)
+    start = pages.where(F.col("url") == seed).first()
+    if start is None:
+        return spark.createDataFrame([], "url string, rank double")
+    g = build_rank_graph(links, stored=True)
     root = work_dir(spark, "personalized")
     try:
-        present = g.edges().where((F.col("src") == seed) | (F.col("dst") == seed)).limit(1).count()
-        if not present:
-            return spark.createDataFrame([], "url string, rank double")
-        has_out = g.degrees.select(F.col("src").alias("url"), F.lit(True).alias("has_out"))
-        mass = _dangling_mass("has_out", present=False)
-        start = spark.createDataFrame([(seed, 1.0)], "url string, rank double").join(has_out, "url", "left")
-        ranks, seen = materialize_observed(start, f"{root}/round=0", mass, columns=["url", "rank"])
-        for k in range(1, rounds + 1):
+        at_seed = spark.createDataFrame([(start["page"], 0.0)], "url long, rank double")
+        passed, total = at_seed, 0.0
+        for k in range(rounds + 1):
+            restart = F.when(F.col("url") == start["page"], F.lit(1 - total)).otherwise(F.lit(0.0))
+            ranks = passed.select("url", (F.col("rank") + restart).alias("rank")).where("rank > 0")
+            if k == rounds:
+                return with_urls(ranks, pages).select("url", "rank")
             inflow = contributions(g, ranks).select(F.col("dst").alias("url"), (F.col("share") * damping).alias("rank"))
-            restart = spark.createDataFrame(
-                [(seed, (1 - damping) + damping * seen["dangling_mass"])], "url string, rank double"
-            )
-            new = inflow.unionByName(restart).groupBy("url").agg(F.sum("rank").alias("rank")).where(F.col("rank") > 0)
-            ranks, seen = materialize_observed(
-                new.join(has_out, "url", "left"), f"{root}/round={k}", mass, columns=["url", "rank"]
-            )
-        return ranks
+            inflow = inflow.unionByName(at_seed).groupBy("url").agg(F.sum("rank").alias("rank"))
+            passed, seen = materialize_observed(inflow, f"{root}/round={k + 1}", F.sum("rank").alias("total"))
+            total = seen["total"]
     finally:
         g.unpersist()
 
