@@ -232,26 +232,33 @@ def weak_components(links: DataFrame) -> DataFrame:
     return labelled.join(materialize(parts, "sizes"), "part").select("url", "component", "size")
 
 
-def hops_to(links: DataFrame, target: str) -> DataFrame:
-    """``(url, hops)``: fewest links from each page to ``target`` along link direction.
+def levels_from(links: DataFrame, start: int) -> DataFrame:
+    """``(page, hops)``: fewest links from page ``start`` to each page of ``links`` that has a path from there.
 
-    Breadth-first search backwards from ``target``. Spark broadcasts a small
-    frontier to the link scan, so a hub with millions of in-links never lands in
-    one task, and joins a larger one by shuffling. Visited pages are kept as
-    written round tables.
+    Breadth-first search over the cached neighbour lists, so a level moves only the pages
+    found last and those seen before. Each level is one job and one written table.
     """
     spark = links.sparkSession
-    root = work_dir(spark, "hops")
-    # Every level scans the links, so they are written once rather than recomputed.
-    links = materialize(links.select("src", "dst"), "links", f"{root}-links")
-    has_target = links.where((F.col("src") == target) | (F.col("dst") == target)).limit(1).count()
-    if not has_target:
-        return spark.createDataFrame([], "url string, hops int")
-    # Each level is written to root/hops=<k> holding only urls; k comes back as a partition column.
-    frontier = materialize(spark.createDataFrame([(target,)], "url string"), "hops", f"{root}/hops=0")
-    for k in count(1):
-        visited = spark.read.parquet(root).select("url")
-        step = links.join(frontier.select(F.col("url").alias("dst")), "dst").select(F.col("src").alias("url"))
-        frontier = materialize(step.distinct().join(visited, "url", "left_anti"), "hops", f"{root}/hops={k}")
-        if frontier.isEmpty():
-            return spark.read.parquet(root).select("url", F.col("hops").cast("int").alias("hops"))
+    g = build_rank_graph(links, stored=True)
+    root = work_dir(spark, "levels")
+    try:
+        last = materialize(spark.createDataFrame([(start,)], "page long"), "levels", f"{root}/hops=0")
+        for k in count(1):
+            seen = spark.read.parquet(root).select("page")
+            found = contributions(g, last.select(F.col("page").alias("url"), F.lit(1.0).alias("rank")))
+            found = found.select(F.col("dst").alias("page")).distinct().join(seen, "page", "left_anti")
+            last, metrics = materialize_observed(found, f"{root}/hops={k}", F.count(F.lit(1)).alias("n"))
+            if metrics["n"] == 0:
+                return spark.read.parquet(root).select("page", F.col("hops").cast("int").alias("hops"))
+    finally:
+        g.unpersist()
+
+
+def hops_to(links: DataFrame, target: str) -> DataFrame:
+    """``(url, hops)``: fewest links from each page to ``target`` along link direction."""
+    links, pages = keyed_links(links)
+    hub = pages.where(F.col("url") == target).first()
+    if hub is None:
+        return links.sparkSession.createDataFrame([], "url string, hops int")
+    backwards = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return levels_from(backwards, hub["page"]).join(pages, "page").select("url", "hops")
