@@ -34,21 +34,6 @@ from linkrank.session import materialize, materialize_observed, work_dir, work_f
 from linkrank.sources.versions import add_version, newest_version
 
 
-def _dangling_mass(flag: str, present: bool):
-    """Observed metric: total rank of rows whose ``flag`` says they have no out-links."""
-    dangling = F.col(flag) if present else F.col(flag).isNull()
-    return F.coalesce(F.sum(F.when(dangling, F.col("rank"))), F.lit(0.0)).alias("dangling_mass")
-
-
-def _vertices(links: DataFrame) -> DataFrame:
-    """``(url, dangling)`` for every page named by a link."""
-    urls = links.select(F.col("src").alias("url")).unionByName(links.select(F.col("dst").alias("url")))
-    sources = links.select(F.col("src").alias("url")).distinct().withColumn("has_out", F.lit(True))
-    return urls.distinct().join(sources, "url", "left").select(
-        "url", F.col("has_out").isNull().alias("dangling")
-    )
-
-
 def _round_with_change_count(prev: DataFrame, cur: DataFrame, tol: float, path: str) -> tuple[DataFrame, int]:
     """Write ``cur`` to ``path`` and count, in the same job, pages that moved.
 
@@ -93,27 +78,25 @@ def converged_ranks(links: DataFrame, tol: float = 1e-10, max_rounds: int = 200)
 def normalized_ranks(links: DataFrame, rounds: int = 20, damping: float = DAMPING) -> DataFrame:
     """Textbook ranking: p0 = 1/N; p' = (1-d)/N + d * (inflow + dangling mass / N).
 
-    The dangling mass of each round is observed while that round is written.
+    As ranks sum to one, all that a round doesn't pass along links is what its pages share
+    evenly. The sum passed on is observed while the round is written.
     """
-    spark = links.sparkSession
-    g = build_rank_graph(links)
-    root = work_dir(spark, "normalized")
+    links, pages = keyed_links(links)
+    n = pages.count()
+    if n == 0:
+        return pages.select("url", F.lit(0.0).alias("rank"))
+    g = build_rank_graph(links, stored=True)
+    root = work_dir(links.sparkSession, "normalized")
     try:
-        vertices = materialize(_vertices(g.edges()), "vertices", f"{root}/vertices")
-        n = vertices.count()
-        if n == 0:
-            return spark.createDataFrame([], "url string, rank double")
-        mass = _dangling_mass("dangling", present=True)
-        ranks, seen = materialize_observed(vertices.withColumn("rank", F.lit(1.0 / n)), f"{root}/round=0", mass)
+        # Pages that no page links to only get their even share.
+        unfed = pages.join(links.select(F.col("dst").alias("page")), "page", "left_anti")
+        unfed = materialize(unfed.select(F.col("page").alias("url"), F.lit(0.0).alias("rank")), "unfed", f"{root}/unfed")
+        ranks = pages.select(F.col("page").alias("url"), F.lit(1.0 / n).alias("rank"))
         for k in range(1, rounds + 1):
-            dangling_mass = seen["dangling_mass"]
-            totals = contributions(g, ranks).groupBy(F.col("dst").alias("url")).agg(F.sum("share").alias("total"))
-            spread = (1 - damping) / n + damping * dangling_mass / n
-            new = vertices.join(totals, "url", "left").select(
-                "url", "dangling", (damping * F.coalesce("total", F.lit(0.0)) + spread).alias("rank")
-            )
-            ranks, seen = materialize_observed(new, f"{root}/round={k}", mass)
-        return ranks.select("url", "rank")
+            inflow = contributions(g, ranks).groupBy(F.col("dst").alias("url")).agg((F.sum("share") * damping).alias("rank"))
+            passed, seen = materialize_observed(inflow, f"{root}/round={k}", F.sum("rank").alias("total"))
+            ranks = passed.unionByName(unfed).select("url", (F.col("rank") + (1 - seen["total"]) / n).alias("rank"))
+        return with_urls(ranks, pages).select("url", "rank")
     finally:
         g.unpersist()
 
