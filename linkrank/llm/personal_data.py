@@ -167,27 +167,29 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, FOUND)
 
 
-def accept(found: DataFrame, max_examples: int, precision: float) -> DataFrame:
+def accept(found: DataFrame, precision: float) -> DataFrame:
     """(row, kind, start, end, score) of the proposed spans that the trees accept.
 
-    The trees see at most about ``max_examples`` strict matches, chosen by a hash of their
-    features. A kind's threshold is the lowest score from which on at least ``precision`` of the held-out matches
+    Strict matches with equal features are one example with their number as its weight. Three
+    quarters of these, by a hash of the features, teach the trees, and the others are held out.
+    A kind's threshold is the lowest score from which on at least ``precision`` of the held-out matches
     are right. A kind without such a score accepts nothing.
     """
-    examples = found.select(F.inline("examples")).withColumn("draw", F.pmod(F.xxhash64("features"), F.lit(1_000_000)))
-    kinds = examples.groupBy("label").count().collect()  # two rows
+    alike = found.select(F.inline("examples")).groupBy("features", "label").agg(F.count("*").cast("double").alias("weight"))
+    examples = materialize(alike.withColumn("vector", array_to_vector("features")), "span-examples")
+    held_out = F.pmod(F.xxhash64("features"), F.lit(4)) == 0
+    kinds = examples.where(~held_out).select("label").distinct().collect()  # two rows
     proposed = found.select("row", F.inline("proposed"))
     if len(kinds) < 2:
         return proposed.select("row", "kind", "start", "end", F.lit(0.0).alias("score")).limit(0)
-    share = min(1.0, max_examples / sum(n for _, n in kinds)) * 1_000_000
-    drawn = materialize(examples.where(F.col("draw") < share).withColumn("vector", array_to_vector("features")), "span-examples")
-    held_out = F.col("draw") % 4 == 0
-    learner = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=4, seed=7)
-    model = learner.fit(drawn.where(~held_out))
+    learner = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=7)
+    model = learner.fit(examples.where(~held_out))
     scored = lambda df: model.transform(df).withColumn("score", F.round(F.get(vector_to_array("probability"), F.lit(1)), 3))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.array_position(F.slice("features", 1, len(KINDS)), 1.0).cast("int"))
     # At most 1,001 scores per kind.
-    tried = scored(drawn.where(held_out)).groupBy(kind.alias("kind"), "score").agg(F.count("*").alias("n"), F.sum("label").alias("right"))
+    tried = scored(examples.where(held_out)).groupBy(kind.alias("kind"), "score").agg(
+        F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")
+    )
     thresholds = {}
     seen: dict[str, tuple[float, float]] = {}
     for name, score, n, right in sorted(tried.select("kind", "score", "n", "right").collect(), key=lambda r: -r["score"]):
@@ -200,7 +202,7 @@ def accept(found: DataFrame, max_examples: int, precision: float) -> DataFrame:
     return scored(vectors).where(F.col("score") >= limit).select("row", "kind", "start", "end", "score")
 
 
-def find_personal_data(docs: DataFrame, max_examples: int = 100_000, precision: float = 0.98) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """doc_id, ``base`` (the certain spans) and ``spans`` (all) of each row of ``docs`` (doc_id, text).
 
     A span has a kind, a start and an end in characters. Of accepted spans that overlap, the
@@ -209,7 +211,7 @@ def find_personal_data(docs: DataFrame, max_examples: int = 100_000, precision:
     Without both right and wrong strict matches to learn from, only certain spans are found.
     """
     found = materialize(find_candidates(docs), "personal-data")
-    accepted = accept(found, max_examples, precision)
+    accepted = accept(found, precision)
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("worse"), "start", "end", "kind")))
     more = accepted.groupBy("row").agg(ranked.alias("more"))
     clear = lambda kept, x: ~F.exists(kept, lambda y: (y["start"] < x["end"]) & (y["end"] > x["start"]))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkrank.llm import personal_data
 from linkrank.llm.personal_data import document_personal_data, find_personal_data, passes_luhn, redact, strict_matches, valid
 
 PATTERNS = {
@@ -87,3 +88,17 @@ def test_other_spellings_are_learnt(spark):
 
 def test_redact():
     assert redact("call +1 555 now", [("phone", 5, 11), ("card", 6, 11)]) == "call [phone] now"
+
+
+def test_all_matches_teach_the_trees(spark, monkeypatch):
+    """However many matches there are, each one counts. The features are made up."""
+    learnt = []
+    monkeypatch.setattr(personal_data, "materialize", lambda df, name: learnt.append(df.cache()) or learnt[-1])
+    n = 60_000
+    example = lambda label: f"named_struct('features', transform(sequence(1, 15), x -> double(x = 3 or x = 6 and {label})), 'label', double({label}))"
+    found = spark.range(n).selectExpr(
+        "id as row", f"array({example('true')}, {example('false')}) as examples",
+        "cast(array() as array<struct<kind:string,start:int,end:int,features:array<double>>>) as proposed",
+    )
+    assert personal_data.accept(found, 0.98).collect() == []
+    assert learnt[0].groupBy().sum("weight").first()[0] == 2 * n
