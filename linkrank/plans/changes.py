@@ -19,8 +19,8 @@ from linkrank.plans.dump import links_of, stored_links
 from linkrank.plans.rankfiles import PARSED_LINES_CTE
 from linkrank.plans.sql import TRIPLES_CTE, rank_ctes, ranked_sql
 from linkrank.session import materialize, work_dir
-from linkrank.sources.sinks import write_dump
-from linkrank.sources.tables import read_table, read_text_dump, stream_table
+from linkrank.sources.sinks import can_be_stated, dump_lines, write_dump
+from linkrank.sources.tables import read_table, stream_table
 from linkrank.streaming import changes as sc
 from linkrank.streaming import dump as sd
 from linkrank.streaming import rankfiles as sr
@@ -97,7 +97,9 @@ def updated_dump(spark: SparkSession, data_dir: str, path: str | None = None) ->
     merged = ch.merge_link_rows(ch.base_link_table(links_of(spark, data_dir)), ch.change_rows(_changes(spark, data_dir)))
     links = materialize(ch.present_links(merged).select("src", "dst"), "current-links")
     write_dump(links, out, LINK_PREDICATE).write.mode("errorifexists").parquet(f"{out}-left-out")
-    return number_all(read_text_dump(spark, out), [F.asc("value")], "line_no").select("line_no", "value")
+    # Numbered from the table of links, as unpacking the files takes far longer.
+    lines = dump_lines(links.where(can_be_stated()), LINK_PREDICATE)
+    return number_all(lines, [F.asc("value")], "line_no").select("line_no", "value")
 
 
 UPDATED_DUMP_SQL = rf"""WITH {MERGED_CTE},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.quoting import compact_line, tuple_line
@@ -36,6 +36,11 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
+def can_be_stated() -> Column:
+    """Whether a link (src, dst) can be a dump line: neither end is empty or holds white space."""
+    return F.coalesce(F.col("src").rlike(NO_WHITESPACE) & F.col("dst").rlike(NO_WHITESPACE), F.lit(False))
+
+
 def write_dump(links: DataFrame, path: str, predicate: str) -> DataFrame:
     """Write ``(src, dst)`` links as a sorted bzip2 link dump to the new folder ``path``.
 
@@ -43,9 +48,8 @@ def write_dump(links: DataFrame, path: str, predicate: str) -> DataFrame:
     the links that can't be stated as a line, as an end is empty or holds white space.
     """
     refuse_existing(links.sparkSession, path)
-    stated = F.coalesce(F.col("src").rlike(NO_WHITESPACE) & F.col("dst").rlike(NO_WHITESPACE), F.lit(False))
-    dump_lines(links.where(stated), predicate).orderBy("value").write.option("compression", "bzip2").text(path)
-    return links.where(~stated)
+    dump_lines(links.where(can_be_stated()), predicate).orderBy("value").write.option("compression", "bzip2").text(path)
+    return links.where(~can_be_stated())
 
 
 def dump_lines(links: DataFrame, predicate: str) -> DataFrame:
