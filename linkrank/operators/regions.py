@@ -14,7 +14,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.algorithms import levels_from
 from linkrank.operators.graph import page_degrees
+from linkrank.operators.page_keys import keyed_links
 from linkrank.session import materialize, materialize_observed, work_dir
 
 def rows() -> Column:
@@ -39,13 +41,14 @@ def search(steps: DataFrame, starts: DataFrame, keys: list[str], name: str) -> D
             return spark.read.parquet(root).select(*keys, "url")
 
 
-def reach_both_ways(links: DataFrame, start: str) -> DataFrame:
+def reach_both_ways(links: DataFrame, start: int) -> DataFrame:
     """``(url, from_start, to_start)`` of all pages with a path from or to ``start``."""
-    step = lambda way, a, b: F.struct(F.lit(way).alias("way"), F.col(a).alias("url"), F.col(b).alias("next"))
-    steps = materialize(links.select(F.inline(F.array(step("from", "src", "dst"), step("to", "dst", "src")))), "steps")
-    starts = links.sparkSession.createDataFrame([("from", start), ("to", start)], "way string, url string")
-    found = search(steps, starts, ["way"], "reach")
-    return found.groupBy("url").agg(*[F.max(F.col("way") == way).alias(f"{way}_start") for way in ("from", "to")])
+    backwards = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    found = [
+        levels_from(steps, start).select(F.col("page").alias("url"), F.lit(True).alias(way))
+        for steps, way in ((links, "from_start"), (backwards, "to_start"))
+    ]
+    return found[0].join(found[1], "url", "full_outer").na.fill(False)
 
 
 def _trim(links: DataFrame, enough: int) -> tuple[DataFrame, int]:
@@ -67,12 +70,12 @@ def _trim(links: DataFrame, enough: int) -> tuple[DataFrame, int]:
 
 
 def _smallest_origins(links: DataFrame) -> DataFrame:
-    """``(url, origin)``: the smallest url from which links lead to each page of ``links``, itself included."""
+    """``(url, origin)``: the smallest key of a page from which links lead to each page, itself included."""
     root = work_dir(links.sparkSession, "origins")
     pages = links.select(F.explode(F.array("src", "dst")).alias("url")).distinct()
     origins = materialize(pages.withColumn("origin", F.col("url")), "origins", f"{root}/round=0")
     for k in count(1):
-        passed = links.join(origins, F.col("src") == F.col("url")).select(F.col("dst").alias("url"), "origin", F.lit(None).cast("string").alias("own"))
+        passed = links.join(origins, F.col("src") == F.col("url")).select(F.col("dst").alias("url"), "origin", F.lit(None).cast("long").alias("own"))
         both = origins.withColumn("own", F.col("origin")).unionByName(passed)
         lowest = both.groupBy("url").agg(F.min("origin").alias("origin"), F.min("own").alias("own"))
         origins, seen = materialize_observed(
@@ -89,10 +92,10 @@ def _between(links: DataFrame, groups: DataFrame, group: str) -> DataFrame:
     return joined.where("src_group = dst_group").select("src", "dst", F.col("src_group").alias(group))
 
 
-def largest_part(links: DataFrame, size: int, smallest: str) -> tuple[int, str]:
+def largest_part(links: DataFrame, names: DataFrame, size: int, smallest: str) -> tuple[int, str]:
     """Size and smallest url of the largest strong part, given those of the best part known.
 
-    ``links`` are those between all other pages. Of equally large parts the one with the
+    ``links`` are those between all other pages, and ``names`` holds the urls of their keys. Of equally large parts the one with the
     smallest url wins.
     """
     while True:
@@ -105,10 +108,10 @@ def largest_part(links: DataFrame, size: int, smallest: str) -> tuple[int, str]:
         back = inner.select("origin", F.col("dst").alias("url"), F.col("src").alias("next"))
         starts = inner.select("origin", F.col("origin").alias("url")).distinct()
         parts = search(back, starts, ["origin"], "parts")
-        sizes = parts.groupBy("origin").agg(rows())
-        best = sizes.orderBy(F.desc("n"), "origin").first()
-        if best is not None and (-best["n"], best["origin"]) < (-size, smallest):
-            size, smallest = best["n"], best["origin"]
+        named = parts.select("origin", F.col("url").alias("page")).join(names, "page")
+        best = named.groupBy("origin").agg(rows(), F.min("url").alias("smallest")).orderBy(F.desc("n"), "smallest").first()
+        if best is not None and (-best["n"], best["smallest"]) < (-size, smallest):
+            size, smallest = best["n"], best["smallest"]
         links = inner.select("src", "dst")
         for end in ("src", "dst"):
             links = links.join(parts.select(F.col("url").alias(end)), end, "left_anti")
@@ -122,23 +125,23 @@ def bow_tie_regions(links: DataFrame) -> DataFrame:
     parts the one with the smallest url is the core. A search takes one job per link step,
     so very long chains of pages take long.
     """
-    links = materialize(links.select("src", "dst"), "links")
+    links, names = keyed_links(links)
     pages = materialize(page_degrees(links), "pages")
     first = pages.orderBy(F.desc(F.col("in_degree") * F.col("out_degree")), "url").first()
     if first is None:
-        return links.sparkSession.createDataFrame([], "url string, region string")
+        return names.select("url", F.lit("other").alias("region"))
     reached = materialize(reach_both_ways(links, first["url"]), "reached")
-    core = reached.where("from_start and to_start").agg(rows(), F.min("url").alias("smallest")).first()
+    core = reached.where("from_start and to_start").withColumnRenamed("url", "page").join(names, "page").agg(rows(), F.min("url").alias("smallest")).first()
     groups = pages.join(reached, "url", "left").select(
         "url", F.coalesce(F.when(F.col("from_start"), "out").when(F.col("to_start"), "in"), F.lit("other")).alias("side"),
         F.coalesce(F.col("from_start") & F.col("to_start"), F.lit(False)).alias("in_core"),
     )
     # Any other strong part lies on one side of this one.
     others = _between(links.where("src <> dst"), groups.where("not in_core"), "side").select("src", "dst")
-    size, smallest = largest_part(materialize(others, "other-links"), core["n"], core["smallest"])
+    size, smallest = largest_part(materialize(others, "other-links"), names, core["n"], core["smallest"])
     if size == 1:
-        smallest = pages.agg(F.min("url")).first()[0]  # no two pages reach each other
+        smallest = names.agg(F.min("url")).first()[0]  # no two pages reach each other
     if smallest != core["smallest"]:
-        reached = reach_both_ways(links, smallest)
+        reached = reach_both_ways(links, names.where(F.col("url") == smallest).first()["page"])
     region = F.when(F.col("from_start") & F.col("to_start"), "core").when(F.col("to_start"), "in").when(F.col("from_start"), "out")
-    return pages.select("url").join(reached, "url", "left").select("url", F.coalesce(region, F.lit("other")).alias("region"))
+    return names.join(reached.withColumnRenamed("url", "page"), "page", "left").select("url", F.coalesce(region, F.lit("other")).alias("region"))
