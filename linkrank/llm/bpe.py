@@ -34,8 +34,9 @@ from linkrank.sources.tables import read_table
 
 # What the vocabulary's own pattern gives for printable ASCII in lower case, and the spaces between.
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+| ")
-# Bytes of text joined at once, and pieces of text whose encoding a Python worker keeps.
-BLOCK_BYTES = 8_000_000
+# Bytes of text encoded at once, which bounds a Python worker's memory however large its batches are,
+# and pieces of text whose encoding it keeps.
+BLOCK_BYTES = 4_000_000
 KEPT_PIECES = 1_000_000
 NO_RANK = 1 << 40
 
@@ -197,14 +198,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, pa.Array]]:
         """Ranges of ``texts``, each with its texts' ids as decimals, and tokens, joined by spaces."""
-        cut = []
         for a, b in blocks(texts, BLOCK_BYTES):
-            pieces, counts = tokenizer_chunks(texts.slice(a, b - a))
-            pieces = pieces.dictionary_encode()
-            cut.append((a, b, pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), counts))
-        self.learn(set().union(*(pieces for _, _, pieces, _, _ in cut)))  # the index works best on many words
-        starts = np.cumsum(self.sizes) - self.sizes
-        for a, b, pieces, codes, counts in cut:
+            chunks, counts = tokenizer_chunks(texts.slice(a, b - a))
+            chunks = chunks.dictionary_encode()
+            pieces, codes = chunks.dictionary.to_pylist(), chunks.indices.to_numpy()
+            self.learn(set(pieces))
+            starts = np.cumsum(self.sizes) - self.sizes
             rows = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[codes]
             sizes = self.sizes[rows]
             ids = pa.array(self.ids[slices(starts[rows], sizes)])

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,6 +56,18 @@ def test_encoding_equals_the_library(docs, texts, tokenizer):
         assert r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_takes_a_block_at_a_time(tokenizer, monkeypatch):
+    """A worker's memory must not grow with the batches it is given."""
+    encoder, blocks = bpe.Encoder(bpe.tokenizer_definition()), []
+    learn = encoder.learn
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(encoder, "learn", lambda pieces: (blocks.append(sum(map(len, pieces))), learn(pieces)))
+    batch = ["word%d " % i * 100 + "end%d" % i for i in range(50)]
+    found = [ids for _, _, part, _ in encoder.encode(pa.array(batch)) for ids in part.to_pylist()]
+    assert found == [" ".join(map(str, tokenizer.encode(text, add_special_tokens=False).ids)) for text in batch]
+    assert len(blocks) > 10 and max(blocks) <= 2_000
+
+
 def test_token_files_round_trip(spark, docs, texts, tokenizer):
     path = work_dir(spark, "tokens")
     token_files.write_token_files(docs, path)
