@@ -7,9 +7,11 @@ from collections import defaultdict
 
 import pytest
 
+from linkrank.operators import related
 from linkrank.operators.redirects import final_pages, links_between_final_pages
 from linkrank.operators.regions import bow_tie_regions
 from linkrank.operators.related import related_pages
+from linkrank.operators.topk import top_k_per_group
 from linkrank.operators.triples import triples
 from linkrank.plans.algorithms import large_scale_regions, related_page_suggestions
 from linkrank.plans.dump import dump_lines, links_of
@@ -131,3 +133,18 @@ def test_related_pages_with_sources_that_link_to_a_third_of_all_pages(spark):
     for most_links in (0, 5, 50, 1000):
         assert set(map(tuple, related_pages(table, most_links=most_links).collect())) == wanted, most_links
     assert set(map(tuple, related_pages(table, k=2, most_links=50).collect())) == plain_related(links, 2)
+
+
+def test_related_pages_are_compared_without_their_urls(spark, monkeypatch):
+    """Pairs of pages are many, and urls long."""
+    seen = []
+
+    def watched(df, *rest):
+        seen.append(dict(df.dtypes))
+        return top_k_per_group(df, *rest)
+
+    monkeypatch.setattr(related, "top_k_per_group", watched)
+    links = [("s", "b"), ("s", "a"), ("s", "é"), ("t", "a"), ("t", "b")]
+    found = related_pages(spark.createDataFrame(links, "src string, dst string")).collect()
+    assert set(map(tuple, found)) == plain_related(links)
+    assert seen and not any("string" in columns.values() for columns in seen)
