@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import changes as ch
 from linkrank.operators.history import link_spans, read_history, write_history
+from linkrank.operators.page_keys import keyed_tables, with_urls
 from linkrank.operators.ranking import pagerank
 from linkrank.operators.topk import number_all
 from linkrank.plans.dump import links_of, stored_links
@@ -127,11 +128,11 @@ def rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(url, rank_before, rank_after, delta)``; a page ranked on one side only
     has NULL on the other and a NULL delta.
     """
-    links = stored_links(spark, data_dir)
+    (links, changes), pages = keyed_tables(stored_links(spark, data_dir), _changes(spark, data_dir))
     before = pagerank(links, 3, stored=True).withColumnRenamed("rank", "rank_before")
-    merged = ch.merge_link_rows(ch.base_link_table(links), ch.change_rows(_changes(spark, data_dir)))
+    merged = ch.merge_link_rows(ch.base_link_table(links), ch.change_rows(changes))
     after = pagerank(ch.present_links(merged).select("src", "dst"), 3).withColumnRenamed("rank", "rank_after")
-    return before.join(after, "url", "full_outer").select(
+    return with_urls(before.join(after, "url", "full_outer"), pages).select(
         "url", "rank_before", "rank_after", (F.col("rank_after") - F.col("rank_before")).alias("delta")
     )
 
