@@ -1,46 +1,48 @@
 """Token ids of a corpus in grammar-compressed shards.
 
 Documents are sorted by doc_id and written as shards, one row of a Parquet table each.
-A shard has its own Re-Pair grammar: the pairs of ids that stand together most often are
-replaced by new symbols, again and again. Pairs are counted and replaced within words;
-as each distinct word is kept once with its count, a round costs as much as the shard's
-distinct words, not its text. The rules are stored with the number of ids that each
-symbol stands for, so a range of ids can be decoded without what lies before it.
+A shard has its own Re-Pair grammar: the pairs of symbols that stand together most often are
+replaced by new symbols, again and again, until no pair within a document is frequent. This is
+done first in the shard's distinct words, each counted as often as it stands in the text, and
+then over the whole documents, so that phrases, passages and copied documents shrink, too.
+The rules are stored with the number of ids that each symbol stands for, so a range of ids
+can be decoded without what lies before it.
 
 Columns of a shard: ``shard`` (ascending in doc_id order), ``doc_id`` and ``doc_symbols``
-(documents and how many symbols each takes), ``symbols`` (little-endian 16-bit numbers),
-``rules`` (pairs of 32-bit symbols; rule k makes symbol ``first_rule`` + k) and ``lengths``
-(32-bit numbers of ids per rule).
+(documents and how many symbols each takes), ``symbols`` (the lower 16 bits of each, little-endian)
+and ``tops`` (the 8 bits above), ``rules`` (pairs of 32-bit symbols; rule k makes symbol
+``first_rule`` + k) and ``lengths`` (32-bit numbers of ids per rule).
 """
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkrank.llm.bpe import tokenizer_definition
-from linkrank.llm.hashes import blocks
+from linkrank.llm.hashes import blocks, mix
 from linkrank.llm.word_arrays import slices, tokenizer_chunks
 from linkrank.session import materialize, work_dir
 from linkrank.sources.tables import read_table
 
 SHARD_BYTES = 32_000_000
 # Letters that are one word to the tokenizer, too, and marks that are another one after them.
-MARKED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.]*)")
-ROUNDS = 5
-SYMBOLS = 1 << 16
+MARKED = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!#$%&*,.]*)$"
+# A pair that stands less often saves no more than its rule takes.
+FREQUENT = 6
+SYMBOLS = 1 << 24
+BORDER = -1  # stands between words or documents; no pair holds it
 
-SHARD = "shard long, doc_id array<long>, doc_symbols array<int>, symbols binary, first_rule int, rules binary, lengths binary"
+SHARD = "shard long, doc_id array<long>, doc_symbols array<int>, symbols binary, tops binary, first_rule int, rules binary, lengths binary"
 
 
 @lru_cache(maxsize=1)
@@ -51,39 +53,34 @@ def library_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def joined(words: pa.StringArray) -> str:
+    """All ``words`` with spaces between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_py()
+
+
+def encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``words`` (texts without spaces), and how many each word has.
 
     Marks after letters are always encoded by themselves, so "then", "then," and "then."
     need one encoding of "then".
     """
-    letters: dict[str, int] = defaultdict()
-    letters.default_factory = letters.__len__
-    others: dict[str, int] = defaultdict()
-    others.default_factory = others.__len__
-    parts, n_parts = [], []
-    for word in words:
-        cut = MARKED.fullmatch(word)
-        if cut is None:
-            parts.append(~others[word])
-            n_parts.append(1)
-            continue
-        plain, marks = cut.groups()
-        parts.append(letters[plain])
-        if marks:
-            parts.append(~others[marks])
-        n_parts.append(2 if marks else 1)
+    cut = pc.extract_regex(words, MARKED)
+    letters, marks = (pc.struct_field(cut, name) for name in ("letters", "marks"))
+    others = pc.if_else(pc.is_null(cut), words, pc.if_else(pc.equal(marks, ""), None, marks)).dictionary_encode()
+    letters = letters.dictionary_encode()
     # Each word of letters ends with the only id of it that has the suffix, so no offsets are needed.
-    coded = np.array(tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, np.int64)
+    coded = np.array(tokenizer.encode_batch_fast([joined(letters.dictionary)], add_special_tokens=False)[0].ids, np.int64)
     letter_sizes = np.diff(np.flatnonzero(word_ends(tokenizer)[coded]), prepend=-1)
-    rest = tokenizer.encode(" ".join(others), add_special_tokens=False)
+    rest = tokenizer.encode(joined(others.dictionary), add_special_tokens=False)
     begins = np.fromiter((a for a, _ in rest.offsets), np.int64, len(rest.offsets))
-    lengths = np.fromiter(map(len, others), np.int64, len(others)) + 1
-    other_sizes = np.bincount(np.searchsorted(np.cumsum(lengths), begins, side="right"), minlength=len(others))
+    lengths = pc.utf8_length(others.dictionary).to_numpy().astype(np.int64) + 1
+    other_sizes = np.bincount(np.searchsorted(np.cumsum(lengths), begins, side="right"), minlength=len(lengths))
     ids, sizes = np.append(coded, np.array(rest.ids, np.int64)), np.append(letter_sizes, other_sizes)
-    place = np.array(parts, np.int64)
-    place = np.where(place < 0, len(letters) + ~place, place)
-    ends = np.append(0, np.cumsum(sizes[place]))[np.append(0, np.cumsum(n_parts, dtype=np.int64))]
+    # A word is its letters, if it has any, and then its marks or all of an unusual word.
+    parts = np.stack([pc.fill_null(p.indices, -1).to_numpy().astype(np.int64) for p in (letters, others)], 1)
+    held = parts >= 0
+    place = (parts + [0, len(letter_sizes)])[held]
+    ends = np.append(0, np.cumsum(sizes[place]))[np.append(0, np.cumsum(held.sum(1)))]
     return ids[slices((np.cumsum(sizes) - sizes)[place], sizes[place])], np.diff(ends)
 
 
@@ -95,34 +92,58 @@ def word_ends(tokenizer: Tokenizer) -> np.ndarray:
     return ends
 
 
-def build_grammar(ids: np.ndarray, sizes: np.ndarray, counts: np.ndarray, first: int, rounds: int = ROUNDS):
-    """Replace frequent pairs within words. Returns symbols, their number per word, and the rules."""
-    word = np.repeat(np.arange(len(sizes)), sizes)
-    rules: list[np.ndarray] = []
-    free = SYMBOLS - first
-    for turn in range(rounds):
-        inner = word[1:] == word[:-1]
-        pairs = ids[:-1] * SYMBOLS + ids[1:]
-        kinds, kind = np.unique(pairs[inner], return_inverse=True)
-        times = np.bincount(kind, counts[word[:-1][inner]], len(kinds))
-        order = np.argsort(-times, kind="stable")[: free // (rounds - turn)]
-        order = order[times[order] > 2]
+def replace_pairs(symbols: np.ndarray, first: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Replace pairs of neighbours in ``symbols`` until none is frequent. Returns what is left, and the rules.
+
+    New symbols count up from ``first``. ``weights`` tells how many places each symbol stands for.
+    """
+    rules = [np.empty((0, 2), np.int64)]
+    active = np.ones(len(symbols), bool)  # a pair that was rare can't become frequent
+    while True:
+        active[-1:] = False
+        at = np.flatnonzero(active)
+        left, right = symbols[at], symbols[at + 1]
+        inner = (left != BORDER) & (right != BORDER)
+        at, pairs = at[inner], left[inner] << 32 | right[inner]
+        # Most pairs are rare; counts of their hashes rule these out, so that few are told apart.
+        bits = max(8, len(at).bit_length())
+        slots = (mix(pairs.view(np.uint64)) >> np.uint64(64 - bits)).view(np.int64)
+        counts = np.bincount(slots, None if weights is None else weights[at], 1 << bits)
+        likely = (counts >= FREQUENT)[slots]
+        at, coded = at[likely], pa.array(pairs[likely]).dictionary_encode()
+        kinds, kind = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        # In a run of one symbol every other pair overlaps the one before it.
+        place = np.arange(len(at))
+        repeated = (np.diff(at, prepend=-2) == 1) & (np.diff(kind, prepend=-1) == 0)
+        apart = (place - np.maximum.accumulate(np.where(repeated, 0, place))) % 2 == 0
+        at, kind = at[apart], kind[apart]
+        times = np.bincount(kind, None if weights is None else weights[at], len(kinds))
+        # Equal counts go in random order: in order of place, a copied text would shrink by one pair at a time.
+        order = np.lexsort((mix(kinds.view(np.uint64)), -times))
+        order = order[times[order] >= FREQUENT][: SYMBOLS - first]
         if not len(order):
-            break
-        place = np.full(len(kinds), len(kinds))
-        place[order] = np.arange(len(order))
-        rank = np.full(len(ids) + 1, len(kinds))
-        rank[1:-1][inner] = place[kind]
-        # Of overlapping pairs the more frequent one is replaced, of equal ones the first.
-        here = rank[1:]
-        taken = np.flatnonzero((here < len(kinds)) & (here < rank[:-1]) & (here <= np.append(here[1:], len(kinds))))
-        ids[taken] = first + here[taken]
-        stays = np.ones(len(ids), bool)
-        stays[taken + 1] = False
-        ids, word = ids[stays], word[stays]
-        rules.append(np.stack([kinds[order] // SYMBOLS, kinds[order] % SYMBOLS], 1))
-        first, free = first + len(order), free - len(order)
-    return ids, np.bincount(word, minlength=len(sizes)), np.concatenate(rules or [np.empty((0, 2), np.int64)])
+            return symbols, np.concatenate(rules)
+        rank = np.full(len(kinds), len(kinds))
+        rank[order] = np.arange(len(order))
+        rank = rank[kind]
+        at, rank = at[rank < len(kinds)], rank[rank < len(kinds)]
+        # Of overlapping pairs the more frequent one is replaced, if enough of its places are left.
+        joined = np.diff(at) == 1
+        wins = np.append(True, ~joined | (rank[1:] < rank[:-1])) & np.append(~joined | (rank[:-1] < rank[1:]), True)
+        taken, rank = at[wins], rank[wins]
+        worth = np.bincount(rank, None if weights is None else weights[taken], len(order)) >= FREQUENT
+        taken, rank = taken[worth[rank]], rank[worth[rank]]
+        made = kinds[order[worth]]
+        rules.append(np.stack([made >> 32, made & 0xFFFFFFFF], 1))
+        symbols[taken] = (first - 1 + np.cumsum(worth))[rank]
+        first += len(made)
+        active[:] = False
+        active[at] = True
+        new, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        new[taken], stays[taken + 1] = True, False
+        symbols, active, new = symbols[stays], active[stays], new[stays]
+        weights = None if weights is None else weights[stays]
+        active |= new | np.append(new[1:], False)
 
 
 def rule_lengths(rules: np.ndarray, first: int) -> np.ndarray:
@@ -133,22 +154,25 @@ def rule_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     return np.array(lengths[first:], np.int64)
 
 
-def compress(tokenizer: Tokenizer, docs: list[tuple[int | None, np.ndarray]], words: list[str], end_id: int) -> dict:
-    """One shard of ``docs``, given as numbers of ``words``."""
+def compress(tokenizer: Tokenizer, docs: list[int | None], counts: np.ndarray, chunks: list[pa.Array], end_id: int) -> dict:
+    """One shard of ``docs``, whose texts are the ``chunks``, ``counts`` of them per document."""
     first = tokenizer.get_vocab_size()
-    codes = np.concatenate([c for _, c in docs])
+    coded = pa.chunked_array(chunks, pa.string()).dictionary_encode().combine_chunks()
+    codes, words = coded.indices.to_numpy(), coded.dictionary
     ids, sizes = encode_words(tokenizer, words)
-    symbols, sizes, rules = build_grammar(ids, sizes, np.bincount(codes, minlength=len(words)), first)
-    # The end id is one more word, after the last word of each document.
-    starts, sizes = np.append(np.cumsum(sizes) - sizes, len(symbols)), np.append(sizes, 1)
-    symbols = np.append(symbols, end_id).astype("<u2")
-    ends = np.cumsum([len(c) for _, c in docs])
-    codes = np.insert(codes, ends, len(words))
-    each = sizes[codes]
-    used = np.add.reduceat(each, np.append(0, ends[:-1] + np.arange(1, len(docs))))
+    times = np.bincount(codes, minlength=len(words))
+    symbols, rules = replace_pairs(np.insert(ids, np.cumsum(sizes), BORDER), first, np.repeat(times, sizes + 1))
+    ends = np.flatnonzero(symbols == BORDER)
+    sizes = np.diff(ends, prepend=-1) - 1
+    starts, sizes = (ends - sizes)[codes], sizes[codes]
+    ends = np.append(0, np.cumsum(sizes))[np.cumsum(counts)]
+    symbols, more = replace_pairs(np.insert(symbols[slices(starts, sizes)], ends, BORDER), first + len(rules))
+    rules = np.concatenate([rules, more])
+    ends = np.flatnonzero(symbols == BORDER)
+    symbols[ends] = end_id
     return {
-        "doc_id": [i for i, _ in docs], "doc_symbols": used.tolist(),
-        "symbols": symbols[slices(starts[codes], each)].tobytes(), "first_rule": first,
+        "doc_id": docs, "doc_symbols": np.diff(ends, prepend=-1).tolist(),
+        "symbols": symbols.astype("<u2").tobytes(), "tops": (symbols >> 16).astype("u1").tobytes(), "first_rule": first,
         "rules": rules.astype("<u4").tobytes(), "lengths": rule_lengths(rules, first).astype("<u4").tobytes(),
     }
 
@@ -158,17 +182,20 @@ class ShardReader:
 
     def __init__(self, shard: dict):
         self.first = shard["first_rule"]
-        self.symbols = np.frombuffer(shard["symbols"], "<u2")
+        self.symbols = np.frombuffer(shard["symbols"], "<u2") + (np.frombuffer(shard["tops"], "u1").astype(np.int64) << 16)
         lengths = np.frombuffer(shard["lengths"], "<u4").astype(np.int64)
         self.sizes = np.append(np.ones(self.first, np.int64), lengths)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.ids = np.empty(self.sizes.sum(), "<u4")
         self.ids[: self.first] = np.arange(self.first)
-        slices = list(zip(self.starts.tolist(), (self.starts + self.sizes).tolist(), strict=True))
-        for k, (a, b) in enumerate(np.frombuffer(shard["rules"], "<u4").reshape(-1, 2).tolist(), self.first):
-            (p, q), (r, s), (at, end) = slices[a], slices[b], slices[k]
-            self.ids[at : at + q - p] = self.ids[p:q]
-            self.ids[at + q - p : end] = self.ids[r:s]
+        rules = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2).astype(np.int64)
+        latest, k = np.maximum.accumulate(rules.max(1)), self.first
+        while k < len(self.sizes):  # all rules at once whose parts are known
+            end = self.first + int(np.searchsorted(latest, k))
+            a, b = rules[k - self.first : end - self.first].T
+            self.ids[slices(self.starts[k:end], self.sizes[a])] = self.decode(a)
+            self.ids[slices(self.starts[k:end] + self.sizes[a], self.sizes[b])] = self.decode(b)
+            k = end
         self.doc_ends = np.cumsum(shard["doc_symbols"])
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
@@ -192,7 +219,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
 
     ``end_id`` is appended to each document. Null and empty texts hold nothing else.
     Documents without an id come first, and rows that repeat one stand in order of text;
-    other columns are ignored. The vocabulary must leave some of 65,536 numbers free.
+    other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_file))
 
@@ -200,33 +227,32 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
         tokenizer = library_tokenizer(definition.value)
         schema = pa.schema([
             ("shard", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("doc_symbols", pa.list_(pa.int32())),
-            ("symbols", pa.binary()), ("first_rule", pa.int32()), ("rules", pa.binary()), ("lengths", pa.binary()),
+            ("symbols", pa.binary()), ("tops", pa.binary()), ("first_rule", pa.int32()), ("rules", pa.binary()), ("lengths", pa.binary()),
         ])
         shard = TaskContext.get().partitionId() << 32
-        docs, size, codes = [], 0, defaultdict()
-        codes.default_factory = codes.__len__
+        docs, counts, chunks, size = [], [], [], 0
 
         def written() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{"shard": shard} | compress(tokenizer, docs, list(codes), end_id)], schema)
+            found = compress(tokenizer, docs, np.concatenate(counts), chunks, end_id)
+            return pa.RecordBatch.from_pylist([{"shard": shard} | found], schema)
 
         for batch in batches:
             for a, b in blocks(batch.column(1)):
-                chunks, counts = tokenizer_chunks(batch.column(1).slice(a, b - a))
-                chunks = chunks.dictionary_encode()
-                own = np.fromiter(map(codes.__getitem__, chunks.dictionary.to_pylist()), np.int32, len(chunks.dictionary))
-                parts = np.split(own[chunks.indices.to_numpy()], np.cumsum(counts)[:-1])
-                docs.extend(zip(batch.column(0).slice(a, b - a).to_pylist(), parts, strict=True))
+                words, number = tokenizer_chunks(batch.column(1).slice(a, b - a))
+                docs.extend(batch.column(0).slice(a, b - a).to_pylist())
+                counts.append(number)
+                chunks.append(words)
                 size += batch.column(1).slice(a, b - a).nbytes
                 if size >= SHARD_BYTES:
                     yield written()
                     shard, size = shard + 1, 0
-                    docs.clear()
-                    codes.clear()
+                    for held in (docs, counts, chunks):
+                        held.clear()
         if docs:
             yield written()
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, SHARD).write.parquet(path)
+    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, SHARD).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,26 @@ def test_token_files_round_trip(spark, docs, texts, tokenizer):
         assert reader.part(i, a, b).tolist() == whole[a:b].tolist()
 
 
+def test_token_files_replace_pairs_over_whole_documents(spark, tokenizer):
+    """A text that many documents share is one symbol in each, and no frequent pair is left."""
+    # Made up for the test: a passage of 300 different words, and a run of one word.
+    passage = " ".join(f"{a}{b} {b}{a}{a}" for a in "bcdfghjklmnp" for b in "aeiouqrstvwxz"[:12])
+    texts = [(i, f"{passage}\n\n" + "ha " * 64 + f"end {i}") for i in range(40)] + [(40, ""), (41, None)]
+    path = work_dir(spark, "tokens")
+    token_files.write_token_files(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), path)
+    (shard,) = spark.read.parquet(path).collect()
+    reader = token_files.ShardReader(shard.asDict())
+    pairs, start = Counter(), 0
+    for i, (doc_id, size) in enumerate(zip(shard.doc_id, shard.doc_symbols, strict=True)):
+        ids = tokenizer.encode(texts[doc_id][1] or "", add_special_tokens=False).ids
+        assert reader.document(i).tolist() == [*ids, 2]
+        pairs.update(pairwise(reader.symbols[start : start + size - 1].tolist()))
+        start += size
+    assert shard.doc_id == list(range(len(texts)))
+    assert max(pairs.values()) < token_files.FREQUENT
+    assert max(shard.doc_symbols) <= 4
+
+
 def components(texts, length, threshold):
     sets = {}
     for i, text in texts.items():
