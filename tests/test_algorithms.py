@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict, deque
 
 import numpy as np
@@ -172,6 +173,17 @@ def test_closeness_on_a_chain_with_a_loop(spark):
     assert got == pytest.approx({"a": 0, "b": 1, "c": 1.5, "d": 1 + 1 / 2 + 1 / 3})
 
 
+def test_closeness_keeps_two_tables_of_pages_however_many_rounds(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("linkrank.operators.closeness.work_dir", lambda spark, name: f"{scratch_dir}/{name}")
+    links = spark.createDataFrame([(f"p{i}", f"p{i + 1}") for i in range(5)], "src string, dst string")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    got = {r.url: r.closeness for r in closeness(links).collect()}
+    assert got == pytest.approx({f"p{i}": sum(1 / k for k in range(1, i + 1)) for i in range(6)})
+    assert sorted(os.listdir(f"{scratch_dir}/closeness")) == ["links", "pages-0", "pages-1"]
+    assert spark.conf.get(setting) == before
+
+
 def test_giant_part_is_split_over_tasks(spark):
     """With thresholds that fit a small table, adaptive execution splits the largest part's rows."""
     links = spark.range(20000).selectExpr("'hub' AS src", "concat('page', id) AS dst").unionByName(
